@@ -199,12 +199,15 @@ def parse_envelopes(messages: DataFrame, id_col: str = "record_id", keep: tuple[
 def explode_elements(envelopes: DataFrame) -> DataFrame:
     """One row per element of good envelopes, with ``pos`` (0-based) and the element Variant."""
     cols = [c for c in envelopes.columns if c not in ("elements", ERROR)]
-    return good_rows(envelopes).select(*cols, F.posexplode("elements").alias("pos", "element"))
+    good = good_rows(envelopes) if ERROR in envelopes.columns else envelopes
+    return good.select(*cols, F.posexplode("elements").alias("pos", "element"))
 
 
-def flatten_envelopes(messages: DataFrame, id_col: str = "record_id") -> DataFrame:
-    """Typed element rows: ``record_id, pos, dt, country_code, type, score, level``."""
-    rows = explode_elements(parse_envelopes(messages, id_col))
+def typed_elements(rows: DataFrame, id_col: str = "record_id", extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Element rows as ``record_id, pos, dt, country_code, type, score, level`` plus ``extra``.
+
+    ``score`` may arrive as a JSON number or a quoted number; unreadable fields are null.
+    """
     e = F.col("element")
     return rows.select(
         id_col,
@@ -214,4 +217,10 @@ def flatten_envelopes(messages: DataFrame, id_col: str = "record_id") -> DataFra
         _get(e, "$.type", "string").alias("type"),
         _get(e, "$.score", "double").alias("score"),
         _get(e, "$.level", "string").alias("level"),
+        *extra,
     )
+
+
+def flatten_envelopes(messages: DataFrame, id_col: str = "record_id") -> DataFrame:
+    """Typed element rows: ``record_id, pos, dt, country_code, type, score, level``."""
+    return typed_elements(explode_elements(parse_envelopes(messages, id_col)), id_col)
