@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import ingest, lateness, ranking, windows
 from eventlens.plans.sqlparts import ACCESS_LOG
-from eventlens.session import use_utc
-from eventlens.sources.tables import read_table
+from eventlens.session import run_folder, use_utc
+from eventlens.sources.tables import read_table, read_table_stream, table_path
+from eventlens.streaming.final_windows import FinalWindowJob, run_final_windows
 
 TABLE = "access_log_lines"
 
@@ -94,6 +97,28 @@ def page_pv_uv_late_routing(spark: SparkSession, data_dir: str, delay: str = "2
     return counted.groupBy("url", "window_end").agg(F.count(F.lit(1)).alias("pv"), F.countDistinct("user_id").alias("uv"))
 
 
+def hot_pages_stream(spark: SparkSession, data_dir: str, delay: str = "10 seconds", size: str = "30 seconds",
+                     slide: str = "5 seconds", n: int = 5, root: str | None = None, source: str | None = None,
+                     max_files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
+    """Hot pages as a restartable stream: rows behind their arrival-order watermark are dropped
+    from the windows it has passed, and each window's top ``n`` is appended once final.
+
+    A later run with the same ``root`` resumes from its checkpoint. Returns the rankings
+    appended so far (all windows when ``end_of_input``).
+    """
+    use_utc(spark)
+    job = FinalWindowJob(root or run_folder(spark, "hot_pages_stream"))
+    stream = read_table_stream(spark, source or table_path(data_dir, TABLE), max_files_per_trigger)
+    run_final_windows(
+        spark, stream, job,
+        prepare=lambda b: ingest.good_rows(ingest.parse_access_log(b)).select("arrival_id", "event_time", "url"),
+        partial=lambda c: c.groupBy("url", "window_end").agg(F.count(F.lit(1)).alias("views")),
+        final=lambda p: ranking.top_n(p.groupBy("url", "window_end").agg(F.sum("views").alias("views")), n),
+        time_col="event_time", order_col="arrival_id", delay=delay, size=size, slide=slide, end_of_input=end_of_input,
+    )
+    return job.read_results(spark, "window_end timestamp, rank int, url string, views bigint")
+
+
 # Reference SQL (DuckDB) for the jobs above, over the raw table registered by name.
 
 def _window_ends(size: int, slide: int) -> str:
@@ -114,6 +139,22 @@ SELECT window_end, rank::INTEGER AS rank, url, views FROM (
 ) WHERE rank <= 5
 """
 
+_STREAM_COUNTS = f"""
+SELECT url, make_timestamp(e_us) AS window_end, count(*) AS views FROM (
+  SELECT url, e_us, wm_us FROM (
+    SELECT url, ((epoch_us(event_time) // 5000000) + 1 + k) * 5000000 AS e_us,
+           epoch_us(max(event_time) OVER (ORDER BY arrival_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - 10000000 AS wm_us
+    FROM ({ACCESS_LOG}) a, LATERAL (SELECT unnest(generate_series(0, 5)) AS k) g))
+WHERE wm_us IS NULL OR wm_us < e_us - 1000 GROUP BY url, e_us
+"""
+
+HOT_PAGES_STREAM_SQL = f"""
+SELECT window_end, rank::INTEGER AS rank, url, views FROM (
+  SELECT window_end, url, views, row_number() OVER (PARTITION BY window_end ORDER BY views DESC, url ASC) AS rank
+  FROM ({_STREAM_COUNTS})
+) WHERE rank <= 5
+"""
+
 HOT_PAGES_TEXT_REPORT_SQL = f"""
 SELECT window_end,
        '时间：' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || '.' || (extract(microsecond FROM window_end) % 1000000 // 100000)::VARCHAR

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from eventlens.functions.bitmap import DEFAULT_BITS
 from eventlens.operators import ingest, visitors
 from eventlens.plans.sqlparts import PAGE_VIEWS, USER_BEHAVIOR
-from eventlens.session import use_utc
-from eventlens.sources.tables import read_table
+from eventlens.session import run_folder, use_utc
+from eventlens.sources.tables import read_table, read_table_stream, table_path
+from eventlens.streaming.final_windows import FinalWindowJob, run_final_windows
 
 TABLE = "behavior_lines"
 PAGE_VIEW = "P"
@@ -109,6 +110,28 @@ def daily_uv_bitmap_sliding(spark: SparkSession, data_dir: str, bits: int = DEFA
     return visitors.sliding_distinct(bitmap_views(spark, data_dir, bits), F.col("offset"), "event_time", size, slide)
 
 
+def hourly_uv_stream(spark: SparkSession, data_dir: str, delay: str = "10 seconds", root: str | None = None,
+                     source: str | None = None, max_files_per_trigger: int | None = None,
+                     end_of_input: bool = True) -> DataFrame:
+    """Exact hourly unique visitors as a restartable stream with a per-row watermark.
+
+    Each micro-batch writes its distinct (hour, user) pairs of counted page views; an hour's
+    count is appended once the watermark passes its end. Returns the hours appended so far.
+    """
+    use_utc(spark)
+    job = FinalWindowJob(root or run_folder(spark, "hourly_uv_stream"))
+    stream = read_table_stream(spark, source or table_path(data_dir, TABLE), max_files_per_trigger)
+    run_final_windows(
+        spark, stream, job,
+        prepare=lambda b: ingest.good_rows(ingest.parse_user_behavior(b)).filter(F.col("behavior") == PAGE_VIEW)
+        .select("arrival_id", "event_time", "user_id"),
+        partial=lambda c: c.select("window_end", "user_id").distinct(),
+        final=lambda p: p.groupBy("window_end").agg(F.countDistinct("user_id").alias("uv")),
+        time_col="event_time", order_col="arrival_id", delay=delay, size="1 hour", end_of_input=end_of_input,
+    )
+    return job.read_results(spark, "window_end timestamp, uv bigint")
+
+
 # Reference SQL (DuckDB).
 
 INGEST_USER_BEHAVIOR_SQL = USER_BEHAVIOR
@@ -124,6 +147,14 @@ def _offset_sql(bits: int = DEFAULT_BITS) -> str:
             f"lambda h, c: (h * 62 + c) % {bits})")
 
 
+HOURLY_UV_STREAM_SQL = f"""
+SELECT make_timestamp(e_us) AS window_end, count(DISTINCT user_id) AS uv FROM (
+  SELECT user_id, ((epoch_us(event_time) // 3600000000) + 1) * 3600000000 AS e_us,
+         epoch_us(max(event_time) OVER (ORDER BY arrival_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - 10000000 AS wm_us
+  FROM ({PAGE_VIEWS}))
+WHERE wm_us IS NULL OR wm_us < e_us - 1000 GROUP BY e_us
+"""
+
 _BITMAP_VIEWS = f"SELECT *, {_offset_sql()} AS bit_offset FROM ({PAGE_VIEWS})"
 
 HOURLY_UV_BITMAP_REPORT_SQL = f"SELECT {_HOUR_END} AS window_end, count(DISTINCT bit_offset) AS uv FROM ({_BITMAP_VIEWS}) GROUP BY 1"
