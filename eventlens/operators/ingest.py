@@ -61,13 +61,18 @@ def parse_access_log(lines: DataFrame, zone: str = "UTC", id_col: str = "arrival
     return df.withColumn(ERROR, error).drop("_n", "_null")
 
 
-def parse_ad_clicks(lines: DataFrame, id_col: str = "arrival_id") -> DataFrame:
-    """Ad-click lines ``user_id,ad_id,province,city,epoch_seconds``; extra fields are ignored."""
+def parse_ad_clicks(lines: DataFrame, id_col: str = "arrival_id", keep_value: bool = False) -> DataFrame:
+    """Ad-click lines ``user_id,ad_id,province,city,epoch_seconds``; extra fields are ignored.
+
+    With ``keep_value`` the raw line stays beside the parsed fields, for a quarantine.
+    """
     parts = split_all(F.col("value"), ",")
-    df = lines.select(id_col, F.col("value").isNull().alias("_null"), parts.alias("_p"))
+    raw = ["value"] if keep_value else []
+    df = lines.select(id_col, *raw, F.col("value").isNull().alias("_null"), parts.alias("_p"))
     f = [trim_controls(field(F.col("_p"), i)) for i in range(5)]
     df = df.select(
         id_col,
+        *raw,
         strict_long(f[0]).alias("user_id"),
         strict_long(f[1]).alias("ad_id"),
         f[2].alias("province"),

@@ -96,3 +96,43 @@ def _spine(points: DataFrame, col: str, chunk: int) -> DataFrame:
     lo = F.greatest(F.col("_c") * chunk, F.col("_lo"))
     hi = F.least(F.col("_c") * chunk + chunk - 1, F.col("_hi"))
     return chunks.select(F.explode(F.sequence(lo, hi)).alias(col))
+
+
+def _union_sketch(a: Column, b: Column) -> Column:
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.hll_union(a, b, True))
+
+
+def sliding_distinct_approx(views: DataFrame, member: Column, time_col: str = "event_time", size: str = "1 day",
+                            slide: str = "60 seconds", lg_k: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct ``member`` values per window of ``size`` sliding by ``slide``.
+
+    One sketch is built per slide bucket (map-side partial aggregation, so a hot member or
+    bucket costs no more than any other). Sketches of ``2**j`` consecutive buckets are then
+    merged level by level, each level one self-join of the previous one shifted by its span,
+    up to the largest power of two ``p`` not above ``k = size / slide``. A window's sketch is
+    the union of the two blocks of ``p`` buckets starting at its first bucket and ending at its
+    last; they overlap, which a sketch union absorbs. Work grows with the number of buckets
+    times ``log2(k)``, never with the number of views, and the window set is exact: a window
+    is produced when one of its buckets holds a view. ``lg_k`` 12 gives about 1.6% standard
+    error; small counts are kept exactly by the sketch's list and set modes.
+    """
+    slide_s = interval_seconds(slide)
+    k = interval_seconds(size) // slide_s
+    if k < 1 or k * slide_s != interval_seconds(size):
+        raise ValueError("window size must be a positive multiple of the slide")
+    slide_us = slide_s * 1_000_000
+    idx = F.floor(F.unix_micros(time_col) / F.lit(slide_us)).cast("bigint")
+    blocks = (views.select(idx.alias("_s"), member.alias("_m")).dropna()
+              .groupBy("_s").agg(F.hll_sketch_agg("_m", lg_k).alias("_h")))
+    span = 1
+    while span * 2 <= k:
+        later = blocks.select((F.col("_s") - span).alias("_s"), F.col("_h").alias("_h2"))
+        blocks = blocks.join(later, "_s", "full_outer").select("_s", _union_sketch(F.col("_h"), F.col("_h2")).alias("_h"))
+        span *= 2
+    first = blocks.select((F.col("_s") + k).alias("_e"), F.col("_h").alias("_a"))
+    last = blocks.select((F.col("_s") + span).alias("_e"), F.col("_h").alias("_b"))
+    windows = first.join(last, "_e", "full_outer")
+    return windows.select(
+        F.timestamp_micros(F.col("_e") * F.lit(slide_us)).alias("window_end"),
+        F.hll_sketch_estimate(_union_sketch(F.col("_a"), F.col("_b"))).cast("bigint").alias("uv"),
+    )

@@ -110,6 +110,56 @@ def daily_uv_bitmap_sliding(spark: SparkSession, data_dir: str, bits: int = DEFA
     return visitors.sliding_distinct(bitmap_views(spark, data_dir, bits), F.col("offset"), "event_time", size, slide)
 
 
+def daily_uv_sliding_approx(spark: SparkSession, data_dir: str, size: str = "1 day", slide: str = "60 seconds",
+                            lg_k: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct page-viewing users per one-day window sliding by a minute.
+
+    The windows are exactly those of :func:`daily_uv_sliding`; only the counts are estimates.
+    """
+    use_utc(spark)
+    return visitors.sliding_distinct_approx(page_views(spark, data_dir), F.col("user_id"), "event_time", size, slide, lg_k)
+
+
+def uv_bitmap_external_store(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BITS, store=None,
+                             root: str | None = None, source: str | None = None,
+                             max_files_per_trigger: int | None = None, lateness: str = "1 day",
+                             count_hash: str = "uv") -> DataFrame:
+    """Hourly bitmap unique visitors kept current in a key-value store as page views stream in.
+
+    Each page view maps to its hour and bitmap offset. The set bits of every open hour live in
+    the stream's checkpointed state (a first-seen filter on hour and offset), and after every
+    micro-batch each touched hour's bit count so far is written to ``count_hash`` in the store,
+    field ``yyyy-MM-dd HH:mm:ss`` of the hour's end, last write winning. A replayed batch
+    writes the same counts again. Bits of hours the watermark, trailing the newest view by
+    ``lateness``, has passed are dropped from the state. Returns the count hash.
+    """
+    use_utc(spark)
+    root = root or run_folder(spark, "uv_bitmap_external_store")
+    from eventlens.sinks.kv import FileKeyValueStore, publish_hash
+    from eventlens.streaming.runner import run_available
+
+    store = store or FileKeyValueStore(f"{root}/store")
+    stream = read_table_stream(spark, source or table_path(data_dir, TABLE), max_files_per_trigger)
+    views = ingest.good_rows(ingest.parse_user_behavior(stream)).filter(F.col("behavior") == PAGE_VIEW)
+    marked = visitors.with_offset(views, "user_id", bits).withColumn(
+        "window_end", visitors.bucket_end(F.col("event_time"), 3600))
+    new_bits = (marked.withWatermark("window_end", lateness).dropDuplicates(["window_end", "offset"])
+                .select("window_end", "offset"))
+    counts = new_bits.groupBy("window_end").agg(F.count(F.lit(1)).alias("uv"))
+    hour = F.date_format("window_end", "yyyy-MM-dd HH:mm:ss")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        publish_hash(batch.select(hour.alias("field"), F.col("uv").cast("string").alias("value"),
+                                  F.lit(batch_id).cast("bigint").alias("version")), store, count_hash)
+
+    run_available(counts, f"{root}/checkpoint", sink=each_batch, output_mode="update")
+    if not isinstance(store, FileKeyValueStore):
+        return hourly_uv_bitmap(spark, data_dir, bits)
+    got = store.read_hash(spark, count_hash)
+    return got.select(F.to_timestamp("field", "yyyy-MM-dd HH:mm:ss").alias("window_end"),
+                      F.col("value").cast("bigint").alias("uv"))
+
+
 def hourly_uv_stream(spark: SparkSession, data_dir: str, delay: str = "10 seconds", root: str | None = None,
                      source: str | None = None, max_files_per_trigger: int | None = None,
                      end_of_input: bool = True) -> DataFrame:
@@ -189,4 +239,5 @@ GROUP BY m + k
 
 
 DAILY_UV_SLIDING_SQL = _sliding_sql("user_id", PAGE_VIEWS)
+UV_BITMAP_EXTERNAL_STORE_SQL = HOURLY_UV_BITMAP_REPORT_SQL
 DAILY_UV_BITMAP_SLIDING_SQL = _sliding_sql("bit_offset", _BITMAP_VIEWS)

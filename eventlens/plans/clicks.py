@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import utc_day
 from eventlens.operators import fraud, ingest
 from eventlens.plans.sqlparts import AD_CLICKS
-from eventlens.session import use_utc
-from eventlens.sources.tables import read_table
+from eventlens.session import run_folder, use_utc
+from eventlens.sources.tables import read_table, read_table_stream, table_path
+from eventlens.streaming import guards
+from eventlens.streaming.runner import run_available
 
 TABLE = "ad_click_lines"
 CLICK_COLUMNS = ["arrival_id", "user_id", "ad_id", "province", "city", "event_time"]
+CLICK_SCHEMA = "arrival_id bigint, user_id bigint, ad_id bigint, province string, city string, event_time timestamp"
+BAD_LINE_SCHEMA = "arrival_id bigint, value string, error string"
+WARNING_SCHEMA = "user_id bigint, ad_id bigint, day date, event_time timestamp, arrival_id bigint, message string"
 
 
 def parsed_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +89,86 @@ def click_cap_by_arrival_day(spark: SparkSession, data_dir: str, n: int = 100) -
     return fraud.passing(numbered, n).select(*CLICK_COLUMNS, F.col("day").alias("ingest_day"))
 
 
+def _stream_folders(spark: SparkSession, job: str, root: str | None) -> str:
+    return root or run_folder(spark, job)
+
+
+def resumable_click_ingest(spark: SparkSession, data_dir: str, root: str | None = None, source: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Incremental ingestion of raw click lines into a typed table and a quarantine.
+
+    The lines are read as a file stream. Each micro-batch is parsed once; its good rows go to
+    ``<root>/clicks/batch_id=<n>`` and its bad lines, with the reason, to
+    ``<root>/quarantine/batch_id=<n>``. A batch replayed after a failure replaces its own
+    folders, and the checkpoint in ``<root>/checkpoint`` records which files are done, so
+    running the job again with the same ``root`` resumes without writing any line twice.
+    Returns the typed table as written so far.
+    """
+    use_utc(spark)
+    root = _stream_folders(spark, "resumable_click_ingest", root)
+    stream = read_table_stream(spark, source or table_path(data_dir, TABLE), max_files_per_trigger)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = ingest.parse_ad_clicks(batch.select("arrival_id", "value"), keep_value=True).persist()
+        try:
+            ingest.good_rows(parsed).select(*CLICK_COLUMNS).write.mode("overwrite").parquet(
+                os.path.join(root, "clicks", f"batch_id={batch_id}"))
+            parsed.filter(F.col(ingest.ERROR).isNotNull()).select("arrival_id", "value", ingest.ERROR).write.mode(
+                "overwrite").parquet(os.path.join(root, "quarantine", f"batch_id={batch_id}"))
+        finally:
+            parsed.unpersist()
+
+    run_available(stream, os.path.join(root, "checkpoint"), sink=each_batch)
+    return read_batches(spark, os.path.join(root, "clicks"), CLICK_SCHEMA)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of per-batch folders written by a streaming job, without the batch column."""
+    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+    return spark.read.schema(schema).parquet(path).select(*names)
+
+
+def ad_click_fraud_stream(spark: SparkSession, data_dir: str, n: int = 100, root: str | None = None,
+                          source: str | None = None, max_files_per_trigger: int | None = None,
+                          lateness: str = "1 day") -> DataFrame:
+    """The daily click cap and blacklist as a restartable stateful stream.
+
+    Clicks are numbered per user, ad and UTC day in arrival order with the counters in Spark's
+    state store; clicks 1 to ``n`` are written to ``<root>/passed`` and the warning raised by
+    click ``n + 1`` to ``<root>/warnings``, both per batch id so that a replayed batch replaces
+    its own output. A day's counter expires once the event-time watermark, trailing the newest
+    click by ``lateness``, has passed the end of that day. Returns the passing clicks.
+    """
+    use_utc(spark)
+    root = _stream_folders(spark, "ad_click_fraud_stream", root)
+    stream = read_table_stream(spark, source or table_path(data_dir, TABLE), max_files_per_trigger)
+    capped = guards.daily_cap_stream(ingest.good_rows(ingest.parse_ad_clicks(stream)), n, lateness)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            batch.filter(F.col("kind") == "pass").select(*CLICK_COLUMNS).write.mode("overwrite").parquet(
+                os.path.join(root, "passed", f"batch_id={batch_id}"))
+            guards.cap_warnings(batch, n).write.mode("overwrite").parquet(
+                os.path.join(root, "warnings", f"batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    run_available(capped, os.path.join(root, "checkpoint"), sink=each_batch, no_data_batches=False)
+    return read_batches(spark, os.path.join(root, "passed"), CLICK_SCHEMA)
+
+
+def fraud_stream_warnings(spark: SparkSession, root: str) -> DataFrame:
+    """The warnings written by :func:`ad_click_fraud_stream` under ``root``."""
+    return read_batches(spark, os.path.join(root, "warnings"), WARNING_SCHEMA)
+
+
 # Reference SQL (DuckDB).
 
 INGEST_AD_CLICKS_SQL = AD_CLICKS
 
+RESUMABLE_CLICK_INGEST_SQL = AD_CLICKS
+
 FILTER_FIRST_FIELD_SQL = "SELECT arrival_id, value FROM ad_click_lines WHERE contains(split_part(value, ',', 1), '123')"
 
 _NUMBERED = f"""
@@ -96,6 +179,8 @@ FROM ({AD_CLICKS})
 
 AD_CLICK_FRAUD_GUARD_SQL = f"SELECT arrival_id, user_id, ad_id, province, city, event_time FROM ({_NUMBERED}) WHERE click_no <= 100"
 
+AD_CLICK_FRAUD_STREAM_SQL = AD_CLICK_FRAUD_GUARD_SQL
+
 CLICK_BLACKLIST_SQL = f"""
 SELECT user_id, ad_id, day, event_time, arrival_id,
        '用户' || user_id::VARCHAR || ' 对广告：' || ad_id::VARCHAR || ' 点击超过 100 次' AS message

@@ -4,6 +4,8 @@ area or site from a changing lookup, serialise them and publish them to a topic
 from __future__ import annotations
 
 import os
+import time
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,20 +139,123 @@ def envelope_area_clean(spark: SparkSession, data_dir: str, topic=None, quaranti
     use_utc(spark)
     run = run_folder(spark, "envelope_area_clean")
     topic = topic or FileTopic(os.path.join(run, "topic"), "clean_records")
-    quarantine = quarantine or os.path.join(run, "quarantine")
-    checkpoint = checkpoint or os.path.join(run, "checkpoint")
-    source = read_table_stream(spark, table_path(data_dir, ENVELOPES_TABLE), max_files_per_trigger)
+    _clean_stream(spark, data_dir, topic, quarantine or os.path.join(run, "quarantine"),
+                  checkpoint or os.path.join(run, "checkpoint"), max_files_per_trigger, keyed=False)
+    return topic.read(spark, RECORD_SCHEMA)
+
+
+def _clean_stream(spark: SparkSession, data_dir: str, topic, quarantine: str, checkpoint: str,
+                  max_files_per_trigger: int | None, keyed: bool, source: str | None = None) -> None:
+    stream = read_table_stream(spark, source or table_path(data_dir, ENVELOPES_TABLE), max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parse_envelopes(batch).persist()
         try:
             _quarantine(parsed, os.path.join(quarantine, f"batch_id={batch_id}"))
-            topic.publish(clean_records(as_of_area(parsed, snapshots(spark, data_dir))), batch_id)
+            records = clean_records(as_of_area(parsed, snapshots(spark, data_dir)))
+            if keyed:
+                records = records.select(message_key().alias("key"), "value")
+            topic.publish(records, batch_id)
         finally:
             parsed.unpersist()
 
-    run_available(source, checkpoint, sink=each_batch, query_name=None)
-    return topic.read(spark, RECORD_SCHEMA)
+    run_available(stream, checkpoint, sink=each_batch)
+
+
+def message_key():
+    """``<record_id>:<pos>``: the same for every delivery of a record, so consumers can drop replays."""
+    return F.concat_ws(":", F.col("record_id").cast("string"), F.col("pos").cast("string"))
+
+
+def enriched_queue_delivery(spark: SparkSession, data_dir: str, topic=None, root: str | None = None,
+                            source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Deliver the area-tagged element records to an output topic, each exactly once.
+
+    Messages are read as a stream; every micro-batch is cleaned as in the cleaning ETL and
+    published with a key ``<record_id>:<pos>``. On the default file topic a batch replayed
+    after a failure replaces its own delivery, so resuming from ``<root>/checkpoint`` neither
+    loses nor repeats a record; on a Kafka topic delivery is at least once and the key lets a
+    consumer drop the repeats. Returns the delivered ``key, value`` messages.
+    """
+    use_utc(spark)
+    root = root or run_folder(spark, "enriched_queue_delivery")
+    topic = topic or FileTopic(os.path.join(root, "topic"), "enriched_records")
+    _clean_stream(spark, data_dir, topic, os.path.join(root, "quarantine"), os.path.join(root, "checkpoint"),
+                  max_files_per_trigger, keyed=True, source=source)
+    return topic.read(spark, "key string, value string")
+
+
+class PolledLookup:
+    """An area lookup reloaded from its store when it is older than the polling interval.
+
+    The store is the snapshot table; a load takes the newest non-empty snapshot loaded at or
+    before the clock. The loaded country-to-area table is small and broadcast when its size
+    allows. ``clock`` maps a micro-batch to the time of the poll: the wall clock by default,
+    or, when replaying recorded messages, the newest arrival time in the batch.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, interval_s: float = 60.0, clock=None):
+        self.spark, self.data_dir, self.interval_s = spark, data_dir, interval_s
+        self.clock = clock or (lambda batch: time.time())
+        self.loaded_at: float | None = None
+        self.snapshot_id: int | None = None
+        self.table: DataFrame | None = None
+
+    def current(self, batch: DataFrame) -> DataFrame:
+        now = self.clock(batch)
+        if now is None:
+            now = self.loaded_at if self.loaded_at is not None else 0.0
+        if self.loaded_at is None or now - self.loaded_at >= self.interval_s:
+            self._load(now)
+        return self.table
+
+    def _load(self, now: float) -> None:
+        as_of = datetime.fromtimestamp(now, tz=timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+        snaps = snapshots(self.spark, self.data_dir)
+        chosen = enrich.latest_version(snaps, as_of).first()
+        if chosen is not None or self.table is None:
+            sid = chosen["snapshot_id"] if chosen is not None else -1
+            lookup = enrich.invert_lists(snaps).filter(F.col("snapshot_id") == sid).select(
+                F.col("country").alias("_cc"), "area", F.lit(sid).cast("bigint").alias("snapshot_id"))
+            self.table = enrich.checked_broadcast(lookup.persist())
+            self.snapshot_id = sid
+        self.loaded_at = now
+
+
+def replay_clock(batch: DataFrame):
+    """The newest ``published_at`` of a batch in epoch seconds, or None for an empty batch."""
+    newest = batch.agg(F.max("published_at").alias("t")).first()["t"]
+    return None if newest is None else newest.timestamp()
+
+
+def area_lookup_polling(spark: SparkSession, data_dir: str, interval_s: float = 60.0, clock=replay_clock,
+                        root: str | None = None, source: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Tag live messages' elements with the area from a lookup polled every ``interval_s``.
+
+    Each micro-batch uses whatever snapshot was loaded when it was processed (reloaded when
+    the last load is ``interval_s`` old by ``clock``), not the snapshot current at each
+    message's own arrival. Rows go per batch id to ``<root>/tagged``. Returns
+    ``record_id, pos, country_code, area, snapshot_id`` for every element written.
+    """
+    use_utc(spark)
+    root = root or run_folder(spark, "area_lookup_polling")
+    poller = PolledLookup(spark, data_dir, interval_s, clock)
+    stream = read_table_stream(spark, source or table_path(data_dir, ENVELOPES_TABLE), max_files_per_trigger)
+    out = os.path.join(root, "tagged")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        lookup = poller.current(batch)
+        good = ingest.good_rows(ingest.parse_envelopes(batch))
+        tagged = good.join(lookup, good["country_code"] == lookup["_cc"], "left").drop("_cc")
+        tagged = tagged.withColumn("snapshot_id", F.lit(poller.snapshot_id).cast("bigint"))
+        rows = ingest.explode_elements(tagged).select(
+            "record_id", F.col("pos").cast("int").alias("pos"), "country_code", "area", "snapshot_id")
+        rows.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+
+    run_available(stream, os.path.join(root, "checkpoint"), sink=each_batch)
+    return spark.read.schema("record_id bigint, pos int, country_code string, area string, snapshot_id bigint").parquet(
+        out).select("record_id", "pos", "country_code", "area", "snapshot_id")
 
 
 def envelope_site_clean(spark: SparkSession, data_dir: str, topic=None, quarantine: str | None = None,
@@ -292,6 +397,8 @@ ENRICHED_ELEMENT_JSON_SQL = f"SELECT record_id, pos, {_MERGED.replace('AREA', 'a
 
 ENVELOPE_AREA_CLEAN_SQL = ENRICHED_ELEMENT_JSON_SQL
 
+ENRICHED_QUEUE_DELIVERY_SQL = f"SELECT record_id::VARCHAR || ':' || pos::VARCHAR AS key, value FROM ({ENRICHED_ELEMENT_JSON_SQL})"
+
 ENVELOPE_SITE_CLEAN_SQL = f"""
 SELECT el.record_id, el.pos, {_MERGED.replace('AREA', 's.site_display_name')} AS value
 FROM ({ELEMENTS}) el LEFT JOIN ({SITE_LOOKUP_SCAN_SQL}) s ON s.data_scope_key = el.country_code

@@ -15,7 +15,9 @@ from eventlens.session import run_folder, use_utc
 from eventlens.sinks import jdbc
 from eventlens.sinks.kv import FileKeyValueStore, publish_hash
 from eventlens.sinks.search import FileSearchIndex, index_documents
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, read_table_stream, table_path
+from eventlens.streaming import guards
+from eventlens.streaming.runner import run_available
 
 DT_TABLE = "sensor_dt_json"
 EPOCH_TABLE = "sensor_epoch_json"
@@ -208,6 +210,58 @@ def sensor_csv_archive(spark: SparkSession, data_dir: str, path: str | None = No
     return spark.read.schema("record_id bigint, event_time timestamp, country string, temperature double").csv(path)
 
 
+def sensor_threshold_stream(spark: SparkSession, data_dir: str, threshold: float = sensors.THRESHOLD,
+                            root: str | None = None, source: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """High-reading alerts with the country's prior low, as a restartable stateful stream.
+
+    Readings are parsed per micro-batch; each country's last low temperature is kept in the
+    state store under ``<root>/checkpoint`` and the alerts go to a file sink in
+    ``<root>/alerts``, so a resumed run neither loses the stored low nor repeats an alert.
+    Returns the alerts written so far.
+    """
+    use_utc(spark)
+    root = root or run_folder(spark, "sensor_threshold_stream")
+    stream = read_table_stream(spark, source or table_path(data_dir, DT_TABLE), max_files_per_trigger)
+    alerts = guards.prior_low_stream(ingest.good_rows(ingest.parse_sensor_datetime(stream)), threshold)
+    out = os.path.join(root, "alerts")
+    run_available(alerts, os.path.join(root, "checkpoint"), path=out)
+    return spark.read.schema(guards.LOW_OUT.rsplit(",", 1)[0]).parquet(out)
+
+
+HOUR_FOLDER = "yyyy-MM-dd--HH"
+
+
+def archive_line(readings: DataFrame) -> DataFrame:
+    """``bucket`` (UTC hour folder) and one text line per reading: id, time, country, temperature."""
+    line = F.concat_ws(",", F.col("record_id").cast("string"), F.date_format("event_time", "yyyy-MM-dd HH:mm:ss"),
+                       F.col("country"), F.col("temperature").cast("string"))
+    return readings.select(F.date_format("event_time", HOUR_FOLDER).alias("bucket"), line.alias("value"))
+
+
+def sensor_hourly_text_archive(spark: SparkSession, data_dir: str, root: str | None = None, source: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Archive readings as text lines in hourly folders, exactly once across restarts.
+
+    Each line is ``record_id,event_time,country,temperature``. A file-stream sink partitioned
+    by ``bucket`` writes ``<root>/text/bucket=<yyyy-MM-dd--HH>/`` and keeps a log of committed
+    files, so a replayed micro-batch never leaves a second copy. Returns one row per line read
+    back from the folders: ``bucket`` and the ``record_id`` at the head of the line.
+    """
+    use_utc(spark)
+    root = root or run_folder(spark, "sensor_hourly_text_archive")
+    stream = read_table_stream(spark, source or table_path(data_dir, DT_TABLE), max_files_per_trigger)
+    lines = archive_line(ingest.good_rows(ingest.parse_sensor_datetime(stream)))
+    out = os.path.join(root, "text")
+    query = (lines.writeStream.format("text").partitionBy("bucket").option("path", out)
+             .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+    back = spark.read.schema("value string, bucket string").text(out)
+    return back.select("bucket", F.substring_index("value", ",", 1).cast("bigint").alias("record_id"))
+
+
 def sensor_hourly_count_upsert(spark: SparkSession, data_dir: str, delay: str = "1 second", url: str | None = None,
                                table: str = "SENSOR_HOURLY") -> DataFrame:
     """Readings per country and UTC hour, rows behind the arrival-order watermark dropped,
@@ -233,6 +287,7 @@ def hourly_counts(rows: DataFrame, delay: str = "1 second") -> DataFrame:
 INGEST_SENSOR_DATETIME_SQL = SENSOR_DT
 INGEST_SENSOR_EPOCH_SQL = SENSOR_EPOCH
 SENSOR_CSV_ARCHIVE_SQL = SENSOR_DT
+SENSOR_HOURLY_TEXT_ARCHIVE_SQL = f"SELECT strftime(event_time, '%Y-%m-%d--%H') AS bucket, record_id FROM ({SENSOR_DT})"
 SENSOR_READING_APPEND_SQL = SENSOR_EPOCH
 
 _HIGH = "(temperature > 38 AND NOT isnan(temperature))"
@@ -247,6 +302,8 @@ SELECT record_id, country, temperature, last_low FROM (
   FROM ({SENSOR_DT})) WHERE high
 """
 
+SENSOR_THRESHOLD_STREAM_SQL = SENSOR_THRESHOLD_ALERTS_SQL
+
 RUNNING_MIN_READING_SQL = f"""
 SELECT record_id, country, m.o AS min_record_id, m.e AS min_event_time, m.t AS min_temperature FROM (
   SELECT record_id, country,

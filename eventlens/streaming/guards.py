@@ -1,0 +1,130 @@
+"""Stateful streams that guard click volume and sensor thresholds, kept in Spark's state store.
+
+Both processors receive one key's rows of a micro-batch, sort them by the arrival column and
+continue from the state of earlier batches, so the union of their outputs equals the batch
+jobs whatever the batch boundaries, also across restarts from the checkpoint. Micro-batches
+must respect arrival order: a row never arrives in an earlier batch than a row before it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from eventlens.functions.time import SECONDS_PER_DAY, interval_seconds, utc_day
+from eventlens.operators.fraud import warning_message
+
+CAP_OUT = ("kind string, arrival_id long, user_id long, ad_id long, province string, city string, "
+           "event_time timestamp, day date, click_no long")
+CAP_STATE = "clicks long, day_end_ms long"
+LOW_OUT = "record_id long, country string, temperature double, last_low double, low_is_nan boolean"
+LOW_STATE = "last_low double, has_low boolean"
+
+
+def _concat(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat(list(pdfs), ignore_index=True)
+
+
+def _empty(schema_cols: list[str]) -> pd.DataFrame:
+    return pd.DataFrame({c: [] for c in schema_cols})
+
+
+CAP_COLUMNS = [part.strip().split(" ")[0] for part in CAP_OUT.split(",")]
+
+
+def _daily_cap(n: int, lateness_ms: int, recheck_ms: int):
+    def process(key, pdfs, state):
+        if state.hasTimedOut:
+            # A day's counter goes once the watermark has passed the day's end by the lateness
+            # the source allows; until then it is checked again later.
+            if state.getCurrentWatermarkMs() >= state.get[1] + lateness_ms:
+                state.remove()
+            else:
+                state.setTimeoutDuration(recheck_ms)
+            yield _empty(CAP_COLUMNS)
+            return
+        pdf = _concat(pdfs).sort_values("arrival_id", kind="stable")
+        seen = int(state.get[0]) if state.exists else 0
+        numbers = seen + np.arange(1, len(pdf) + 1, dtype="int64")
+        keep = numbers <= n + 1
+        out = pdf.loc[keep].copy()
+        out["click_no"] = numbers[keep]
+        out["kind"] = np.where(out["click_no"] <= n, "pass", "warn")
+        day_end_ms = (int(pd.Timestamp(key[2]).value // 1_000_000) + SECONDS_PER_DAY * 1000)
+        state.update((seen + len(pdf), day_end_ms))
+        state.setTimeoutDuration(recheck_ms)
+        yield out[CAP_COLUMNS]
+
+    return process
+
+
+def daily_cap_stream(clicks: DataFrame, n: int = 100, lateness: str = "1 day", recheck: str = "1 hour") -> DataFrame:
+    """Number each user's clicks on an ad per UTC day in arrival order across micro-batches.
+
+    Emits ``kind = 'pass'`` for clicks 1 to ``n`` and one ``kind = 'warn'`` row for click
+    ``n + 1``; later clicks of the day are counted but not emitted. The event-time watermark
+    trails the newest click by ``lateness``; a day's counter is dropped once the watermark is
+    past the end of that day, checked every ``recheck`` of processing time. No click is ever
+    discarded for being late: a click later than ``lateness`` behind the newest still counts.
+    """
+    rows = clicks.withWatermark("event_time", f"{interval_seconds(lateness)} seconds").withColumn(
+        "day", utc_day(F.col("event_time")))
+    rows = rows.select("arrival_id", "user_id", "ad_id", "province", "city", "event_time", "day")
+    return rows.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
+        _daily_cap(n, interval_seconds(lateness) * 1000, interval_seconds(recheck) * 1000), CAP_OUT, CAP_STATE, "append",
+        GroupStateTimeout.ProcessingTimeTimeout)
+
+
+def cap_warnings(capped: DataFrame, n: int = 100) -> DataFrame:
+    """The warning rows of :func:`daily_cap_stream` in the blacklist's shape."""
+    hit = capped.filter(F.col("kind") == "warn")
+    return hit.select("user_id", "ad_id", "day", "event_time", "arrival_id",
+                      warning_message(F.col("user_id"), F.col("ad_id"), n).alias("message"))
+
+
+def _prior_low(threshold: float):
+    def process(key, pdfs, state):
+        pdf = _concat(pdfs).sort_values("record_id", kind="stable")
+        temps = pdf["temperature"].astype("float64").to_numpy()
+        high = (temps > threshold) & ~np.isnan(temps)
+        lows = pd.Series(np.where(high, np.nan, temps))
+        # NaN readings are lows too, so track positions rather than values.
+        low_pos = pd.Series(np.where(high, np.nan, np.arange(len(pdf), dtype="float64")))
+        prev_pos = low_pos.shift(1).ffill()
+        prior = np.full(len(pdf), np.nan)
+        has = prev_pos.notna().to_numpy()
+        prior[has] = lows.to_numpy()[prev_pos[has].astype("int64").to_numpy()]
+        carried = state.exists and bool(state.get[1])
+        carried_low = float(state.get[0]) if carried and state.get[0] is not None else np.nan
+        use_state = ~has & carried
+        prior[use_state] = carried_low
+        prior_known = has | use_state
+        if (~high).any():
+            last = float(temps[~high][-1])
+            state.update((last, True))
+        elif not state.exists:
+            state.update((None, False))
+        out = pdf.loc[high, ["record_id", "temperature"]].copy()
+        out.insert(1, "country", key[0])
+        known, vals = prior_known[high], prior[high]
+        # Arrow turns NaN into null, so a NaN low travels as a flag beside its value.
+        out["last_low"] = np.where(known, vals, np.nan)
+        out["low_is_nan"] = known & np.isnan(vals)
+        yield out.astype({"record_id": "int64", "temperature": "float64"})
+
+    return process
+
+
+def prior_low_stream(readings: DataFrame, threshold: float = 38.0) -> DataFrame:
+    """High readings (above ``threshold``, not NaN) with the country's latest earlier low,
+    the last low of each country kept in state across micro-batches and restarts."""
+    rows = readings.select("record_id", "country", "temperature")
+    out = rows.groupBy("country").applyInPandasWithState(_prior_low(threshold), LOW_OUT, LOW_STATE, "append",
+                                                         GroupStateTimeout.NoTimeout)
+    last_low = F.when(F.col("low_is_nan"), F.lit(float("nan"))).otherwise(F.col("last_low"))
+    return out.select("record_id", "country", "temperature", last_low.alias("last_low"))
