@@ -33,13 +33,13 @@ def source_quality(raw: DataFrame, source: str, parse: Callable[..., DataFrame])
     is parsed once, and its verdict counts for all its copies; ``repeated`` is every copy
     after the first of its value.
     """
-    groups = raw.groupBy("value").agg(F.count(F.lit(1)).alias("_n"))
-    judged = parse(groups, id_col="_n")
+    groups = raw.groupBy("value").agg(F.count(F.lit(1)).alias("copies"))
+    judged = parse(groups, id_col="copies")
     ok = F.col(ingest.ERROR).isNull()
     out = judged.agg(
-        F.sum("_n").alias("total"),
-        F.sum(F.when(ok, F.col("_n")).otherwise(0)).alias("good"),
-        F.sum(F.col("_n") - 1).alias("repeated"),
+        F.sum("copies").alias("total"),
+        F.sum(F.when(ok, F.col("copies")).otherwise(0)).alias("good"),
+        F.sum(F.col("copies") - 1).alias("repeated"),
     )
     return out.select(F.lit(source).alias("source"), F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
                       F.coalesce("good", F.lit(0)).cast("bigint").alias("good"),
