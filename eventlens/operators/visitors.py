@@ -98,8 +98,15 @@ def _spine(points: DataFrame, col: str, chunk: int) -> DataFrame:
     return chunks.select(F.explode(F.sequence(lo, hi)).alias(col))
 
 
-def _union_sketch(a: Column, b: Column) -> Column:
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.hll_union(a, b, True))
+def _shift_union(blocks: DataFrame, shifts: list[int], key: str) -> DataFrame:
+    """Union the sketches that land on the same position after shifting ``_s`` by each offset.
+
+    Every sketch row is copied once per offset and the copies meeting at one ``key`` are merged
+    by ``hll_union_agg`` (partial merge on the map side), so each call is one shuffle of at most
+    ``len(shifts)`` copies per row and the plan grows linearly with the number of calls.
+    """
+    moved = blocks.select(F.explode(F.array(*[F.col("_s") + F.lit(d) for d in shifts])).alias(key), "_h")
+    return moved.groupBy(key).agg(F.hll_union_agg("_h", True).alias("_h"))
 
 
 def sliding_distinct_approx(views: DataFrame, member: Column, time_col: str = "event_time", size: str = "1 day",
@@ -108,12 +115,13 @@ def sliding_distinct_approx(views: DataFrame, member: Column, time_col: str = "e
 
     One sketch is built per slide bucket (map-side partial aggregation, so a hot member or
     bucket costs no more than any other). Sketches of ``2**j`` consecutive buckets are then
-    merged level by level, each level one self-join of the previous one shifted by its span,
-    up to the largest power of two ``p`` not above ``k = size / slide``. A window's sketch is
-    the union of the two blocks of ``p`` buckets starting at its first bucket and ending at its
-    last; they overlap, which a sketch union absorbs. Work grows with the number of buckets
-    times ``log2(k)``, never with the number of views, and the window set is exact: a window
-    is produced when one of its buckets holds a view. ``lg_k`` 12 gives about 1.6% standard
+    built level by level: the block of ``2 * span`` buckets starting at ``s`` is the union of
+    the blocks of ``span`` starting at ``s`` and ``s + span``, one shuffle per level, up to the
+    largest power of two ``p`` not above ``k = size / slide``. A window's sketch is the union
+    of the two blocks of ``p`` buckets starting at its first bucket and ending at its last;
+    they overlap, which a sketch union absorbs. Work grows with the number of buckets times
+    ``log2(k)``, never with the number of views, and the window set is exact: a window is
+    produced when one of its buckets holds a view. ``lg_k`` 12 gives about 1.6% standard
     error; small counts are kept exactly by the sketch's list and set modes.
     """
     slide_s = interval_seconds(slide)
@@ -126,13 +134,11 @@ def sliding_distinct_approx(views: DataFrame, member: Column, time_col: str = "e
               .groupBy("_s").agg(F.hll_sketch_agg("_m", lg_k).alias("_h")))
     span = 1
     while span * 2 <= k:
-        later = blocks.select((F.col("_s") - span).alias("_s"), F.col("_h").alias("_h2"))
-        blocks = blocks.join(later, "_s", "full_outer").select("_s", _union_sketch(F.col("_h"), F.col("_h2")).alias("_h"))
+        blocks = _shift_union(blocks, [0, -span], "_s")
         span *= 2
-    first = blocks.select((F.col("_s") + k).alias("_e"), F.col("_h").alias("_a"))
-    last = blocks.select((F.col("_s") + span).alias("_e"), F.col("_h").alias("_b"))
-    windows = first.join(last, "_e", "full_outer")
+    # The block starting at the window's first bucket (s = e - k) and the one ending at its last.
+    windows = _shift_union(blocks, [k, span], "_e")
     return windows.select(
         F.timestamp_micros(F.col("_e") * F.lit(slide_us)).alias("window_end"),
-        F.hll_sketch_estimate(_union_sketch(F.col("_a"), F.col("_b"))).cast("bigint").alias("uv"),
+        F.hll_sketch_estimate("_h").cast("bigint").alias("uv"),
     )
