@@ -7,15 +7,16 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing characters up to U+0020: spaces, tabs, carriage returns and other controls.
-EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters trimmed from field edges: U+0000 to U+0020, i.e. spaces, tabs, carriage returns
+# and the other controls.
+EDGE_CONTROLS = "".join(chr(c) for c in range(0x21))
 # An optionally signed run of decimal digits, as a 64-bit integer field is written.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def trim_controls(col: Column) -> Column:
     """Remove leading and trailing characters up to U+0020 (Spark's trim keeps tabs and CRs)."""
-    return F.regexp_replace(col, EDGE_CONTROLS, "")
+    return F.btrim(col, F.lit(EDGE_CONTROLS))
 
 
 def split_all(col: Column, sep: str) -> Column:

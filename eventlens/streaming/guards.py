@@ -8,6 +8,7 @@ must respect arrival order: a row never arrives in an earlier batch than a row b
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,14 +31,14 @@ def _concat(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(list(pdfs), ignore_index=True)
 
 
-def _empty(schema_cols: list[str]) -> pd.DataFrame:
-    return pd.DataFrame({c: [] for c in schema_cols})
-
-
 CAP_COLUMNS = [part.strip().split(" ")[0] for part in CAP_OUT.split(",")]
+CAP_INPUT = CAP_COLUMNS[1:-1]
+EPOCH_DAY = datetime.date(1970, 1, 1)
 
 
 def _daily_cap(n: int, lateness_ms: int, recheck_ms: int):
+    day_ms = SECONDS_PER_DAY * 1000
+
     def process(key, pdfs, state):
         if state.hasTimedOut:
             # A day's counter goes once the watermark has passed the day's end by the lateness
@@ -46,19 +47,24 @@ def _daily_cap(n: int, lateness_ms: int, recheck_ms: int):
                 state.remove()
             else:
                 state.setTimeoutDuration(recheck_ms)
-            yield _empty(CAP_COLUMNS)
             return
-        pdf = _concat(pdfs).sort_values("arrival_id", kind="stable")
+        parts = list(pdfs)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         seen = int(state.get[0]) if state.exists else 0
-        numbers = seen + np.arange(1, len(pdf) + 1, dtype="int64")
-        keep = numbers <= n + 1
-        out = pdf.loc[keep].copy()
-        out["click_no"] = numbers[keep]
-        out["kind"] = np.where(out["click_no"] <= n, "pass", "warn")
-        day_end_ms = (int(pd.Timestamp(key[2]).value // 1_000_000) + SECONDS_PER_DAY * 1000)
-        state.update((seen + len(pdf), day_end_ms))
+        room = max(0, n + 1 - seen)
+        state.update((seen + len(pdf), (key[2] - EPOCH_DAY).days * day_ms + day_ms))
         state.setTimeoutDuration(recheck_ms)
-        yield out[CAP_COLUMNS]
+        if room == 0:
+            return
+        # This runs once per key and micro-batch, so it stays with numpy arrays and builds a
+        # single output frame instead of chaining pandas copies.
+        order = np.argsort(pdf["arrival_id"].to_numpy(), kind="stable")[:room]
+        numbers = np.arange(seen + 1, seen + 1 + len(order), dtype="int64")
+        out = {"kind": np.where(numbers <= n, "pass", "warn")}
+        for c in CAP_INPUT:
+            out[c] = pdf[c].to_numpy()[order]
+        out["click_no"] = numbers
+        yield pd.DataFrame(out, copy=False)
 
     return process
 
@@ -74,7 +80,7 @@ def daily_cap_stream(clicks: DataFrame, n: int = 100, lateness: str = "1 day", r
     """
     rows = clicks.withWatermark("event_time", f"{interval_seconds(lateness)} seconds").withColumn(
         "day", utc_day(F.col("event_time")))
-    rows = rows.select("arrival_id", "user_id", "ad_id", "province", "city", "event_time", "day")
+    rows = rows.select(*CAP_INPUT)
     return rows.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
         _daily_cap(n, interval_seconds(lateness) * 1000, interval_seconds(recheck) * 1000), CAP_OUT, CAP_STATE, "append",
         GroupStateTimeout.ProcessingTimeTimeout)
