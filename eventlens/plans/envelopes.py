@@ -61,6 +61,7 @@ def area_hash_snapshot_scan(spark: SparkSession, data_dir: str, as_of: str | Non
     use_utc(spark)
     snaps = snapshots(spark, data_dir)
     latest = enrich.latest_version(snaps, as_of)
+    # ``latest`` is a single row, so broadcasting it is always safe.
     return snaps.filter(F.col("field").isNotNull()).join(F.broadcast(latest), "snapshot_id").select("field", "value")
 
 
@@ -80,6 +81,7 @@ def _latest_lookup(snaps: DataFrame, snapshot_id: int | None) -> DataFrame:
         chosen = enrich.latest_version(snaps)
     else:
         chosen = snaps.sparkSession.range(1).select(F.lit(snapshot_id).cast("bigint").alias("snapshot_id"))
+    # ``chosen`` is a single row, so broadcasting it is always safe.
     return inverted.join(F.broadcast(chosen), "snapshot_id").select("country", "area")
 
 
@@ -291,9 +293,10 @@ def area_lookup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     # The version list is a lookup's history, small enough for one ordered pass.
     nxt = ids.select(F.col("snapshot_id").alias("_prev"),
                      F.lead("snapshot_id").over(_by_id()).alias("snapshot_id")).filter(F.col("snapshot_id").isNotNull())
-    before = inverted.join(F.broadcast(nxt), inverted["snapshot_id"] == nxt["_prev"]).select(
+    nxt = enrich.checked_broadcast(nxt)
+    before = inverted.join(nxt, inverted["snapshot_id"] == nxt["_prev"]).select(
         nxt["snapshot_id"], inverted["country"], inverted["area"].alias("old_area"))
-    after = inverted.join(F.broadcast(nxt.select("snapshot_id")), "snapshot_id").select(
+    after = inverted.join(nxt.select("snapshot_id"), "snapshot_id").select(
         "snapshot_id", "country", F.col("area").alias("new_area"))
     both = before.join(after, ["snapshot_id", "country"], "full_outer")
     return both.filter(~F.col("old_area").eqNullSafe(F.col("new_area"))).select("snapshot_id", "country", "old_area", "new_area")
