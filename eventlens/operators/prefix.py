@@ -4,7 +4,7 @@ A plain ``Window.partitionBy(key).orderBy(seq)`` frame sends every row of a key
 so a key holding a third of the data holds a third of the job. Here the order column is cut
 into fixed-width buckets. Each (key, bucket) is aggregated on its own (at most ``width`` rows),
 the bucket totals are combined in bucket order (one small row per bucket), and each row adds
-its bucket's prior total to a running frame inside its bucket. Every shuffle partition is then
+its bucket's prior total to a running frame inside its bucket. Every window partition is then
 bounded by ``width`` rows per key, whatever the key distribution.
 
 The order column must be an integer that is unique within a key (arrival ids, sequence numbers).
@@ -23,6 +23,9 @@ DEFAULT_WIDTH = 1 << 16
 _BUCKET = "_pfx_bucket"
 _PART = "_pfx_part"
 _PRIOR = "_pfx_prior"
+_GROUP = "_pfx_group"
+_CUR = "_pfx_cur"
+_TOTAL = "_pfx_total"
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -58,22 +61,28 @@ def running_aggregate(
     Keys compare null-safely, so a null key is a group of its own. ``max`` and ``min``
     accept structs, which makes "latest row with a property" and "coldest whole row" prefix
     maxima and minima.
+
+    The rows are shuffled once, by (keys, bucket). One window pass over that partitioning gives
+    each row its running value inside its bucket and the bucket's total; the totals (one row
+    per key and bucket) are combined in bucket order and joined back on (keys, bucket), which
+    the rows are already partitioned and sorted by, so only the small side moves again.
     """
     keys = list(keys)
     agg = _AGGS[kind]
-    b = with_bucket(df.withColumn(_PART, value), order_col, width)
-    totals = b.groupBy(*keys, _BUCKET).agg(agg(_PART).alias(_PART))
-    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    if not keys:
-        before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.select(*[F.col(k).alias(f"_pfx_k{i}") for i, k in enumerate(keys)],
-                          F.col(_BUCKET).alias("_pfx_kb"), agg(_PART).over(before).alias(_PRIOR))
-    cond = [b[k].eqNullSafe(prior[f"_pfx_k{i}"]) for i, k in enumerate(keys)] + [b[_BUCKET] == prior["_pfx_kb"]]
-    joined = b.join(prior, cond, "inner").drop(*[f"_pfx_k{i}" for i in range(len(keys))], "_pfx_kb")
+    # A struct of the keys compares null-safely under plain equality, so the join back can use
+    # the same column the rows are partitioned by.
+    group = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    b = with_bucket(df.withColumn(_PART, value), order_col, width).withColumn(_GROUP, group)
     frame_end = Window.currentRow if inclusive else -1
-    inside = Window.partitionBy(*keys, _BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
-    current = agg(_PART).over(inside)
-    return joined.withColumn(out, _combine(kind, F.col(_PRIOR), current)).drop(_BUCKET, _PART, _PRIOR)
+    ordered = Window.partitionBy(_GROUP, _BUCKET).orderBy(order_col)
+    b = b.withColumn(_CUR, agg(_PART).over(ordered.rowsBetween(Window.unboundedPreceding, frame_end))).withColumn(
+        _TOTAL, agg(_PART).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    totals = b.groupBy(_GROUP, _BUCKET).agg(F.max(_TOTAL).alias(_TOTAL))
+    before = Window.partitionBy(_GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    prior = totals.select(_GROUP, _BUCKET, agg(_TOTAL).over(before).alias(_PRIOR))
+    joined = b.join(prior, [_GROUP, _BUCKET], "inner")
+    return joined.withColumn(out, _combine(kind, F.col(_PRIOR), F.col(_CUR))).drop(
+        _GROUP, _BUCKET, _PART, _PRIOR, _CUR, _TOTAL)
 
 
 def row_number_by(df: DataFrame, keys: Sequence[str], order_col: str, out: str = "rn", width: int = DEFAULT_WIDTH) -> DataFrame:
