@@ -1,0 +1,16 @@
+"""Intermediate results that survive the loss of an executor."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from eventlens.session import checkpoint_root
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared checkpoint folder and go on from there."""
+    spark = rows.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
+    return rows.checkpoint()
