@@ -101,7 +101,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str] |
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.0) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, whose text has a language with at least ``least_score``."""
+    """The rows of ``docs``, all columns unchanged, whose text has a language with at least ``least_score``.
+
+    A model that had no labelled text to learn from judges nothing, and all rows stay.
+    """
+    if model.net is None:
+        return docs
     place = docs.columns.index("text")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
