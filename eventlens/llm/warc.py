@@ -67,12 +67,12 @@ def records(file: BinaryIO, wanted: list[Filter], with_payload: bool) -> Iterato
             file.seek(length, 1)
             continue
         end = file.tell() + length
-        row |= {"payload_bytes": length, "payload": None}
-        if headers.get("content-type", "").startswith("application/http"):
-            answer = parse_headers(file)
-            row["payload_bytes"] = int(answer.get("content-length", end - file.tell()))
+        answer = parse_headers(file) if headers.get("content-type", "").startswith("application/http") else {}
+        stored = int(answer.get("content-length", end - file.tell()))
+        row |= {"payload_bytes": int(headers.get("warc-payload-length", stored)), "payload": None}
         if with_payload and row["record_type"] != "revisit":
-            row["payload"] = file.read(end - file.tell())
+            payload = file.read(end - file.tell())
+            row["payload"] = gzip.decompress(payload) if answer.get("content-encoding") == "gzip" else payload
         file.seek(end)
         yield row
 
@@ -175,15 +175,19 @@ class WarcWriter(DataSourceArrowWriter):
 
 
 def as_record(row: dict[str, Any]) -> bytes:
-    """A response, or a revisit that holds the response's headers alone, in WARC 1.1."""
-    payload = row["payload"] or b""
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['payload_bytes']}\r\n\r\n".encode() + payload
+    """A response, or a revisit that holds the response's headers alone, in WARC 1.1.
+
+    Payloads are compressed one by one, as servers send them, so a reader can still jump over them.
+    """
+    payload = gzip.compress(row["payload"] or b"", 6, mtime=0)
+    answer = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Content-Encoding: gzip", f"Content-Length: {len(payload)}", "", ""]
+    block = "\r\n".join(answer).encode() + (payload if row["record_type"] == "response" else b"")
     digest = base64.b32encode(bytes.fromhex(row["payload_digest"])).decode()
     lines = ["WARC/1.1", f"WARC-Type: {row['record_type']}", f"WARC-Record-ID: <{row['record_id']}>"]
     if row["target_uri"]:
         # A line break in an address would end the header.
         lines.append(f"WARC-Target-URI: {' '.join(row['target_uri'].split())}")
-    lines.append(f"WARC-Payload-Digest: sha1:{digest}")
+    lines += [f"WARC-Payload-Digest: sha1:{digest}", f"WARC-Payload-Length: {row['payload_bytes']}"]
     if row["refers_to"]:
         lines += [f"WARC-Refers-To: <{row['refers_to']}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}", "", ""]
