@@ -27,16 +27,22 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def words_of(text: Column) -> Column:
-    """The runs of characters other than ASCII white space."""
-    return F.filter(F.split(F.translate(text, WHITE[:-1], " " * 5), " "), lambda w: w != "")
+def pieces_of(text: Column) -> Column:
+    """The text cut at every character of ASCII white space; pieces between neighbouring ones are empty."""
+    return F.split(F.translate(text, WHITE[:-1], " " * 5), " ")
 
 
-def repeated_words(words: Column) -> Column:
-    """Number of words inside a window of five that occurs twice or more in the text."""
-    size = F.size(words)
-    starts = F.sequence(F.lit(1), size - WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda i: F.xxhash64(*[F.element_at(words, (i + k).cast("int")) for k in range(WINDOW_WORDS)]))
+def word_hashes(pieces: Column) -> Column:
+    return F.transform(F.filter(pieces, lambda p: p != ""), lambda w: F.xxhash64(w))
+
+
+def with_next(hashes: Column, runs: Column, length: int) -> Column:
+    """Hashes of ``runs`` joined with what ``hashes`` holds ``length`` places on; the last ones have no partner."""
+    return F.zip_with(runs, F.slice(hashes, length + 1, F.greatest(F.size(hashes), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+
+
+def repeated_words(windows: Column) -> Column:
+    """Number of words inside a window that occurs twice or more, from the hashes of all windows of a text."""
 
     def covered(found: Column) -> Column:
         """From windows sorted by (hash, place): those equal to a neighbour, by place, each adding what the last left out."""
@@ -51,65 +57,74 @@ def repeated_words(words: Column) -> Column:
         )
 
     # Sorting is needed only where some window repeats.
-    def count(hashes: Column) -> Column:
-        pairs = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        some = F.size(F.array_distinct(hashes)) < F.size(hashes)
-        return F.when(some, bind(pairs, covered)).otherwise(0)
+    pairs = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    some = F.size(F.array_distinct(windows)) < F.size(windows)
+    return F.when(some, bind(pairs, covered)).otherwise(0)
 
-    return F.when(size > WINDOW_WORDS, bind(windows, count)).otherwise(0)
 
+def slot_of(run: Column, slots: int) -> Column:
+    return F.pmod(run, F.lit(slots)).cast("int")
 
-def text_counts(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, words) and the counts that the base rules use."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda s: F.translate(s, WHITE, "") != "")
-    rows = docs.select("doc_id", text.alias("text")).withColumn("words", words_of(F.col("text")))
-    return rows.select(
-        "doc_id", "text", "words",
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.translate("text", WHITE, "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        bind(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
-        bind(F.col("words"), repeated_words).cast("long").alias("n_repeat_words"),
-    )
 
-
-def ngram_slots(words: Column, slots: int) -> Column:
-    """Hashed unigrams and bigrams of lower-case words, as numbers below ``slots``."""
-    single = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(slots)).cast("int"))
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.size(words) - 1),
-        lambda i: F.pmod(F.xxhash64(F.element_at(words, i), F.element_at(words, i + 1)), F.lit(slots)).cast("int"),
-    )
-    return F.when(F.size(words) > 1, F.concat(single, pairs)).otherwise(single)
+def bigrams(hashes: Column) -> Column:
+    return F.slice(with_next(hashes, hashes, 1), 1, F.greatest(F.size(hashes) - 1, F.lit(0)))
 
 
-def ratio_weights(docs: DataFrame, trusted: DataFrame, slots: int = 8192) -> list[float]:
-    """Log-likelihood ratio of every slot between trusted texts and the corpus, over all rows of both.
+def ratio_weights(docs: DataFrame, trusted: DataFrame, slots: int = 8192, most_trusted: int = 20000) -> list[float]:
+    """Log-likelihood ratio of every slot between the trusted texts and the corpus.
 
-    One number per slot reaches the driver, so its size is set by ``slots`` alone. One is added to every count.
+    The corpus is counted over all rows. ``trusted(doc_id)`` names texts of the target; of these
+    ``most_trusted`` are used, chosen by hash, so that their ids can be sent to all tasks and both counts
+    take one pass. One number per slot reaches the driver. One is added to every count.
     """
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        slot = F.explode(bind(words_of(F.col("text")), lambda words: ngram_slots(words, slots))).alias("slot")
-        return rows.select(slot).groupBy("slot").agg(F.count("*").alias(name))
-
-    target = {r.slot: r.n for r in counted(trusted, "n").collect()}
-    if not target:
+    ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted)
+    rows = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("target", F.lit(1))), "doc_id", "left")
+    runs = bind(word_hashes(pieces_of(F.col("text"))), lambda h: F.concat(h, bigrams(h)))
+    counts = rows.select("target", F.explode(runs).alias("run")).groupBy(slot_of(F.col("run"), slots).alias("slot")).agg(
+        F.count("*").alias("raw"), F.count("target").alias("target")).collect()
+    raw, target = {r.slot: r.raw for r in counts}, {r.slot: r.target for r in counts}
+    if not any(target.values()):
         return [0.0] * slots
-    raw = {r.slot: r.n for r in counted(docs, "n").collect()}
     shift = math.log((sum(raw.values()) + slots) / (sum(target.values()) + slots))
     return [round(math.log((target.get(i, 0) + 1) / (raw.get(i, 0) + 1)) + shift, 6) for i in range(slots)]
 
 
-def score_quality(docs: DataFrame, weights: list[float], least_ratio: float = -0.1) -> DataFrame:
+def score_quality(docs: DataFrame, weights: list[float], least_ratio: float = -0.2) -> DataFrame:
     """Counts, ``base_failed``, ``ratio`` and ``kept`` of every text; kept texts reach ``least_ratio``."""
     table = F.from_json(F.lit(str(weights)), "array<double>")
-    slots = bind(F.col("words"), lambda words: ngram_slots(words, len(weights)))
-    mean = bind(slots, lambda a: F.aggregate(a, F.lit(0.0), lambda s, i: s + F.get(table, i)) / F.size(a))
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    rows = text_counts(docs).withColumn("base_failed", failed)
-    rows = rows.withColumn("ratio", F.when(F.col("n_words") > 0, mean))
+    text = F.coalesce(F.col("text"), F.lit(""))
+
+    def total(runs: Column) -> Column:
+        return F.aggregate(runs, F.lit(0.0), lambda s, run: s + F.get(table, slot_of(run, len(weights))))
+
+    def from_hashes(hashes: Column) -> Column:
+        size = F.size(hashes)
+
+        def from_pairs(pairs: Column) -> Column:
+            fours = with_next(pairs, pairs, 2)
+            windows = F.slice(with_next(hashes, fours, 4), 1, F.greatest(size - WINDOW_WORDS + 1, F.lit(0)))
+            return F.struct(
+                size.alias("n_words"),
+                F.when(size > WINDOW_WORDS, bind(windows, repeated_words)).otherwise(0).alias("n_repeat_words"),
+                F.when(size > 0, (total(hashes) + total(pairs)) / (size + F.size(pairs))).alias("ratio"),
+            )
+
+        return bind(bigrams(hashes), from_pairs)
+
+    def from_pieces(pieces: Column) -> Column:
+        return F.struct((F.size(pieces) - 1).alias("spaces"), bind(word_hashes(pieces), from_hashes).alias("words"))
+
+    lines = F.filter(F.split("text", "\n"), lambda s: F.btrim(s, F.lit(WHITE)) != "")
+    rows = docs.select("doc_id", text.alias("text"))
+    rows = rows.select(
+        "doc_id", bind(pieces_of(F.col("text")), from_pieces).alias("found"), F.length("text").alias("length"),
+        (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        bind(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
+    )
+    n_words, n_repeated, ratio = (F.col(f"found.words.{c}") for c in ("n_words", "n_repeat_words", "ratio"))
+    failed = (n_words < LEAST_WORDS) | (100 * n_repeated.cast("long") > MOST_REPEATED_PERCENT * n_words)
     return rows.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "ratio",
-        F.coalesce(~F.col("base_failed") & (F.col("ratio") >= least_ratio), F.lit(False)).alias("kept"),
+        "doc_id", n_words.cast("long").alias("n_words"), (F.col("length") - F.col("found.spaces")).cast("long").alias("word_chars"),
+        "n_symbols", "n_dup_lines", n_repeated.cast("long").alias("n_repeat_words"), failed.alias("base_failed"), ratio.alias("ratio"),
+        F.coalesce(~failed & (ratio >= least_ratio), F.lit(False)).alias("kept"),
     )

@@ -69,8 +69,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of every document and whether it is kept; texts labelled good are the trusted ones."""
     docs = read_table(spark, data_dir, "documents")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    return score_quality(docs, ratio_weights(docs, docs.join(good, "doc_id", "left_semi")))
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    return score_quality(docs, ratio_weights(docs, good))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
