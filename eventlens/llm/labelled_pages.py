@@ -42,6 +42,18 @@ LABELLED_PAGES = [
     [
         (True, f"<p>{LONG}</p>"),
     ],
+    [
+        (True, "<article><h1>Notes</h1><p>One.</p><p>Two.</p><p><a href='/n'>Three</a></p><p>Four.</p></article>"),
+    ],
+    [
+        (False, "<div>Weather</div><div>Tuesday</div>"),
+        (True, "<article><p><a href='/n'>A link alone</a></p><ul><li><a href='/o'>Another</a></li><li>Last</li></ul></article>"),
+        (False, "<div>Nothing else</div>"),
+    ],
+    [
+        (False, "<div>Top</div>"),
+        (True, "<main><p>Closed today.</p><p><a href='/m'>Map</a></p><p>Thanks</p></main>"),
+    ],
     [
         (True, "<article><p>Soon.</p></article>"),
         (False, "<footer>Contact us</footer>"),
