@@ -13,6 +13,9 @@ EDGE_CONTROLS = "".join(chr(c) for c in range(0x21))
 # An optionally signed run of decimal digits, as a 64-bit integer field is written.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
+# A decimal number as JSON or a quoted field writes it, or NaN.
+DECIMAL_TEXT = r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)$"
+
 
 def trim_controls(col: Column) -> Column:
     """Remove leading and trailing characters up to U+0020 (Spark's trim keeps tabs and CRs)."""
@@ -29,6 +32,12 @@ def strict_long(col: Column) -> Column:
     return F.when(col.rlike(INTEGER_TEXT), col.try_cast("bigint"))
 
 
+def strict_double(col: Column) -> Column:
+    """The text as a double if it is a finite decimal number or ``NaN``, else null."""
+    value = F.when(col.rlike(DECIMAL_TEXT), col.try_cast("double"))
+    return F.when(F.isnan(value) | (F.abs(value) < float("inf")), value)
+
+
 def field(parts: Column, index: int) -> Column:
     """Zero-based array element, null when the array is too short."""
     return F.get(parts, index)

@@ -17,6 +17,16 @@ def parse_in_zone(text: Column, pattern: str, zone: str = "UTC") -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" " + zone)), F.lit(pattern + " VV"))
 
 
+# Seconds of the years 1 to 9999, the range of a timestamp.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def from_epoch(value: Column, per_second: int = 1) -> Column:
+    """The instant of an epoch count with ``per_second`` units a second; null outside the years 1 to 9999."""
+    inside = value.between(FIRST_SECOND * per_second, LAST_SECOND * per_second)
+    return F.when(inside, F.timestamp_micros(value * (1_000_000 // per_second)))
+
+
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / (SECONDS_PER_DAY * 1_000_000)).cast("int"))

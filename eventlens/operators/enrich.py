@@ -1,9 +1,8 @@
 """Lookup enrichment: inverting list-valued lookups, picking the snapshot current at a time,
-joining facts to a lookup of checked size, and merging looked-up fields into JSON elements.
+joining facts to a lookup, and merging looked-up fields into JSON elements.
 
-A lookup snapshot is a small ``(key, value)`` table; facts are large. Joins broadcast the
-lookup only after counting it against ``max_broadcast_rows`` and fall back to a shuffle join
-beyond that. Picking a snapshot version per fact is an equi-join on the UTC day of the fact's
+A lookup snapshot is a ``(key, value)`` table. Joins carry no hints: Spark broadcasts a lookup
+when its measured size allows, and shuffles it otherwise. Picking a snapshot version per fact is an equi-join on the UTC day of the fact's
 time against each version's validity days, then a range filter, so no fact is compared with
 every version and nothing runs on a single task.
 """
@@ -17,21 +16,9 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import split_tokens
 
-# Lookup rows up to which a lookup side is broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
 _DAY_US = 86_400 * 1_000_000
 
 
-def checked_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``lookup`` under a broadcast hint if it holds at most ``max_rows`` rows, else unchanged.
-
-    Counting runs one small job over the lookup; a lookup that grows past the bound is joined
-    by shuffle instead of being copied to every task.
-    """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
-
-
 def invert_lists(snapshots: DataFrame, sep: str = ",", keys: Sequence[str] = ("snapshot_id", "snapshot_at")) -> DataFrame:
     """Turn ``field -> "a,b,c"`` entries into one ``country -> area`` row per member and snapshot.
 
@@ -77,16 +64,14 @@ def version_days(snapshots: DataFrame, first_day: int, last_day: int) -> DataFra
     return bounded.select("*", F.explode(days).alias("_day"))
 
 
-def pick_version(facts: DataFrame, snapshots: DataFrame, time_col: str, out: str = "snapshot_id",
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def pick_version(facts: DataFrame, snapshots: DataFrame, time_col: str, out: str = "snapshot_id") -> DataFrame:
     """Add ``out``: the non-empty snapshot current at ``time_col`` (the latest loaded at or
     before it, else the first one), or null when there is no non-empty snapshot."""
     versions = non_empty_versions(snapshots)
-    bounds = versions.agg(F.min("snapshot_at").alias("lo"), F.max("snapshot_at").alias("hi")).first()
+    bounds = versions.agg(F.unix_micros(F.min("snapshot_at")).alias("lo"), F.unix_micros(F.max("snapshot_at")).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return facts.withColumn(out, F.lit(None).cast("bigint"))
-    lo_us, hi_us = _epoch_us(bounds["lo"]), _epoch_us(bounds["hi"])
-    first_day, last_day = lo_us // _DAY_US, hi_us // _DAY_US
+    first_day, last_day = bounds["lo"] // _DAY_US, bounds["hi"] // _DAY_US
     table = version_days(snapshots, first_day, last_day).select(
         F.col("snapshot_id").alias(out), "valid_from_us", "valid_to_us", F.col("_day").alias("_vday"))
     # Fact times outside the snapshots' span are clamped into it, where the open-ended first
@@ -94,28 +79,18 @@ def pick_version(facts: DataFrame, snapshots: DataFrame, time_col: str, out: str
     t = F.least(F.greatest(F.unix_micros(time_col), F.lit(first_day * _DAY_US)), F.lit((last_day + 1) * _DAY_US - 1))
     keyed = facts.withColumn("_t_us", t).withColumn("_fday", F.floor(F.col("_t_us") / _DAY_US))
     cond = (keyed["_fday"] == table["_vday"]) & (keyed["_t_us"] >= table["valid_from_us"]) & (keyed["_t_us"] < table["valid_to_us"])
-    joined = keyed.join(checked_broadcast(table, max_broadcast_rows), cond, "left")
+    joined = keyed.join(table, cond, "left")
     return joined.drop("_t_us", "_fday", "_vday", "valid_from_us", "valid_to_us")
 
 
-def _epoch_us(ts) -> int:
-    import datetime as dt
-
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    delta = ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-
-
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[tuple[str, str]], how: str = "left",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[tuple[str, str]], how: str = "left") -> DataFrame:
     """Join facts to a lookup on pairs ``(fact column, lookup column)``, exact equality.
 
     The lookup must hold at most one row per key so that the join never multiplies facts;
     its key columns are dropped from the result.
     """
     cond = [facts[f] == lookup[k] for f, k in on]
-    out = facts.join(checked_broadcast(lookup, max_broadcast_rows), cond, how)
+    out = facts.join(lookup, cond, how)
     return out.drop(*[lookup[k] for _, k in on])
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.text import field, split_all, strict_long, trim_controls
-from eventlens.functions.time import parse_in_zone
+from eventlens.functions.text import field, split_all, strict_double, strict_long, trim_controls
+from eventlens.functions.time import from_epoch, parse_in_zone
 
 ERROR = "error"
 
@@ -27,6 +27,14 @@ def bad_rows(parsed: DataFrame, id_col: str) -> DataFrame:
     return parsed.filter(F.col(ERROR).isNotNull()).select(id_col, ERROR)
 
 
+def set_aside(parsed: DataFrame, id_col: str, path: str, mode: str = "errorifexists") -> None:
+    """Write the bad rows' ids and reasons to the folder ``path``.
+
+    A stream passes ``mode="overwrite"``, so that a replayed batch replaces its own folder.
+    """
+    bad_rows(parsed, id_col).write.mode(mode).parquet(path)
+
+
 def _first_error(*checks: tuple[Column, str]) -> Column:
     out = None
     for cond, reason in checks:
@@ -77,7 +85,7 @@ def parse_ad_clicks(lines: DataFrame, id_col: str = "arrival_id", keep_value: bo
         strict_long(f[1]).alias("ad_id"),
         f[2].alias("province"),
         f[3].alias("city"),
-        F.timestamp_seconds(strict_long(f[4])).alias("event_time"),
+        from_epoch(strict_long(f[4])).alias("event_time"),
         F.size("_p").alias("_n"),
         "_null",
     )
@@ -102,7 +110,7 @@ def parse_user_behavior(lines: DataFrame, id_col: str = "arrival_id") -> DataFra
         strict_long(f[1]).alias("product_id"),
         strict_long(f[2]).alias("category_id"),
         f[3].alias("behavior"),
-        F.timestamp_seconds(strict_long(f[4])).alias("event_time"),
+        from_epoch(strict_long(f[4])).alias("event_time"),
         f[5].alias("session_id"),
         F.size("_p").alias("_n"),
         "_null",
@@ -119,7 +127,20 @@ def parse_user_behavior(lines: DataFrame, id_col: str = "arrival_id") -> DataFra
 
 
 def _json(value: Column) -> Column:
-    return F.try_parse_json(value)
+    """The text as a Variant if it is one JSON object and nothing else, else null.
+
+    The parser stops after the first value, so the text is read as the only element of an array:
+    anything that follows the object then makes the array invalid or longer.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    only = F.try_variant_get(wrapped, "$", "array<variant>")
+    is_object = F.try_variant_get(wrapped, "$[0]", "map<string,variant>").isNotNull()
+    return F.when((F.size(only) == 1) & is_object, F.get(only, 0))
+
+
+def _number(v: Column, path: str) -> Column:
+    """A JSON number or quoted decimal as a double; other types and texts are null."""
+    return strict_double(_get(v, path, "string"))
 
 
 def _get(v: Column, path: str, type_: str) -> Column:
@@ -140,7 +161,7 @@ def parse_sensor_datetime(messages: DataFrame, zone: str = "UTC", id_col: str =
         id_col,
         parse_in_zone(dt_text, SENSOR_DT_TIME, zone).alias("event_time"),
         trim_controls(_get(F.col("_v"), "$.countryCode", "string")).alias("country"),
-        _get(F.col("_v"), "$.temperature", "double").alias("temperature"),
+        _number(F.col("_v"), "$.temperature").alias("temperature"),
         F.col("_v").isNull().alias("_bad_json"),
     )
     error = _first_error(
@@ -162,9 +183,9 @@ def parse_sensor_epoch(messages: DataFrame, local_offset: str = "+08:00", id_col
     millis = strict_long(_get(F.col("_v"), "$.timestamp", "string"))
     df = df.select(
         id_col,
-        F.timestamp_millis(millis).alias("event_time"),
+        from_epoch(millis, 1000).alias("event_time"),
         trim_controls(_get(F.col("_v"), "$.countryCode", "string")).alias("country"),
-        _get(F.col("_v"), "$.temperature", "double").alias("temperature"),
+        _number(F.col("_v"), "$.temperature").alias("temperature"),
         F.col("_v").isNull().alias("_bad_json"),
     )
     local = F.convert_timezone(F.lit("UTC"), F.lit(local_offset), F.col("event_time").cast("timestamp_ntz"))
@@ -220,7 +241,7 @@ def typed_elements(rows: DataFrame, id_col: str = "record_id", extra: list[str]
         "dt",
         "country_code",
         _get(e, "$.type", "string").alias("type"),
-        _get(e, "$.score", "double").alias("score"),
+        _number(e, "$.score").alias("score"),
         _get(e, "$.level", "string").alias("level"),
         *extra,
     )

@@ -53,6 +53,7 @@ def running_aggregate(
     kind: str = "sum",
     inclusive: bool = True,
     width: int = DEFAULT_WIDTH,
+    then: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``out``: the ``kind`` (sum, max or min) of ``value`` over the rows of the same keys
     up to this one in ``order_col`` order (``inclusive``) or strictly before it.
@@ -62,10 +63,12 @@ def running_aggregate(
     accept structs, which makes "latest row with a property" and "coldest whole row" prefix
     maxima and minima.
 
-    The rows are shuffled once, by (keys, bucket). One window pass over that partitioning gives
-    each row its running value inside its bucket and the bucket's total; the totals (one row
-    per key and bucket) are combined in bucket order and joined back on (keys, bucket), which
-    the rows are already partitioned and sorted by, so only the small side moves again.
+    Where ``order_col`` repeats within a key, ``then`` names the columns that order its rows.
+
+    The rows are shuffled once, by (keys, bucket), for the running value inside each bucket. The
+    buckets' totals are aggregated from the input before any shuffle, so they move as one small
+    row per key, bucket and task; they are combined in bucket order and joined back on (keys, bucket),
+    which the rows are already partitioned and sorted by.
     """
     keys = list(keys)
     agg = _AGGS[kind]
@@ -74,15 +77,14 @@ def running_aggregate(
     group = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     b = with_bucket(df.withColumn(_PART, value), order_col, width).withColumn(_GROUP, group)
     frame_end = Window.currentRow if inclusive else -1
-    ordered = Window.partitionBy(_GROUP, _BUCKET).orderBy(order_col)
-    b = b.withColumn(_CUR, agg(_PART).over(ordered.rowsBetween(Window.unboundedPreceding, frame_end))).withColumn(
-        _TOTAL, agg(_PART).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    totals = b.groupBy(_GROUP, _BUCKET).agg(F.max(_TOTAL).alias(_TOTAL))
+    ordered = Window.partitionBy(_GROUP, _BUCKET).orderBy(order_col, *then)
+    totals = b.groupBy(_GROUP, _BUCKET).agg(agg(_PART).alias(_TOTAL))
+    b = b.withColumn(_CUR, agg(_PART).over(ordered.rowsBetween(Window.unboundedPreceding, frame_end)))
     before = Window.partitionBy(_GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prior = totals.select(_GROUP, _BUCKET, agg(_TOTAL).over(before).alias(_PRIOR))
     joined = b.join(prior, [_GROUP, _BUCKET], "inner")
     return joined.withColumn(out, _combine(kind, F.col(_PRIOR), F.col(_CUR))).drop(
-        _GROUP, _BUCKET, _PART, _PRIOR, _CUR, _TOTAL)
+        _GROUP, _BUCKET, _PART, _PRIOR, _CUR)
 
 
 def row_number_by(df: DataFrame, keys: Sequence[str], order_col: str, out: str = "rn", width: int = DEFAULT_WIDTH) -> DataFrame:

@@ -60,8 +60,8 @@ def sliding_distinct(views: DataFrame, member: Column, time_col: str = "event_ti
     A view at slide index ``m`` lies in the windows ending at slides ``m + 1 .. m + k`` with
     ``k = size / slide``. Rather than copying each view into ``k`` windows, each member's
     distinct slide indices are merged into maximal runs of covered window ends, every run adds
-    +1 at its first end and -1 after its last, and a prefix sum of those edges over the slide
-    spine gives the number of members covering each window. Work grows with distinct
+    +1 at its first end and -1 after its last, and a prefix sum of those edges
+    gives the number of members covering each window. Work grows with distinct
     (member, slide) pairs, not with ``k``.
     """
     slide_s = interval_seconds(slide)
@@ -79,25 +79,15 @@ def sliding_distinct(views: DataFrame, member: Column, time_col: str = "event_ti
         spans.select((F.col("_last") + 1).alias("_e"), F.lit(-1).cast("bigint").alias("_d"))
     )
     deltas = edges.groupBy("_e").agg(F.sum("_d").alias("_d"))
-    spine = _spine(deltas, "_e", k)
-    filled = spine.join(deltas, "_e", "left")
-    cover = running_aggregate(filled, [], "_e", F.coalesce(F.col("_d"), F.lit(0)), "uv", "sum", width=k)
-    return cover.filter(F.col("uv") > 0).select(
+    # The count holds from one edge to the next, so only stretches with a count above zero are spelled out.
+    cover = running_aggregate(deltas, [], "_e", F.col("_d"), "uv", "sum", width=k)
+    cover = running_aggregate(cover.withColumn("_back", -F.col("_e")), [], "_back", F.col("_e"), "_next", "min", inclusive=False, width=k)
+    cover = cover.filter(F.col("uv") > 0).select("uv", F.explode(F.sequence("_e", F.col("_next") - 1)).alias("_e"))
+    return cover.select(
         F.timestamp_micros(F.col("_e") * F.lit(slide_us)).alias("window_end"), F.col("uv").cast("bigint").alias("uv")
     )
 
 
-def _spine(points: DataFrame, col: str, chunk: int) -> DataFrame:
-    """Every integer from the smallest to the largest ``col``, generated chunk by chunk."""
-    bounds = points.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    chunks = bounds.select(F.explode(F.sequence(F.floor(F.col("_lo") / chunk), F.floor(F.col("_hi") / chunk))).alias("_c"),
-                           "_lo", "_hi")
-    chunks = chunks.repartition("_c")
-    lo = F.greatest(F.col("_c") * chunk, F.col("_lo"))
-    hi = F.least(F.col("_c") * chunk + chunk - 1, F.col("_hi"))
-    return chunks.select(F.explode(F.sequence(lo, hi)).alias(col))
-
-
 def _shift_union(blocks: DataFrame, shifts: list[int], key: str) -> DataFrame:
     """Union the sketches that land on the same position after shifting ``_s`` by each offset.
 
@@ -138,7 +128,8 @@ def sliding_distinct_approx(views: DataFrame, member: Column, time_col: str = "e
         span *= 2
     # The block starting at the window's first bucket (s = e - k) and the one ending at its last.
     windows = _shift_union(blocks, [k, span], "_e")
+    # A sketch built in one go is estimated from its history, which depends on the rows' order; a union is not.
     return windows.select(
         F.timestamp_micros(F.col("_e") * F.lit(slide_us)).alias("window_end"),
-        F.hll_sketch_estimate("_h").cast("bigint").alias("uv"),
+        F.hll_sketch_estimate(F.hll_union("_h", "_h")).cast("bigint").alias("uv"),
     )

@@ -29,10 +29,15 @@ def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE).select("arrival_id", "value")
 
 
-def ingest_access_log(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
-    """Typed access-log rows ``arrival_id, ip, user_id, event_time, method, url``; bad lines left out."""
+def ingest_access_log(spark: SparkSession, data_dir: str, zone: str = "UTC", quarantine: str | None = None) -> DataFrame:
+    """Typed access-log rows ``arrival_id, ip, user_id, event_time, method, url``.
+
+    Bad lines are written with their id and reason to ``quarantine`` (a new run folder by default).
+    """
     use_utc(spark)
-    return access_log(spark, data_dir, zone)
+    parsed = parsed_access_log(spark, data_dir, zone)
+    ingest.set_aside(parsed, "arrival_id", quarantine or f"{run_folder(spark, 'ingest_access_log')}/quarantine")
+    return ingest.good_rows(parsed)
 
 
 def sliding_url_count(spark: SparkSession, data_dir: str, size: str = "30 seconds", slide: str = "5 seconds") -> DataFrame:
@@ -73,8 +78,8 @@ def late_data_routing(spark: SparkSession, data_dir: str, delay: str = "2 second
     marked = lateness.with_row_watermark(rows, "event_time", "arrival_id", delay)
     out = lateness.classify_lateness(marked, "event_time", "watermark", size, slide, allowed_lateness)
     out = out.select("arrival_id", "event_time", "watermark", "on_time", "correcting", "missed", "status")
-    if side_output:
-        out.filter(F.col("status") == "late").write.mode("errorifexists").parquet(side_output)
+    side_output = side_output or f"{run_folder(spark, 'late_data_routing')}/late"
+    out.filter(F.col("status") == "late").write.mode("errorifexists").parquet(side_output)
     return out
 
 
@@ -83,16 +88,16 @@ def page_pv_uv_late_routing(spark: SparkSession, data_dir: str, delay: str = "2
                             side_output: str | None = None) -> DataFrame:
     """Page views and unique users per URL and window, counting rows within the allowed lateness.
 
-    Rows that miss all their windows go to ``side_output`` with their watermark when given.
+    Rows that miss all their windows go to ``side_output`` with their watermark (a new run folder by default).
     """
     use_utc(spark)
     rows = access_log(spark, data_dir).select("arrival_id", "event_time", "url", "user_id")
     marked = lateness.with_row_watermark(rows, "event_time", "arrival_id", delay)
     ends = lateness.counted_window_ends("event_time", "watermark", size, slide, allowed_lateness)
     marked = marked.withColumn("_ends", ends)
-    if side_output:
-        (marked.filter(F.size("_ends") == 0).select("arrival_id", "event_time", "watermark")
-         .write.mode("errorifexists").parquet(side_output))
+    side_output = side_output or f"{run_folder(spark, 'page_pv_uv_late_routing')}/late"
+    (marked.filter(F.size("_ends") == 0).select("arrival_id", "event_time", "watermark")
+     .write.mode("errorifexists").parquet(side_output))
     counted = marked.select("url", "user_id", F.explode("_ends").alias("window_end"))
     return counted.groupBy("url", "window_end").agg(F.count(F.lit(1)).alias("pv"), F.countDistinct("user_id").alias("uv"))
 

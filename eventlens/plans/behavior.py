@@ -9,6 +9,7 @@ from eventlens.functions.bitmap import DEFAULT_BITS
 from eventlens.operators import ingest, visitors
 from eventlens.plans.sqlparts import PAGE_VIEWS, USER_BEHAVIOR
 from eventlens.session import run_folder, use_utc
+from eventlens.sinks.kv import FileKeyValueStore, publish_hash
 from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.streaming.final_windows import FinalWindowJob, run_final_windows
 
@@ -28,10 +29,13 @@ def page_views(spark: SparkSession, data_dir: str, value: str = PAGE_VIEW) -> Da
     return behavior(spark, data_dir).filter(F.col("behavior") == value)
 
 
-def ingest_user_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed behaviour rows; bad lines left out."""
+def ingest_user_behavior(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed behaviour rows; bad lines are written with their id and reason to ``quarantine`` (a new run
+    folder by default)."""
     use_utc(spark)
-    return behavior(spark, data_dir)
+    parsed = ingest.parse_user_behavior(read_table(spark, data_dir, TABLE))
+    ingest.set_aside(parsed, "arrival_id", quarantine or f"{run_folder(spark, 'ingest_user_behavior')}/quarantine")
+    return ingest.good_rows(parsed)
 
 
 def filter_page_views(spark: SparkSession, data_dir: str, value: str = PAGE_VIEW) -> DataFrame:
@@ -62,15 +66,14 @@ def hourly_uv_bitmap(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BIT
 
 def hourly_uv_bitmap_report(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BITS, store=None,
                             hash_name: str = "uv") -> DataFrame:
-    """Hourly distinct bitmap offsets; published to ``store`` as ``window_end text -> uv`` when given."""
+    """Hourly distinct bitmap offsets; published as ``window_end text -> uv`` to a hash of ``store``
+    (files in a new run folder by default)."""
     use_utc(spark)
     out = hourly_uv_bitmap(spark, data_dir, bits)
-    if store is not None:
-        from eventlens.sinks.kv import publish_hash
-
-        publish_hash(out.select(F.date_format("window_end", "yyyy-MM-dd HH:mm:ss").alias("field"),
-                                F.col("uv").cast("string").alias("value"),
-                                F.unix_micros("window_end").alias("version")), store, hash_name)
+    publish_hash(out.select(F.date_format("window_end", "yyyy-MM-dd HH:mm:ss").alias("field"),
+                            F.col("uv").cast("string").alias("value"),
+                            F.unix_micros("window_end").alias("version")),
+                 store or FileKeyValueStore(run_folder(spark, "hourly_uv_bitmap_report")), hash_name)
     return out
 
 
@@ -135,7 +138,6 @@ def uv_bitmap_external_store(spark: SparkSession, data_dir: str, bits: int = DEF
     """
     use_utc(spark)
     root = root or run_folder(spark, "uv_bitmap_external_store")
-    from eventlens.sinks.kv import FileKeyValueStore, publish_hash
     from eventlens.streaming.runner import run_available
 
     store = store or FileKeyValueStore(f"{root}/store")

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import utc_day
 from eventlens.operators import fraud, ingest
 from eventlens.plans.sqlparts import AD_CLICKS
-from eventlens.session import run_folder, use_utc
+from eventlens.session import path_exists, run_folder, use_utc
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.streaming import guards
 from eventlens.streaming.runner import run_available
 
 TABLE = "ad_click_lines"
@@ -22,6 +21,9 @@ BAD_LINE_SCHEMA = "arrival_id bigint, value string, error string"
 WARNING_SCHEMA = "user_id bigint, ad_id bigint, day date, event_time timestamp, arrival_id bigint, message string"
 
 
+COUNT_SCHEMA = "user_id bigint, ad_id bigint, clicks bigint, batch_id bigint, day date"
+
+
 def parsed_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.parse_ad_clicks(read_table(spark, data_dir, TABLE))
 
@@ -30,10 +32,13 @@ def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.good_rows(parsed_clicks(spark, data_dir))
 
 
-def ingest_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed clicks; lines with too few fields, bad ids or fractional times are left out."""
+def ingest_ad_clicks(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed clicks. Lines with too few fields, bad ids or fractional times are written with their id
+    and reason to ``quarantine`` (a new run folder by default)."""
     use_utc(spark)
-    return clicks(spark, data_dir)
+    parsed = parsed_clicks(spark, data_dir)
+    ingest.set_aside(parsed, "arrival_id", quarantine or f"{run_folder(spark, 'ingest_ad_clicks')}/quarantine")
+    return ingest.good_rows(parsed)
 
 
 def filter_first_field(spark: SparkSession, data_dir: str, needle: str = "123") -> DataFrame:
@@ -47,13 +52,22 @@ def numbered_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.number_clicks(clicks(spark, data_dir))
 
 
-def ad_click_fraud_guard(spark: SparkSession, data_dir: str, n: int = 100, warnings_out: str | None = None) -> DataFrame:
-    """Clicks under the daily cap of ``n`` per user, ad and UTC day; warnings go to ``warnings_out``."""
+def ad_click_fraud_guard(spark: SparkSession, data_dir: str, n: int = 100, root: str | None = None) -> DataFrame:
+    """Clicks under the daily cap of ``n`` per user, ad and UTC day.
+
+    Under ``root`` (a new run folder by default), ``quarantine`` gets the unparsable lines, ``clicks`` the
+    passing clicks and ``warnings`` one row per offender and day. The clicks are numbered once: those that raise a
+    warning are written beside the passing ones, in a partition of their own.
+    """
     use_utc(spark)
-    numbered = numbered_clicks(spark, data_dir)
-    if warnings_out:
-        fraud.warnings(numbered, n).write.mode("errorifexists").parquet(warnings_out)
-    return fraud.passing(numbered, n).select(*CLICK_COLUMNS)
+    root = root or run_folder(spark, "ad_click_fraud_guard")
+    parsed = parsed_clicks(spark, data_dir)
+    ingest.set_aside(parsed, "arrival_id", f"{root}/quarantine")
+    numbered = fraud.number_clicks(ingest.good_rows(parsed)).filter(F.col(fraud.CLICK_NO) <= n + 1)
+    numbered.withColumn("over", F.col(fraud.CLICK_NO) > n).write.mode("errorifexists").partitionBy("over").parquet(f"{root}/clicks")
+    written = spark.read.schema(f"{numbered._jdf.schema().toDDL()}, over boolean").parquet(f"{root}/clicks")
+    fraud.warnings(written.filter("over"), n).write.mode("errorifexists").parquet(f"{root}/warnings")
+    return written.filter("NOT over").select(*CLICK_COLUMNS)
 
 
 def click_blacklist(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
@@ -129,32 +143,39 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def ad_click_fraud_stream(spark: SparkSession, data_dir: str, n: int = 100, root: str | None = None,
-                          source: str | None = None, max_files_per_trigger: int | None = None,
-                          lateness: str = "1 day") -> DataFrame:
-    """The daily click cap and blacklist as a restartable stateful stream.
-
-    Clicks are numbered per user, ad and UTC day in arrival order with the counters in Spark's
-    state store; clicks 1 to ``n`` are written to ``<root>/passed`` and the warning raised by
-    click ``n + 1`` to ``<root>/warnings``, both per batch id so that a replayed batch replaces
-    its own output. A day's counter expires once the event-time watermark, trailing the newest
-    click by ``lateness``, has passed the end of that day. Returns the passing clicks.
+                          source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The daily click cap and blacklist as a restartable stream.
+
+    Each micro-batch numbers its clicks per user, ad and UTC day in arrival order and adds the counts
+    that earlier batches left for those days. Clicks 1 to ``n`` are written to ``<root>/passed``, the
+    warning raised by click ``n + 1`` to ``<root>/warnings`` and the batch's own counts to ``<root>/counts``,
+    all per batch id, so that a replayed batch replaces its output. Counts are partitioned by day and only
+    the days of a batch are read, so a click counts however late it comes. Returns the passing clicks.
     """
     use_utc(spark)
     root = _stream_folders(spark, "ad_click_fraud_stream", root)
     stream = read_table_stream(spark, source or table_path(data_dir, TABLE), max_files_per_trigger)
-    capped = guards.daily_cap_stream(ingest.good_rows(ingest.parse_ad_clicks(stream)), n, lateness)
+    keys = ["user_id", "ad_id", "day"]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        numbered = fraud.number_clicks(ingest.good_rows(ingest.parse_ad_clicks(batch))).persist()
         try:
-            batch.filter(F.col("kind") == "pass").select(*CLICK_COLUMNS).write.mode("overwrite").parquet(
-                os.path.join(root, "passed", f"batch_id={batch_id}"))
-            guards.cap_warnings(batch, n).write.mode("overwrite").parquet(
-                os.path.join(root, "warnings", f"batch_id={batch_id}"))
+            days = [r["day"] for r in numbered.select("day").distinct().collect()]
+            total = numbered
+            if path_exists(spark, f"{root}/counts"):
+                earlier = spark.read.schema(COUNT_SCHEMA).parquet(f"{root}/counts").filter(
+                    F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+                earlier = earlier.groupBy(*keys).agg(F.sum("clicks").alias("earlier"))
+                number = F.col(fraud.CLICK_NO) + F.coalesce("earlier", F.lit(0))
+                total = numbered.join(earlier, keys, "left").withColumn(fraud.CLICK_NO, number)
+            for name, rows in (("passed", fraud.passing(total, n).select(*CLICK_COLUMNS)), ("warnings", fraud.warnings(total, n))):
+                rows.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+            counts = numbered.groupBy(*keys).agg(F.count("*").alias("clicks"))
+            counts.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{root}/counts/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            numbered.unpersist()
 
-    run_available(capped, os.path.join(root, "checkpoint"), sink=each_batch, no_data_batches=False)
+    run_available(stream, os.path.join(root, "checkpoint"), sink=each_batch)
     return read_batches(spark, os.path.join(root, "passed"), CLICK_SCHEMA)
 
 

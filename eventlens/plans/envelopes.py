@@ -34,10 +34,6 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SNAPSHOTS_TABLE)
 
 
-def _quarantine(parsed: DataFrame, path: str) -> None:
-    ingest.bad_rows(parsed, "record_id").write.mode("overwrite").parquet(path)
-
-
 def flatten_score_envelopes(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """One typed row per element: ``record_id, pos, dt, country_code, type, score, level``.
 
@@ -46,7 +42,7 @@ def flatten_score_envelopes(spark: SparkSession, data_dir: str, quarantine: str
     """
     use_utc(spark)
     parsed = envelopes(spark, data_dir)
-    _quarantine(parsed, quarantine or os.path.join(run_folder(spark, "flatten_score_envelopes"), "quarantine"))
+    ingest.set_aside(parsed, "record_id", quarantine or os.path.join(run_folder(spark, "flatten_score_envelopes"), "quarantine"))
     return ingest.typed_elements(ingest.explode_elements(parsed))
 
 
@@ -104,7 +100,7 @@ def as_of_area(envs: DataFrame, snaps: DataFrame) -> DataFrame:
     versioned = enrich.pick_version(good, snaps, "published_at")
     lookup = enrich.invert_lists(snaps).select(F.col("snapshot_id").alias("_sid"), F.col("country").alias("_cc"), "area")
     cond = [versioned["snapshot_id"] == lookup["_sid"], versioned["country_code"] == lookup["_cc"]]
-    return versioned.join(enrich.checked_broadcast(lookup), cond, "left").drop("_sid", "_cc")
+    return versioned.join(lookup, cond, "left").drop("_sid", "_cc")
 
 
 def refreshing_area_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +149,7 @@ def _clean_stream(spark: SparkSession, data_dir: str, topic, quarantine: str, ch
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parse_envelopes(batch).persist()
         try:
-            _quarantine(parsed, os.path.join(quarantine, f"batch_id={batch_id}"))
+            ingest.set_aside(parsed, "record_id", os.path.join(quarantine, f"batch_id={batch_id}"), "overwrite")
             records = clean_records(as_of_area(parsed, snapshots(spark, data_dir)))
             if keyed:
                 records = records.select(message_key().alias("key"), "value")
@@ -219,7 +215,9 @@ class PolledLookup:
             sid = chosen["snapshot_id"] if chosen is not None else -1
             lookup = enrich.invert_lists(snaps).filter(F.col("snapshot_id") == sid).select(
                 F.col("country").alias("_cc"), "area", F.lit(sid).cast("bigint").alias("snapshot_id"))
-            self.table = enrich.checked_broadcast(lookup.persist())
+            if self.table is not None:
+                self.table.unpersist()
+            self.table = lookup.persist()
             self.snapshot_id = sid
         self.loaded_at = now
 
@@ -267,7 +265,7 @@ def envelope_site_clean(spark: SparkSession, data_dir: str, topic=None, quaranti
     run = run_folder(spark, "envelope_site_clean")
     topic = topic or FileTopic(os.path.join(run, "topic"), "site_records")
     parsed = envelopes(spark, data_dir)
-    _quarantine(parsed, quarantine or os.path.join(run, "quarantine"))
+    ingest.set_aside(parsed, "record_id", quarantine or os.path.join(run, "quarantine"))
     sites = site_lookup_scan(spark, data_dir, url).select(F.col("data_scope_key").alias("_key"),
                                                            F.col("site_display_name").alias("area"))
     tagged = enrich.lookup_join(ingest.good_rows(parsed), sites, [("country_code", "_key")])
@@ -293,7 +291,6 @@ def area_lookup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     # The version list is a lookup's history, small enough for one ordered pass.
     nxt = ids.select(F.col("snapshot_id").alias("_prev"),
                      F.lead("snapshot_id").over(_by_id()).alias("snapshot_id")).filter(F.col("snapshot_id").isNotNull())
-    nxt = enrich.checked_broadcast(nxt)
     before = inverted.join(nxt, inverted["snapshot_id"] == nxt["_prev"]).select(
         nxt["snapshot_id"], inverted["country"], inverted["area"].alias("old_area"))
     after = inverted.join(nxt.select("snapshot_id"), "snapshot_id").select(

@@ -32,16 +32,20 @@ def readings_epoch(spark: SparkSession, data_dir: str, local_offset: str = "+08:
     return ingest.good_rows(ingest.parse_sensor_epoch(read_table(spark, data_dir, EPOCH_TABLE), local_offset))
 
 
-def ingest_sensor_datetime(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
-    """Typed readings ``record_id, event_time, country, temperature`` from date-time JSON."""
+def ingest_sensor_datetime(spark: SparkSession, data_dir: str, zone: str = "UTC", quarantine: str | None = None) -> DataFrame:
+    """Typed readings ``record_id, event_time, country, temperature`` from date-time JSON; bad messages go to ``quarantine``."""
     use_utc(spark)
-    return readings_dt(spark, data_dir, zone)
+    parsed = ingest.parse_sensor_datetime(read_table(spark, data_dir, DT_TABLE), zone)
+    ingest.set_aside(parsed, "record_id", quarantine or f"{run_folder(spark, 'ingest_sensor_datetime')}/quarantine")
+    return ingest.good_rows(parsed)
 
 
-def ingest_sensor_epoch(spark: SparkSession, data_dir: str, local_offset: str = "+08:00") -> DataFrame:
-    """Typed readings from epoch-millisecond JSON, with the wall clock at ``local_offset``."""
+def ingest_sensor_epoch(spark: SparkSession, data_dir: str, local_offset: str = "+08:00", quarantine: str | None = None) -> DataFrame:
+    """Typed readings from epoch-millisecond JSON, with the wall clock at ``local_offset``; bad messages go to ``quarantine``."""
     use_utc(spark)
-    return readings_epoch(spark, data_dir, local_offset)
+    parsed = ingest.parse_sensor_epoch(read_table(spark, data_dir, EPOCH_TABLE), local_offset)
+    ingest.set_aside(parsed, "record_id", quarantine or f"{run_folder(spark, 'ingest_sensor_epoch')}/quarantine")
+    return ingest.good_rows(parsed)
 
 
 def threshold_split(spark: SparkSession, data_dir: str, threshold: float = sensors.THRESHOLD) -> DataFrame:
@@ -143,7 +147,7 @@ def upsert_min(batch_min: DataFrame, url: str, table: str) -> None:
         if "does not exist" not in str(err) and "TABLE_OR_VIEW_NOT_FOUND" not in str(err):
             raise
     jdbc.upsert(jdbc.to_storable(batch_min, ["temperature"]), url, table, ["country"],
-                column_types="country VARCHAR(256), temperature VARCHAR(32)")
+                column_types="country VARCHAR(16000), temperature VARCHAR(32)")
 
 
 def sensor_latest_upsert(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "SENSOR_LATEST") -> DataFrame:
@@ -155,7 +159,7 @@ def sensor_latest_upsert(spark: SparkSession, data_dir: str, url: str | None = N
                                                   F.struct("event_time", "record_id")).alias("_r"))
     latest = latest.select("country", "_r.record_id", "_r.event_time", "_r.temperature")
     jdbc.upsert(jdbc.to_storable(latest, ["temperature"]), url, table, ["country"],
-                column_types="country VARCHAR(256), temperature VARCHAR(32)")
+                column_types="country VARCHAR(16000), temperature VARCHAR(32)", newer_by=["event_time", "record_id"])
     return jdbc.from_storable(jdbc.read(spark, url, table), ["temperature"])
 
 
@@ -165,7 +169,7 @@ def sensor_reading_append(spark: SparkSession, data_dir: str, url: str | None =
     url = _derby(spark, "sensor_reading_append", url)
     rows = readings_epoch(spark, data_dir).select("record_id", "event_time", "local_time", "country", "temperature")
     jdbc.append(jdbc.to_storable(rows, ["temperature"]), url, table,
-                column_types="country VARCHAR(256), temperature VARCHAR(32)")
+                column_types="country VARCHAR(16000), temperature VARCHAR(32)")
     back = jdbc.from_storable(jdbc.read(spark, url, table), ["temperature"])
     return back.withColumn("local_time", F.col("local_time").cast("timestamp_ntz"))
 
@@ -202,12 +206,17 @@ def sensor_search_index_docs(spark: SparkSession, data_dir: str, client=None, in
     return sensor_search_docs(spark, data_dir)
 
 
+# Keeps empty texts apart from nulls (a trimmed field is never a lone control character), and quotes, line breaks and outer spaces as they are.
+CSV_FORMAT = {"header": "false", "nullValue": "\x00", "emptyValue": "", "quoteAll": "true", "escape": '"', "multiLine": "true",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def sensor_csv_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write readings as header-less CSV into a new folder and read them back with their schema."""
     use_utc(spark)
     path = path or os.path.join(run_folder(spark, "sensor_csv_archive"), "csv")
-    readings_dt(spark, data_dir).select(*READING).write.mode("errorifexists").option("header", "false").csv(path)
-    return spark.read.schema("record_id bigint, event_time timestamp, country string, temperature double").csv(path)
+    readings_dt(spark, data_dir).select(*READING).write.mode("errorifexists").options(**CSV_FORMAT).csv(path)
+    return spark.read.schema("record_id bigint, event_time timestamp, country string, temperature double").options(**CSV_FORMAT).csv(path)
 
 
 def sensor_threshold_stream(spark: SparkSession, data_dir: str, threshold: float = sensors.THRESHOLD,
@@ -233,9 +242,9 @@ HOUR_FOLDER = "yyyy-MM-dd--HH"
 
 
 def archive_line(readings: DataFrame) -> DataFrame:
-    """``bucket`` (UTC hour folder) and one text line per reading: id, time, country, temperature."""
-    line = F.concat_ws(",", F.col("record_id").cast("string"), F.date_format("event_time", "yyyy-MM-dd HH:mm:ss"),
-                       F.col("country"), F.col("temperature").cast("string"))
+    """``bucket`` (UTC hour folder) and one line per reading: a JSON object, so no text can break the line."""
+    time = F.date_format("event_time", "yyyy-MM-dd HH:mm:ss").alias("event_time")
+    line = F.to_json(F.struct("record_id", time, "country", F.col("temperature").cast("string").alias("temperature")))
     return readings.select(F.date_format("event_time", HOUR_FOLDER).alias("bucket"), line.alias("value"))
 
 
@@ -243,10 +252,10 @@ def sensor_hourly_text_archive(spark: SparkSession, data_dir: str, root: str | N
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Archive readings as text lines in hourly folders, exactly once across restarts.
 
-    Each line is ``record_id,event_time,country,temperature``. A file-stream sink partitioned
+    Each line is a JSON object with record_id, event_time, country and temperature. A file-stream sink partitioned
     by ``bucket`` writes ``<root>/text/bucket=<yyyy-MM-dd--HH>/`` and keeps a log of committed
     files, so a replayed micro-batch never leaves a second copy. Returns one row per line read
-    back from the folders: ``bucket`` and the ``record_id`` at the head of the line.
+    back from the folders: ``bucket`` and the line's ``record_id``.
     """
     use_utc(spark)
     root = root or run_folder(spark, "sensor_hourly_text_archive")
@@ -259,7 +268,7 @@ def sensor_hourly_text_archive(spark: SparkSession, data_dir: str, root: str | N
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
     back = spark.read.schema("value string, bucket string").text(out)
-    return back.select("bucket", F.substring_index("value", ",", 1).cast("bigint").alias("record_id"))
+    return back.select("bucket", F.get_json_object("value", "$.record_id").cast("bigint").alias("record_id"))
 
 
 def sensor_hourly_count_upsert(spark: SparkSession, data_dir: str, delay: str = "1 second", url: str | None = None,
@@ -269,7 +278,7 @@ def sensor_hourly_count_upsert(spark: SparkSession, data_dir: str, delay: str =
     use_utc(spark)
     url = _derby(spark, "sensor_hourly_count_upsert", url)
     counts = hourly_counts(readings_epoch(spark, data_dir), delay)
-    jdbc.upsert(counts, url, table, ["window_end", "country"], column_types="country VARCHAR(256)")
+    jdbc.upsert(counts, url, table, ["window_end", "country"], column_types="country VARCHAR(16000)")
     return jdbc.read(spark, url, table).select("window_start", "window_end", "country", "count")
 
 

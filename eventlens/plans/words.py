@@ -14,9 +14,7 @@ from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.streaming.runner import run_available
 
 TABLE = "word_lines"
-# Token positions per line in the combined occurrence order ``line_id * 2^24 + pos``.
-POS_SPAN = 1 << 24
-# Lines per bucket of the running count (order-column values per bucket / POS_SPAN).
+# Lines per bucket of the running count.
 LINES_PER_BUCKET = 4096
 
 
@@ -34,9 +32,8 @@ def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every occurrence in line and position order, the word's count so far."""
     occ = tokens(read_table(spark, data_dir, TABLE))
-    occ = occ.withColumn("_o", F.col("line_id") * F.lit(POS_SPAN) + F.col("pos"))
-    out = running_aggregate(occ, ["word"], "_o", F.lit(1).cast("bigint"), "count", "sum", True,
-                            width=POS_SPAN * LINES_PER_BUCKET)
+    out = running_aggregate(occ, ["word"], "line_id", F.lit(1).cast("bigint"), "count", "sum", True,
+                            width=LINES_PER_BUCKET, then=["pos"])
     return out.select("line_id", "pos", "word", "count")
 
 

@@ -30,8 +30,12 @@ def build_session(master: str | None = None, app_name: str = "eventlens", **conf
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Jobs compute UTC hours and days; pin the session zone so formatting agrees."""
+    """Jobs compute UTC hours and days; pin the session zone so formatting agrees.
+
+    JSON messages may repeat a field, of which the last counts; by default Spark rejects them.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -1,54 +1,37 @@
 """Key-value store sinks: hash fields (last write wins) and lists (push to the head).
 
-Rows are written from the executors with ``foreachPartition``; nothing is collected. A store
-is any object with ``hset(hash, items)`` and ``lpush(key, items)`` taking ``(field, value,
-version)`` and ``(value, version)`` tuples. :class:`FileKeyValueStore` keeps the writes as
-files in a shared folder, so a run can be checked without a server; :class:`RedisKeyValueStore`
+Executors write; nothing is collected. A store is any object with ``hset(hash, items)`` and
+``lpush(key, items)`` taking ``(field, value, version)`` and ``(value, version)`` tuples, or a
+:class:`FileKeyValueStore`, which keeps the writes as tables in a shared folder so that a run can
+be checked without a server; :class:`RedisKeyValueStore`
 sends pipelined commands when the ``redis`` client is installed.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators.prefix import row_number_by
+
 
 class FileKeyValueStore:
-    """Hash and list writes as JSON-lines files under ``root`` (one file per task attempt)."""
+    """Hash and list writes as tables under ``root``, a folder that all executors share."""
 
     def __init__(self, root: str):
         self.root = root
 
-    def _write(self, kind: str, name: str, records: list[dict]) -> None:
-        if not records:
-            return
-        folder = os.path.join(self.root, kind, name)
-        os.makedirs(folder, exist_ok=True)
-        path = os.path.join(folder, f"{uuid.uuid4().hex}.jsonl")
-        with open(path, "w", encoding="utf-8") as fh:
-            for r in records:
-                fh.write(json.dumps(r, ensure_ascii=False) + "\n")
-
-    def hset(self, hash_name: str, items) -> None:
-        self._write("hash", hash_name, [{"field": f, "value": v, "version": n} for f, v, n in items])
-
-    def lpush(self, key: str, items) -> None:
-        self._write("list", key, [{"value": v, "version": n} for v, n in items])
+    def append(self, rows: DataFrame, kind: str, name: str) -> None:
+        rows.write.mode("append").parquet(f"{self.root}/{kind}/{name}")
 
     def read_hash(self, spark: SparkSession, hash_name: str) -> DataFrame:
         """The hash as it stands: per field, the value of the write with the highest version."""
-        rows = spark.read.schema("field string, value string, version bigint").json(os.path.join(self.root, "hash", hash_name))
+        rows = spark.read.schema("field string, value string, version bigint").parquet(f"{self.root}/hash/{hash_name}")
         return rows.groupBy("field").agg(F.max_by("value", "version").alias("value"))
 
     def read_list(self, spark: SparkSession, key: str) -> DataFrame:
         """The list head first: ``position`` 0 is the most recent push."""
-        from eventlens.operators.prefix import row_number_by
-
-        rows = spark.read.schema("value string, version bigint").json(os.path.join(self.root, "list", key))
+        rows = spark.read.schema("value string, version bigint").parquet(f"{self.root}/list/{key}")
         rows = rows.withColumn("_desc", -F.col("version")).withColumn("list_key", F.lit(key))
         numbered = row_number_by(rows, ["list_key"], "_desc", "_pos")
         return numbered.select("list_key", (F.col("_pos") - 1).alias("position"), "value")
@@ -83,17 +66,16 @@ class RedisKeyValueStore:
 
 
 def publish_hash(df: DataFrame, store, hash_name: str) -> None:
-    """``HSET hash field value`` for each row of ``field, value, version``.
+    """``HSET hash field value`` with the last value, by ``version``, of each field of ``field, value, version``.
 
-    Rows of one field are sent in version order from one task, so the last write wins even
-    on a store without versions.
+    Earlier values would be overwritten at once, so they are dropped before anything is sent; a field
+    with most of the rows then costs no more than any other.
     """
-    ordered = df.repartition("field").sortWithinPartitions("field", "version")
-
-    def send(rows):
-        store.hset(hash_name, [(r["field"], r["value"], r["version"]) for r in rows])
-
-    ordered.foreachPartition(send)
+    last = df.groupBy("field").agg(F.max_by("value", "version").alias("value"), F.max("version").alias("version"))
+    if isinstance(store, FileKeyValueStore):
+        store.append(last, "hash", hash_name)
+        return
+    last.foreachPartition(lambda rows: store.hset(hash_name, ((r["field"], r["value"], r["version"]) for r in rows)))
 
 
 def push_list(df: DataFrame, store, key: str, order_col: str = "version") -> None:
@@ -102,13 +84,14 @@ def push_list(df: DataFrame, store, key: str, order_col: str = "version") -> Non
     A Redis list is one key, so the pushes are ordered by version: rows are range-partitioned
     and partitions are sent one after another, each in order.
     """
-    ordered = df.select("value", F.col(order_col).alias("version")).repartitionByRange("version").sortWithinPartitions("version")
+    rows = df.select("value", F.col(order_col).alias("version"))
     if isinstance(store, FileKeyValueStore):
-        ordered.foreachPartition(lambda rows: store.lpush(key, [(r["value"], r["version"]) for r in rows]))
+        store.append(rows, "list", key)
         return
+    ordered = rows.repartitionByRange("version").sortWithinPartitions("version")
     rdd = ordered.rdd
     for i in range(rdd.getNumPartitions()):
         # One job per range, in order, so pushes reach the list oldest first.
         only = rdd.mapPartitionsWithIndex(lambda j, rows, i=i: rows if j == i else iter(()))
-        only.foreachPartition(lambda rows: store.lpush(key, [(r["value"], r["version"]) for r in rows]))
+        only.foreachPartition(lambda rows: store.lpush(key, ((r["value"], r["version"]) for r in rows)))
 

@@ -1,14 +1,13 @@
-"""Stateful streams that guard click volume and sensor thresholds, kept in Spark's state store.
+"""A stateful stream that guards sensor thresholds, kept in Spark's state store.
 
-Both processors receive one key's rows of a micro-batch, sort them by the arrival column and
-continue from the state of earlier batches, so the union of their outputs equals the batch
-jobs whatever the batch boundaries, also across restarts from the checkpoint. Micro-batches
+The processor receives one key's rows of a micro-batch, sorts them by the arrival column and
+continues from the state of earlier batches, so the union of its outputs equals the batch
+job whatever the batch boundaries, also across restarts from the checkpoint. Micro-batches
 must respect arrival order: a row never arrives in an earlier batch than a row before it.
 """
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,12 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventlens.functions.time import SECONDS_PER_DAY, interval_seconds, utc_day
-from eventlens.operators.fraud import warning_message
-
-CAP_OUT = ("kind string, arrival_id long, user_id long, ad_id long, province string, city string, "
-           "event_time timestamp, day date, click_no long")
-CAP_STATE = "clicks long, day_end_ms long"
 LOW_OUT = "record_id long, country string, temperature double, last_low double, low_is_nan boolean"
 LOW_STATE = "last_low double, has_low boolean"
 
@@ -31,68 +24,6 @@ def _concat(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(list(pdfs), ignore_index=True)
 
 
-CAP_COLUMNS = [part.strip().split(" ")[0] for part in CAP_OUT.split(",")]
-CAP_INPUT = CAP_COLUMNS[1:-1]
-EPOCH_DAY = datetime.date(1970, 1, 1)
-
-
-def _daily_cap(n: int, lateness_ms: int, recheck_ms: int):
-    day_ms = SECONDS_PER_DAY * 1000
-
-    def process(key, pdfs, state):
-        if state.hasTimedOut:
-            # A day's counter goes once the watermark has passed the day's end by the lateness
-            # the source allows; until then it is checked again later.
-            if state.getCurrentWatermarkMs() >= state.get[1] + lateness_ms:
-                state.remove()
-            else:
-                state.setTimeoutDuration(recheck_ms)
-            return
-        parts = list(pdfs)
-        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        seen = int(state.get[0]) if state.exists else 0
-        room = max(0, n + 1 - seen)
-        state.update((seen + len(pdf), (key[2] - EPOCH_DAY).days * day_ms + day_ms))
-        state.setTimeoutDuration(recheck_ms)
-        if room == 0:
-            return
-        # This runs once per key and micro-batch, so it stays with numpy arrays and builds a
-        # single output frame instead of chaining pandas copies.
-        order = np.argsort(pdf["arrival_id"].to_numpy(), kind="stable")[:room]
-        numbers = np.arange(seen + 1, seen + 1 + len(order), dtype="int64")
-        out = {"kind": np.where(numbers <= n, "pass", "warn")}
-        for c in CAP_INPUT:
-            out[c] = pdf[c].to_numpy()[order]
-        out["click_no"] = numbers
-        yield pd.DataFrame(out, copy=False)
-
-    return process
-
-
-def daily_cap_stream(clicks: DataFrame, n: int = 100, lateness: str = "1 day", recheck: str = "1 hour") -> DataFrame:
-    """Number each user's clicks on an ad per UTC day in arrival order across micro-batches.
-
-    Emits ``kind = 'pass'`` for clicks 1 to ``n`` and one ``kind = 'warn'`` row for click
-    ``n + 1``; later clicks of the day are counted but not emitted. The event-time watermark
-    trails the newest click by ``lateness``; a day's counter is dropped once the watermark is
-    past the end of that day, checked every ``recheck`` of processing time. No click is ever
-    discarded for being late: a click later than ``lateness`` behind the newest still counts.
-    """
-    rows = clicks.withWatermark("event_time", f"{interval_seconds(lateness)} seconds").withColumn(
-        "day", utc_day(F.col("event_time")))
-    rows = rows.select(*CAP_INPUT)
-    return rows.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
-        _daily_cap(n, interval_seconds(lateness) * 1000, interval_seconds(recheck) * 1000), CAP_OUT, CAP_STATE, "append",
-        GroupStateTimeout.ProcessingTimeTimeout)
-
-
-def cap_warnings(capped: DataFrame, n: int = 100) -> DataFrame:
-    """The warning rows of :func:`daily_cap_stream` in the blacklist's shape."""
-    hit = capped.filter(F.col("kind") == "warn")
-    return hit.select("user_id", "ad_id", "day", "event_time", "arrival_id",
-                      warning_message(F.col("user_id"), F.col("ad_id"), n).alias("message"))
-
-
 def _prior_low(threshold: float):
     def process(key, pdfs, state):
         pdf = _concat(pdfs).sort_values("record_id", kind="stable")
