@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.bitmap import DEFAULT_BITS, bitmap_offset
 from eventlens.functions.time import bucket_end, interval_seconds
 from eventlens.operators.prefix import DEFAULT_WIDTH, running_aggregate, row_number_by
+from eventlens.session import saved
 
 
 def hourly_uv(views: DataFrame, user: Column, time_col: str = "event_time", size: str = "1 hour") -> DataFrame:
@@ -73,12 +74,13 @@ def sliding_distinct(views: DataFrame, member: Column, time_col: str = "event_ti
     pairs = views.select(member.alias("_m"), idx.alias("_i")).dropna().distinct()
     prev = running_aggregate(pairs, ["_m"], "_i", F.col("_i"), "_prev", "max", inclusive=False, width=k * 16)
     starts = prev.withColumn("_new", (F.col("_prev").isNull() | (F.col("_i") - F.col("_prev") > k)).cast("bigint"))
-    runs = running_aggregate(starts, ["_m"], "_i", F.col("_new"), "_run", "sum", width=k * 16)
+    # A running aggregate reads its input twice, so the steps between them are computed once and kept.
+    runs = running_aggregate(saved(starts), ["_m"], "_i", F.col("_new"), "_run", "sum", width=k * 16)
     spans = runs.groupBy("_m", "_run").agg((F.min("_i") + 1).alias("_first"), (F.max("_i") + k).alias("_last"))
     edges = spans.select(F.col("_first").alias("_e"), F.lit(1).cast("bigint").alias("_d")).unionAll(
         spans.select((F.col("_last") + 1).alias("_e"), F.lit(-1).cast("bigint").alias("_d"))
     )
-    deltas = edges.groupBy("_e").agg(F.sum("_d").alias("_d"))
+    deltas = saved(edges.groupBy("_e").agg(F.sum("_d").alias("_d")))
     # The count holds from one edge to the next, so only stretches with a count above zero are spelled out.
     cover = running_aggregate(deltas, [], "_e", F.col("_d"), "uv", "sum", width=k)
     cover = running_aggregate(cover.withColumn("_back", -F.col("_e")), [], "_back", F.col("_e"), "_next", "min", inclusive=False, width=k)

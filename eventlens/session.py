@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for windows and day boundaries, adaptive
 # execution for skewed shuffles, and Arrow for the few pandas-backed steps.
@@ -69,3 +69,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared checkpoint folder and go on from there.
+
+    The result survives the loss of an executor, and what follows may read it several times.
+    """
+    spark = rows.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
+    return rows.checkpoint()
