@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import utc_day
 from eventlens.functions.time import utc_day
 from eventlens.operators import fraud, ingest
 from eventlens.plans.sqlparts import AD_CLICKS
@@ -76,6 +77,18 @@ def click_blacklist(spark: SparkSession, data_dir: str, n: int = 100) -> DataFra
     return fraud.warnings(numbered_clicks(spark, data_dir), n)
 
 
+def repeat_click_offenders(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Users and ads with more than ``n`` clicks on two or more UTC days: ``user_id, ad_id, days, warnings``.
+
+    Reads the landing files' lines. Only the number of a day's clicks matters, so they are counted, not numbered.
+    """
+    use_utc(spark)
+    rows = ingest.good_rows(ingest.parse_ad_clicks(read_table(spark, data_dir, "ad_click_files")))
+    over = rows.groupBy("user_id", "ad_id", utc_day(F.col("event_time")).alias("day")).count().filter(F.col("count") > n)
+    out = over.groupBy("user_id", "ad_id").agg(F.sort_array(F.collect_list("day")).alias("days"), F.count("*").alias("warnings"))
+    return out.filter(F.col("warnings") >= 2)
+
+
 def click_traffic_daily_summary(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """Per UTC day: parsed, passed, dropped and warned clicks, and capped pairs."""
     use_utc(spark)
@@ -208,6 +221,12 @@ SELECT user_id, ad_id, day, event_time, arrival_id,
 FROM ({_NUMBERED}) WHERE click_no = 101
 """
 
+REPEAT_CLICK_OFFENDERS_SQL = f"""
+WITH over AS (SELECT user_id, ad_id, event_time::DATE AS day FROM ({AD_CLICKS.replace("ad_click_lines", "ad_click_files")})
+              GROUP BY ALL HAVING count(*) > 100)
+SELECT user_id, ad_id, list(day ORDER BY day) AS days, count(*) AS warnings FROM over GROUP BY ALL HAVING count(*) >= 2
+"""
+
 CLICK_TRAFFIC_DAILY_SUMMARY_SQL = f"""
 SELECT day, count(*) AS clicks, count(*) FILTER (WHERE click_no <= 100) AS passed,
        count(*) FILTER (WHERE click_no > 100) AS dropped, count(*) FILTER (WHERE click_no = 101) AS warnings,

@@ -282,6 +282,17 @@ def envelope_scores_by_area_hourly(spark: SparkSession, data_dir: str) -> DataFr
         F.count(F.lit(1)).alias("elements"), F.count("score").alias("scored"), F.avg("score").alias("avg_score"))
 
 
+def envelope_unmatched_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elements whose country has no area in the snapshot current at arrival: ``country_code, window_end, elements``.
+
+    Shows gaps in the area lookup. Messages are counted by the size of their data, without unfolding it.
+    """
+    use_utc(spark)
+    rows = as_of_area(envelopes(spark, data_dir), snapshots(spark, data_dir)).filter(F.col("area").isNull() & (F.size("elements") > 0))
+    return rows.groupBy("country_code", bucket_end(F.col("published_at"), 3600).alias("window_end")).agg(
+        F.sum(F.size("elements")).alias("elements"))
+
+
 def area_lookup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries added, removed or moved between consecutive non-empty snapshots."""
     use_utc(spark)
@@ -411,6 +422,11 @@ FROM ({_TAGGED}) t JOIN ({FLAT_ELEMENTS}) f ON t.record_id = f.record_id AND t.p
 GROUP BY 1, 2, 3
 """
 
+ENVELOPE_UNMATCHED_COUNTRIES_SQL = f"""
+SELECT country_code, date_trunc('hour', published_at) + INTERVAL 1 HOUR AS window_end, count(*) AS elements
+FROM ({_TAGGED}) WHERE area IS NULL GROUP BY 1, 2
+"""
+
 AREA_LOOKUP_CHANGES_SQL = f"""
 WITH inv AS (SELECT snapshot_id, country, area FROM ({INVERT_AREA_LISTS_SQL})),
 ids AS (SELECT snapshot_id, lag(snapshot_id) OVER (ORDER BY snapshot_id) AS prev FROM ({_VERSIONS})),

@@ -64,6 +64,21 @@ def raw_input_quality_report(spark: SparkSession, data_dir: str, quarantine: str
     return reduce(DataFrame.unionByName, reports)
 
 
+def input_quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every raw row that ingestion rejects, from all tables: ``source, row_id, value, reason``.
+
+    Written as one table to ``path`` (a new run folder by default), partitioned by source, and read back.
+    """
+    use_utc(spark)
+    path = path or os.path.join(run_folder(spark, "input_quarantine"), "rows")
+    for name, id_col, parse in SOURCES:
+        raw = read_table(spark, data_dir, name)
+        bad = ingest.bad_rows(parse(raw, id_col=id_col), id_col)
+        rows = raw.select(id_col, "value").join(bad, id_col).select(F.col(id_col).alias("row_id"), "value", F.col(ingest.ERROR).alias("reason"))
+        rows.write.mode("errorifexists").parquet(f"{path}/source={name}")
+    return spark.read.schema("row_id bigint, value string, reason string, source string").parquet(path).select("source", "row_id", "value", "reason")
+
+
 # Reference SQL (DuckDB).
 
 

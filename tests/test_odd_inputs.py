@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import enrich, ingest, visitors
 from eventlens.operators.prefix import running_aggregate
-from eventlens.plans import access, behavior, clicks, sensors
+from eventlens.plans import access, behavior, clicks, quality, sensors
 from eventlens.session import run_folder, use_utc
 from eventlens.sinks import jdbc
 from eventlens.sinks.kv import FileKeyValueStore
@@ -126,3 +126,8 @@ def test_running_count_orders_ties_by_further_columns(spark):
     rows = spark.createDataFrame([(line, pos) for line in (1, 2**40) for pos in range(50)], "line long, pos long")
     got = running_aggregate(rows, [], "line", F.lit(1), "n", width=4, then=["pos"]).orderBy("line", "pos").collect()
     assert [r.n for r in got] == list(range(1, 101))
+
+
+def test_every_raw_row_is_good_or_in_quarantine(spark, small_dir):
+    bad = quality.input_quarantine(spark, small_dir).groupBy("source").count().collect()
+    assert {r.source: r["count"] for r in bad} == {r.source: r.bad for r in quality.raw_input_quality_report(spark, small_dir).collect() if r.bad}
