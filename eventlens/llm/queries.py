@@ -30,7 +30,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "archived_pages")
     write_archives(as_records(read_table(spark, data_dir, "pages"), PAGE_ID), path)
     stored = F.col("payload").isNotNull()
-    page_of = lambda column: F.substring(column, len(PAGE_ID) + 1, 20).cast("long")
+
+    def page_of(column: str) -> Column:
+        return F.substring(column, len(PAGE_ID) + 1, 20).cast("long")
+
     return read_archives(spark, path).select(
         page_of("record_id").alias("page_id"),
         F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
