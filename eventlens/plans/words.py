@@ -59,7 +59,7 @@ def word_count_totals(spark: SparkSession, data_dir: str, source: str | None = N
     return written.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
-def label_records(spark: SparkSession, data_dir: str, key: str = "nx", prefix: str = "nx_") -> DataFrame:
+def label_records(spark: SparkSession, data_dir: str, key: str = "line", prefix: str = "line_") -> DataFrame:
     """``line_id, key, value``: each line paired with a constant key and prefixed with ``prefix``."""
     lines = read_table(spark, data_dir, TABLE)
     return lines.select("line_id", F.lit(key).alias("key"), F.concat(F.lit(prefix), F.col("value")).alias("value"))
@@ -84,4 +84,4 @@ FROM ({_TOKENS})
 
 WORD_COUNT_TOTALS_SQL = f"SELECT word, count(*) AS count FROM ({_TOKENS}) GROUP BY word"
 
-LABEL_RECORDS_SQL = "SELECT line_id, 'nx' AS key, 'nx_' || value AS value FROM word_lines"
+LABEL_RECORDS_SQL = "SELECT line_id, 'line' AS key, 'line_' || value AS value FROM word_lines"
