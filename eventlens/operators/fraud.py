@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import utc_day
@@ -55,3 +55,22 @@ def daily_summary(numbered: DataFrame, n: int = 100) -> DataFrame:
         F.count(F.when(F.col(CLICK_NO) == n + 1, 1)).alias("warnings"),
         F.count_distinct(F.when(F.col(CLICK_NO) == n + 1, F.struct("user_id", "ad_id"))).alias("capped_pairs"),
     )
+
+
+def restated_days(counts: DataFrame, earlier: DataFrame, n: int = 100) -> DataFrame:
+    """Per file and day of ``counts(file_id, day, user_id, ad_id, clicks)``: the day's clicks and passing clicks before and after it.
+
+    ``earlier(day, user_id, ad_id, clicks)`` holds what files before these brought.
+    """
+    pair = ["day", "user_id", "ad_id"]
+    known = earlier.groupBy(*pair).agg(F.sum("clicks").alias("known"))
+    totals = known.groupBy("day").agg(F.sum("known").alias("clicks_known"), F.sum(F.least("known", F.lit(n))).alias("passed_known"))
+    so_far = F.sum("clicks").over(Window.partitionBy(*pair).orderBy("file_id")) + F.coalesce("known", F.lit(0))
+    rows = counts.join(known, pair, "left").withColumn("so_far", so_far)
+    passed = F.least("so_far", F.lit(n)) - F.least(F.col("so_far") - F.col("clicks"), F.lit(n))
+    days = rows.groupBy("file_id", "day").agg(F.sum("clicks").alias("clicks"), F.sum(passed).alias("passed")).join(totals, "day", "left")
+    by_file = Window.partitionBy("day").orderBy("file_id")
+    for name in ("clicks", "passed"):
+        days = days.withColumn(f"{name}_after", F.sum(name).over(by_file) + F.coalesce(f"{name}_known", F.lit(0)))
+        days = days.withColumn(f"{name}_before", F.col(f"{name}_after") - F.col(name))
+    return days.select("file_id", "day", "clicks_before", "clicks_after", "passed_before", "passed_after")

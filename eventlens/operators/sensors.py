@@ -30,6 +30,21 @@ def prior_low(readings: DataFrame, keys: Sequence[str] = ("country",), order_col
     return out.filter(is_high("temperature", threshold)).withColumn("last_low", F.col("_low.t")).drop("_low")
 
 
+def alert_episodes(readings: DataFrame, keys: Sequence[str] = ("country",), order_col: str = "record_id",
+                   threshold: float = THRESHOLD, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Longest runs of high readings of the same keys: first and last reading, their number and the prior low.
+
+    The readings of a run are those that share their latest earlier low.
+    """
+    low = F.when(~is_high("temperature", threshold), F.struct(F.col(order_col).alias("o"), F.col("temperature").alias("t")))
+    rows = running_aggregate(readings, list(keys), order_col, low, "_low", "max", inclusive=False, width=width)
+    row = F.struct(order_col, "event_time", "temperature")
+    runs = rows.filter(is_high("temperature", threshold)).groupBy(*keys, F.col("_low.o").alias("_run")).agg(
+        F.min(row).alias("first"), F.max(row).alias("last"), F.count("*").alias("readings"), F.max("_low.t").alias("prior_low"))
+    ends = [F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("first", "last") for c in (order_col, "event_time", "temperature")]
+    return runs.select(*keys, *ends, "readings", "prior_low")
+
+
 def running_min(readings: DataFrame, keys: Sequence[str] = ("country",), order_col: str = "record_id",
                 width: int = DEFAULT_WIDTH) -> DataFrame:
     """For each reading, the coldest whole reading of its keys so far; NaN ranks above every

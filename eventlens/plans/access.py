@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import ingest, lateness, ranking, windows
+from eventlens.operators import ingest, journeys, lateness, ranking, windows
 from eventlens.plans.sqlparts import ACCESS_LOG
 from eventlens.session import run_folder, use_utc
 from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.streaming.final_windows import FinalWindowJob, run_final_windows
+from eventlens.streaming.late_updates import run_late_updates
 
 TABLE = "access_log_lines"
 
@@ -102,6 +103,15 @@ def page_pv_uv_late_routing(spark: SparkSession, data_dir: str, delay: str = "2
     return counted.groupBy("url", "window_end").agg(F.count(F.lit(1)).alias("pv"), F.countDistinct("user_id").alias("uv"))
 
 
+def visitor_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each known visitor's page requests grouped into sessions, with length, landing page and exit page.
+
+    More than ``gap_seconds`` between two requests of a visitor start a new session; anonymous rows are left out.
+    """
+    use_utc(spark)
+    return journeys.sessions(access_log(spark, data_dir).filter(F.col("user_id") != "-"), gap_seconds)
+
+
 def hot_pages_stream(spark: SparkSession, data_dir: str, delay: str = "10 seconds", size: str = "30 seconds",
                      slide: str = "5 seconds", n: int = 5, root: str | None = None, source: str | None = None,
                      max_files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
@@ -124,6 +134,21 @@ def hot_pages_stream(spark: SparkSession, data_dir: str, delay: str = "10 second
     return job.read_results(spark, "window_end timestamp, rank int, url string, views bigint")
 
 
+def hot_pages_late_updates(spark: SparkSession, data_dir: str, delay: str = "2 seconds", size: str = "60 seconds",
+                           slide: str = "5 seconds", allowed_lateness: str = "10 seconds", n: int = 5, root: str | None = None,
+                           source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The corrected top ``n`` URLs of a window each time a row within the allowed lateness changes them.
+
+    Reads the busy site's log as a restartable stream. A list carries the ``arrival_id`` of the row that changed it.
+    """
+    use_utc(spark)
+    stream = read_table_stream(spark, source or table_path(data_dir, "rush_log_lines"), max_files_per_trigger)
+    return run_late_updates(
+        spark, stream, root or run_folder(spark, "hot_pages_late_updates"),
+        lambda b: ingest.good_rows(ingest.parse_access_log(b)).select("arrival_id", "event_time", "url"),
+        delay=delay, size=size, slide=slide, lateness=allowed_lateness, n=n)
+
+
 # Reference SQL (DuckDB) for the jobs above, over the raw table registered by name.
 
 def _window_ends(size: int, slide: int) -> str:
@@ -168,6 +193,17 @@ SELECT window_end,
 FROM ({HOT_PAGES_REPORT_SQL}) GROUP BY window_end
 """
 
+VISITOR_SESSIONS_SQL = f"""
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS views, count(DISTINCT url) AS pages,
+       arg_min(url, n) AS landing_url, arg_max(url, n) AS exit_url
+FROM (
+  SELECT *, row_number() OVER w AS n, sum(opens) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM (
+    SELECT *, CASE WHEN event_time - lag(event_time) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+    FROM ({ACCESS_LOG}) WHERE user_id <> '-' WINDOW w AS (PARTITION BY user_id ORDER BY event_time, arrival_id))
+  WINDOW w AS (PARTITION BY user_id ORDER BY event_time, arrival_id))
+GROUP BY user_id, session
+"""
+
 SLIDING_PV_UV_SQL = f"""
 SELECT url, window_end, count(*) AS pv, count(DISTINCT user_id) AS uv
 FROM (SELECT url, user_id, {_window_ends(60, 5)}) GROUP BY url, window_end
@@ -201,3 +237,15 @@ SELECT url, make_timestamp(e_us) AS window_end, count(*) AS pv, count(DISTINCT u
 FROM ({_ROW_WINDOWS}) WHERE wm_us IS NULL OR wm_us < e_us - 1000 + 10000000
 GROUP BY url, e_us
 """
+
+_RUSH_WINDOWS = _ROW_WINDOWS.replace("access_log_lines", "rush_log_lines")
+
+HOT_PAGES_LATE_UPDATES_SQL = f"""
+WITH r AS MATERIALIZED (SELECT arrival_id, url, e_us, coalesce(wm_us >= e_us - 1000, false) AS correcting FROM ({_RUSH_WINDOWS})
+                        WHERE wm_us IS NULL OR wm_us < e_us - 1000 + 10000000),
+c AS (SELECT arrival_id, e_us, url AS risen FROM r WHERE correcting),
+v AS (SELECT c.e_us, c.arrival_id, risen, r.url, count(*) AS views FROM c JOIN r ON r.e_us = c.e_us AND r.arrival_id <= c.arrival_id GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY e_us, arrival_id ORDER BY views DESC, url) AS rank FROM v),
+t AS (SELECT *, bool_or(url = risen) OVER (PARTITION BY e_us, arrival_id) AS changed FROM k WHERE rank <= 5)
+SELECT make_timestamp(e_us) AS window_end, arrival_id, rank::INTEGER AS rank, url, views FROM t WHERE changed
+"""

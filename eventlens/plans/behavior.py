@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.bitmap import DEFAULT_BITS
-from eventlens.operators import ingest, visitors
+from eventlens.operators import ingest, journeys, visitors
 from eventlens.plans.sqlparts import PAGE_VIEWS, USER_BEHAVIOR
 from eventlens.session import run_folder, use_utc
 from eventlens.sinks.kv import FileKeyValueStore, publish_hash
@@ -44,6 +44,18 @@ def filter_page_views(spark: SparkSession, data_dir: str, value: str = PAGE_VIEW
     return page_views(spark, data_dir, value)
 
 
+def category_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product category and UTC day of first view: users who viewed, then put in the cart, then bought."""
+    use_utc(spark)
+    return journeys.daily_funnel(behavior(spark, data_dir), "category_id", (PAGE_VIEW, "C", "B"))
+
+
+def visitor_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users first seen on each UTC day, how many view a page again on each later day."""
+    use_utc(spark)
+    return journeys.daily_retention(page_views(spark, data_dir))
+
+
 def hourly_uv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct users with a page view per UTC hour."""
     use_utc(spark)
@@ -243,3 +255,20 @@ GROUP BY m + k
 DAILY_UV_SLIDING_SQL = _sliding_sql("user_id", PAGE_VIEWS)
 UV_BITMAP_EXTERNAL_STORE_SQL = HOURLY_UV_BITMAP_REPORT_SQL
 DAILY_UV_BITMAP_SLIDING_SQL = _sliding_sql("bit_offset", _BITMAP_VIEWS)
+
+CATEGORY_FUNNEL_DAILY_SQL = f"""
+WITH b AS (SELECT *, row_number() OVER (ORDER BY event_time, arrival_id) AS n FROM ({USER_BEHAVIOR})),
+p AS (SELECT category_id, user_id, min(n) AS p, min(event_time)::DATE AS day FROM b WHERE behavior = 'P' GROUP BY ALL),
+c AS (SELECT p.*, (SELECT min(n) FROM b WHERE b.category_id = p.category_id AND b.user_id = p.user_id AND behavior = 'C' AND n > p) AS c FROM p),
+f AS (SELECT c.*, (SELECT min(n) FROM b WHERE b.category_id = c.category_id AND b.user_id = c.user_id AND behavior = 'B' AND n > c) AS b FROM c)
+SELECT category_id, day, count(*) AS viewers, count(c) AS carters, count(b) AS buyers FROM f GROUP BY ALL
+"""
+
+VISITOR_RETENTION_DAILY_SQL = f"""
+WITH v AS (SELECT DISTINCT user_id, event_time::DATE AS day FROM ({PAGE_VIEWS})),
+c AS (SELECT user_id, min(day) AS cohort_day FROM v GROUP BY user_id),
+s AS (SELECT cohort_day, count(*) AS cohort_size FROM c GROUP BY cohort_day)
+SELECT cohort_day, (day - cohort_day)::INTEGER AS day_offset, count(*) AS users, any_value(cohort_size) AS cohort_size,
+       count(*) / any_value(cohort_size) AS share
+FROM v JOIN c USING (user_id) JOIN s USING (cohort_day) GROUP BY cohort_day, day_offset
+"""

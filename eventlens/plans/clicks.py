@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import utc_day
 from eventlens.functions.time import utc_day
 from eventlens.operators import fraud, ingest
 from eventlens.plans.sqlparts import AD_CLICKS
@@ -20,8 +19,8 @@ CLICK_COLUMNS = ["arrival_id", "user_id", "ad_id", "province", "city", "event_ti
 CLICK_SCHEMA = "arrival_id bigint, user_id bigint, ad_id bigint, province string, city string, event_time timestamp"
 BAD_LINE_SCHEMA = "arrival_id bigint, value string, error string"
 WARNING_SCHEMA = "user_id bigint, ad_id bigint, day date, event_time timestamp, arrival_id bigint, message string"
-
-
+RESTATEMENT_SCHEMA = ("file_id bigint, day date, clicks_before bigint, clicks_after bigint, passed_before bigint, "
+                      "passed_after bigint")
 COUNT_SCHEMA = "user_id bigint, ad_id bigint, clicks bigint, batch_id bigint, day date"
 
 
@@ -192,6 +191,42 @@ def ad_click_fraud_stream(spark: SparkSession, data_dir: str, n: int = 100, root
     return read_batches(spark, os.path.join(root, "passed"), CLICK_SCHEMA)
 
 
+def click_day_restatements(spark: SparkSession, data_dir: str, n: int = 100, root: str | None = None, source: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """For each landing file, the UTC days whose click totals it changes, with the totals before and after.
+
+    ``passed_*`` counts at most ``n`` clicks per user, ad and day. A file changes only the pairs it holds, so each
+    micro-batch needs the counts of earlier ones for its own days alone. They are kept in ``<root>/counts``, the
+    result in ``<root>/restatements`` and bad lines in ``<root>/quarantine``, all per batch id. Returns the result so far.
+    """
+    use_utc(spark)
+    root = _stream_folders(spark, "click_day_restatements", root)
+    stream = read_table_stream(spark, source or table_path(data_dir, "ad_click_files"), max_files_per_trigger)
+    pair = ["day", "user_id", "ad_id"]
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = ingest.parse_ad_clicks(batch, keep_value=True).persist()
+        ingest.set_aside(parsed, "arrival_id", f"{root}/quarantine/batch_id={batch_id}", "overwrite")
+        files = batch.select("arrival_id", "file_id")
+        rows = ingest.good_rows(parsed).join(files, "arrival_id").withColumn("day", utc_day(F.col("event_time")))
+        counts = rows.groupBy("file_id", *pair).agg(F.count("*").alias("clicks")).persist()
+        try:
+            earlier = spark.createDataFrame([], COUNT_SCHEMA)
+            if path_exists(spark, f"{root}/counts"):
+                days = [r["day"] for r in counts.select("day").distinct().collect()]
+                earlier = spark.read.schema(COUNT_SCHEMA).parquet(f"{root}/counts").filter(
+                    F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+            fraud.restated_days(counts, earlier, n).write.mode("overwrite").parquet(f"{root}/restatements/batch_id={batch_id}")
+            counts.groupBy(*pair).agg(F.sum("clicks").alias("clicks")).repartition("day").write.mode("overwrite").partitionBy(
+                "day").parquet(f"{root}/counts/batch_id={batch_id}")
+        finally:
+            counts.unpersist()
+            parsed.unpersist()
+
+    run_available(stream, f"{root}/checkpoint", sink=each_batch)
+    return read_batches(spark, f"{root}/restatements", RESTATEMENT_SCHEMA)
+
+
 def fraud_stream_warnings(spark: SparkSession, root: str) -> DataFrame:
     """The warnings written by :func:`ad_click_fraud_stream` under ``root``."""
     return read_batches(spark, os.path.join(root, "warnings"), WARNING_SCHEMA)
@@ -239,3 +274,12 @@ SELECT province, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
        count(DISTINCT user_id) AS users
 FROM ({_NUMBERED}) WHERE click_no <= 100 GROUP BY province, date_trunc('hour', event_time)
 """
+
+CLICK_DAY_RESTATEMENTS_SQL = f"""
+WITH c AS (SELECT file_id, event_time::DATE AS day, row_number() OVER (PARTITION BY user_id, ad_id, event_time::DATE ORDER BY file_id) AS click_no
+           FROM ({AD_CLICKS.replace("ad_click_lines", "ad_click_files")}) JOIN ad_click_files USING (arrival_id)),
+f AS (SELECT file_id, day, count(*) AS clicks, count(*) FILTER (WHERE click_no <= 100) AS passed FROM c GROUP BY ALL)
+SELECT file_id, day, (sum(clicks) OVER w - clicks)::BIGINT AS clicks_before, (sum(clicks) OVER w)::BIGINT AS clicks_after,
+       (sum(passed) OVER w - passed)::BIGINT AS passed_before, (sum(passed) OVER w)::BIGINT AS passed_after
+FROM f WINDOW w AS (PARTITION BY day ORDER BY file_id)
+"""

@@ -10,10 +10,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import bucket_end
-from eventlens.operators import enrich, ingest
+from eventlens.functions.time import bucket_end, utc_day
+from eventlens.operators import enrich, ingest, redelivery
 from eventlens.plans.sqlparts import ELEMENTS, ENVELOPES, FLAT_ELEMENTS
-from eventlens.session import run_folder, use_utc
+from eventlens.session import path_exists, run_folder, saved, use_utc
 from eventlens.sinks import jdbc
 from eventlens.sinks.kv import FileKeyValueStore, push_list
 from eventlens.sinks.topic import FileTopic
@@ -293,6 +293,66 @@ def envelope_unmatched_countries(spark: SparkSession, data_dir: str) -> DataFram
         F.sum(F.size("elements")).alias("elements"))
 
 
+def area_backfill_corrections(spark: SparkSession, data_dir: str, topic=None) -> DataFrame:
+    """Delivered elements whose area is outdated under the latest lookup: ``record_id, pos, country_code, old_area, new_area``.
+
+    Each one's record, with the new area or without any, is published to ``topic`` (files in a new run
+    folder by default). Areas are compared per message, before its elements are unfolded.
+    """
+    use_utc(spark)
+    topic = topic or FileTopic(os.path.join(run_folder(spark, "area_backfill_corrections"), "topic"), "corrected_records")
+    snaps = snapshots(spark, data_dir)
+    latest = _latest_lookup(snaps, None).select(F.col("country").alias("_cc"), F.col("area").alias("new_area"))
+    tagged = as_of_area(envelopes(spark, data_dir), snaps)
+    outdated = tagged.join(latest, tagged["country_code"] == latest["_cc"], "left").drop("_cc").filter(
+        F.col("country_code").isNotNull() & ~F.col("area").eqNullSafe(F.col("new_area")))
+    value = enrich.merge_fields(F.col("element"), {"dt": F.col("dt"), "area": F.col("new_area")})
+    found = saved(ingest.explode_elements(outdated).select(
+        "record_id", F.col("pos").cast("int").alias("pos"), "country_code", F.col("area").alias("old_area"), "new_area", value.alias("value")))
+    topic.publish(found.select("record_id", "pos", "value"), 0)
+    return found.drop("value")
+
+
+SEEN_SCHEMA = "value_hash binary, sent_us bigint, record_id bigint, batch_id bigint, day date"
+
+
+def score_topic_landing(spark: SparkSession, data_dir: str, root: str | None = None, source: str | None = None,
+                        max_files_per_trigger: int | None = None, minutes: int = 15) -> DataFrame:
+    """Land the raw messages of the score topic in a table by UTC day, without re-deliveries.
+
+    A message is left out if an earlier one has the same value and was published within ``minutes`` of
+    it. Each micro-batch is compared with itself and with the hashes that earlier ones left in
+    ``<root>/seen`` for the days around it; its messages go to ``<root>/messages``. Both are written per batch
+    id, so a replayed batch replaces its own. Returns the landed table.
+    """
+    use_utc(spark)
+    root = root or run_folder(spark, "score_topic_landing")
+    stream = read_table_stream(spark, source or table_path(data_dir, ENVELOPES_TABLE), max_files_per_trigger)
+    day = utc_day(F.col("published_at")).alias("day")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("record_id", "published_at", day, "value").persist()
+        try:
+            own = rows.filter(F.col("value").isNotNull()).select(
+                F.unhex(F.sha2("value", 256)).alias("value_hash"), F.unix_micros("published_at").alias("sent_us"), "record_id", "day")
+            known = own
+            if path_exists(spark, f"{root}/seen"):
+                first, last = rows.agg(F.min("day"), F.max("day")).first()
+                around = F.col("day").between(F.date_sub(F.lit(first), 1), F.date_add(F.lit(last), 1))
+                earlier = spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/seen").filter(around & (F.col("batch_id") < batch_id))
+                known = own.unionByName(earlier.drop("batch_id"))
+            again = redelivery.repeated_within(known, "value_hash", "sent_us", "record_id", minutes * 60_000_000)
+            rows.join(again, "record_id", "left_anti").repartition("day").write.mode("overwrite").partitionBy("day").parquet(
+                f"{root}/messages/batch_id={batch_id}")
+            own.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{root}/seen/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+    run_available(stream, f"{root}/checkpoint", sink=each_batch)
+    landed = spark.read.schema("record_id bigint, published_at timestamp, value string, batch_id bigint, day date").parquet(f"{root}/messages")
+    return landed.select("record_id", "published_at", "day", "value")
+
+
 def area_lookup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries added, removed or moved between consecutive non-empty snapshots."""
     use_utc(spark)
@@ -446,3 +506,16 @@ SELECT 'f' AS list_key, (row_number() OVER (ORDER BY record_id DESC) - 1) AS pos
 FROM score_envelopes WHERE value IS NOT NULL
 """
 
+AREA_BACKFILL_CORRECTIONS_SQL = f"""
+WITH latest AS (SELECT country, area FROM ({INVERT_AREA_LISTS_SQL})
+                WHERE snapshot_id = (SELECT max(snapshot_id) FROM area_snapshots WHERE field IS NOT NULL))
+SELECT record_id, pos, country_code, e.area AS old_area, l.area AS new_area
+FROM ({REFRESHING_AREA_ENRICH_SQL}) e LEFT JOIN latest l ON l.country = e.country_code
+WHERE country_code IS NOT NULL AND e.area IS DISTINCT FROM l.area
+"""
+
+SCORE_TOPIC_LANDING_SQL = """
+SELECT record_id, timezone('UTC', published_at) AS published_at, timezone('UTC', published_at)::DATE AS day, value FROM score_envelopes m
+WHERE NOT EXISTS (SELECT 1 FROM score_envelopes o WHERE o.value = m.value AND o.record_id < m.record_id
+                  AND abs(epoch_us(o.published_at) - epoch_us(m.published_at)) <= 900000000)
+"""

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import ingest
+from eventlens.operators import ingest, lateness
 from eventlens.plans.sqlparts import ACCESS_LOG, AD_CLICKS, ENVELOPES, SENSOR_DT, SENSOR_EPOCH, USER_BEHAVIOR
 from eventlens.session import run_folder, use_utc
 from eventlens.sources.tables import read_table
@@ -79,6 +79,26 @@ def input_quarantine(spark: SparkSession, data_dir: str, path: str | None = None
     return spark.read.schema("row_id bigint, value string, reason string, source string").parquet(path).select("source", "row_id", "value", "reason")
 
 
+def watermark_delay_tuning(spark: SparkSession, data_dir: str, delays: tuple[int, ...] = (1, 2, 10, 60, 900)) -> DataFrame:
+    """Per event source and watermark delay in seconds: rows parsed, and rows that would arrive behind the watermark.
+
+    Each source is read once: how far a row lies behind the newest earlier one decides for all delays.
+    """
+    use_utc(spark)
+    reports = []
+    for name, id_col, parse in SOURCES:
+        if name == "score_envelopes":
+            continue  # its rows carry an arrival time only
+        rows = ingest.good_rows(parse(read_table(spark, data_dir, name), id_col=id_col)).select(id_col, "event_time")
+        marked = lateness.with_row_watermark(rows, "event_time", id_col, "0 seconds")
+        behind = F.unix_micros("watermark") - F.unix_micros("event_time")
+        counts = marked.agg(F.count("*").alias("parsed"), *[F.count(F.when(behind > d * 1_000_000, 1)).alias(f"d{d}") for d in delays])
+        each = F.explode(F.array(*[F.struct(F.lit(d).alias("delay_seconds"), F.col(f"d{d}").alias("behind")) for d in delays]))
+        reports.append(counts.filter("parsed > 0").select("parsed", each.alias("_d")).select(
+            F.lit(name).alias("source"), "_d.delay_seconds", "parsed", "_d.behind"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # Reference SQL (DuckDB).
 
 
@@ -101,3 +121,24 @@ RAW_INPUT_QUALITY_REPORT_SQL = " UNION ALL ".join(
         ("sensor_epoch_json", "record_id", SENSOR_EPOCH),
     ]
 )
+
+
+def _delay_sql(table: str, id_col: str, good_sql: str) -> str:
+    return f"""
+SELECT '{table}' AS source, delay_seconds, count(*) AS parsed,
+       count(*) FILTER (WHERE epoch_us(event_time) < epoch_us(newest) - delay_seconds * 1000000) AS behind
+FROM (SELECT event_time, max(event_time) OVER (ORDER BY {id_col} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+      FROM ({good_sql})), (SELECT unnest([1, 2, 10, 60, 900])::INTEGER AS delay_seconds)
+GROUP BY delay_seconds
+"""
+
+
+WATERMARK_DELAY_TUNING_SQL = " UNION ALL ".join(
+    _delay_sql(t, i, q) for t, i, q in [
+        ("ad_click_lines", "arrival_id", AD_CLICKS),
+        ("access_log_lines", "arrival_id", ACCESS_LOG),
+        ("behavior_lines", "arrival_id", USER_BEHAVIOR),
+        ("sensor_dt_json", "record_id", SENSOR_DT),
+        ("sensor_epoch_json", "record_id", SENSOR_EPOCH),
+    ]
+)

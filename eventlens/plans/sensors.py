@@ -61,6 +61,12 @@ def sensor_threshold_alerts(spark: SparkSession, data_dir: str, threshold: float
     return out.select("record_id", "country", "temperature", "last_low")
 
 
+def sensor_alert_episodes(spark: SparkSession, data_dir: str, threshold: float = sensors.THRESHOLD) -> DataFrame:
+    """Runs of consecutive high readings per country, so that one heat spell raises one alert."""
+    use_utc(spark)
+    return sensors.alert_episodes(readings_dt(spark, data_dir), ["country"], "record_id", threshold)
+
+
 def running_min_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reading, its country's coldest whole reading so far."""
     use_utc(spark)
@@ -383,3 +389,16 @@ FROM (SELECT *, max(event_time) OVER (ORDER BY record_id ROWS BETWEEN UNBOUNDED
 WHERE wm IS NULL OR epoch_us(wm) < epoch_us(date_trunc('hour', event_time) + INTERVAL 1 HOUR) - 1000
 GROUP BY 1, 2, 3
 """
+
+SENSOR_ALERT_EPISODES_SQL = f"""
+SELECT country, min(record_id) AS first_record_id, arg_min(event_time, record_id) AS first_event_time,
+       arg_min(temperature, record_id) AS first_temperature, max(record_id) AS last_record_id,
+       arg_max(event_time, record_id) AS last_event_time, arg_max(temperature, record_id) AS last_temperature,
+       count(*) AS readings, any_value(prior_low) AS prior_low
+FROM (
+  SELECT *, count(*) FILTER (WHERE NOT high) OVER w AS run,
+         last_value(CASE WHEN NOT high THEN temperature END IGNORE NULLS) OVER w AS prior_low
+  FROM (SELECT *, temperature > 38 AND NOT isnan(temperature) AS high FROM ({SENSOR_DT}))
+  WINDOW w AS (PARTITION BY country ORDER BY record_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+WHERE high GROUP BY country, run
+"""

@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = (
     "ad_click_lines access_log_lines behavior_lines score_envelopes area_snapshots scope_sites "
-    "sensor_dt_json sensor_epoch_json word_lines keyed_values ad_click_files"
+    "sensor_dt_json sensor_epoch_json word_lines keyed_values ad_click_files rush_log_lines"
 ).split()
 
 
