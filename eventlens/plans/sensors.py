@@ -16,7 +16,7 @@ from eventlens.sinks import jdbc
 from eventlens.sinks.kv import FileKeyValueStore, publish_hash
 from eventlens.sinks.search import FileSearchIndex, index_documents
 from eventlens.sources.tables import read_table, read_table_stream, table_path
-from eventlens.streaming import guards
+from eventlens.streaming import keyed
 from eventlens.streaming.runner import run_available
 
 DT_TABLE = "sensor_dt_json"
@@ -228,20 +228,18 @@ def sensor_csv_archive(spark: SparkSession, data_dir: str, path: str | None = No
 def sensor_threshold_stream(spark: SparkSession, data_dir: str, threshold: float = sensors.THRESHOLD,
                             root: str | None = None, source: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """High-reading alerts with the country's prior low, as a restartable stateful stream.
+    """High-reading alerts with the country's prior low, as a restartable stream.
 
-    Readings are parsed per micro-batch; each country's last low temperature is kept in the
-    state store under ``<root>/checkpoint`` and the alerts go to a file sink in
+    Each country's last low reading is kept in ``<root>/checkpoint`` and the alerts go to
     ``<root>/alerts``, so a resumed run neither loses the stored low nor repeats an alert.
     Returns the alerts written so far.
     """
     use_utc(spark)
     root = root or run_folder(spark, "sensor_threshold_stream")
     stream = read_table_stream(spark, source or table_path(data_dir, DT_TABLE), max_files_per_trigger)
-    alerts = guards.prior_low_stream(ingest.good_rows(ingest.parse_sensor_datetime(stream)), threshold)
-    out = os.path.join(root, "alerts")
-    run_available(alerts, os.path.join(root, "checkpoint"), path=out)
-    return spark.read.schema(guards.LOW_OUT.rsplit(",", 1)[0]).parquet(out)
+    keyed.run_carried(spark, stream, keyed.prior_lows(threshold), lambda b: ingest.good_rows(ingest.parse_sensor_datetime(b)),
+                      f"{root}/checkpoint", f"{root}/alerts")
+    return spark.read.schema(f"{keyed.LOW_OUT}, batch_id long").parquet(f"{root}/alerts").drop("batch_id")
 
 
 HOUR_FOLDER = "yyyy-MM-dd--HH"

@@ -1,88 +1,125 @@
-"""Stateful streams over keyed values in arrival order, kept in Spark's state store.
+"""Streams that go on with each key's result where earlier micro-batches left it.
 
-Each processor receives one key's rows of a micro-batch, sorts them by the order column and
-continues from the state left by earlier batches, so the union of the outputs equals the batch
-result whatever the batch boundaries, also across restarts from the checkpoint. Micro-batches
-must respect the order: a row never arrives in an earlier batch than a row before it.
+What a key carries over (a sum, the last low reading, rows of an unfinished block) is a few values. It
+joins the next micro-batch as ordinary rows, and the batch operators do the rest; so a key with very many
+rows is spread over tasks as in a batch job. The union of all outputs equals the batch result whatever the
+batch boundaries are. Micro-batches must respect the order: a row never arrives in an earlier batch than a
+row before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+
+from eventlens.operators import keyed, sensors
+from eventlens.streaming.runner import run_available
 
 SUM_OUT = "seq long, key long, total long"
-SUM_STATE = "total long"
 AVG_OUT = "key long, block long, avg double"
-AVG_STATE = "next_block long, partial array<long>"
 BATCH_OUT = "key long, batch_no long, items array<struct<seq:long,value:long>>"
-BATCH_STATE = "next_batch long, held_seq array<long>, held_value array<long>"
+LOW_OUT = "record_id long, country string, temperature double, last_low double"
+# Every so many micro-batches the state of all keys is written, so that older folders need not be read.
+FULL_STATE_EVERY = 20
+
+
+@dataclass
+class CarriedJob:
+    """How a micro-batch is joined with what its keys carry, and what comes out and is carried on."""
+
+    key: str
+    state: str
+    combine: Callable[[DataFrame, DataFrame], DataFrame]
+    results: Callable[[DataFrame], DataFrame]
+    carry: Callable[[DataFrame], DataFrame]
+
+
+def run_carried(spark: SparkSession, stream: DataFrame, job: CarriedJob, prepare: Callable[[DataFrame], DataFrame],
+                checkpoint: str, output: str) -> None:
+    """Run ``stream`` to the end of its available input, with results under ``output`` and the state beside the checkpoint.
+
+    Both are written per batch id, so a replayed batch replaces its own and starts from the same state.
+    """
+    folder, columns = f"{checkpoint}/carried", [c.split(" ")[0] for c in job.state.split(", ")]
 
+    def state_before(batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return spark.createDataFrame([], job.state)
+        full = (batch_id - 1) // FULL_STATE_EVERY * FULL_STATE_EVERY
+        rows = spark.read.schema(f"{job.state}, batch_id long").parquet(folder).filter(F.col("batch_id").between(full, batch_id - 1))
+        return rows.groupBy(job.key).agg(F.max_by(F.struct(*columns), "batch_id").alias("s")).select("s.*")
 
-def _concat(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(list(pdfs), ignore_index=True)
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        rows, earlier = prepare(batch), state_before(batch_id)
+        combined = job.combine(rows, earlier.join(rows.select(job.key).distinct(), job.key, "left_semi")).persist()
+        try:
+            job.results(combined).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+            state = job.carry(combined).select(*columns)
+            if batch_id % FULL_STATE_EVERY == 0:
+                state = state.unionByName(earlier.join(state.select(job.key), job.key, "left_anti"))
+            state.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        finally:
+            combined.unpersist()
 
+    run_available(stream, checkpoint, sink=each_batch)
 
-def _running_sum(key, pdfs, state):
-    pdf = _concat(pdfs).sort_values("seq")
-    prior = state.get[0] if state.exists else 0
-    totals = prior + pdf["value"].astype("int64").cumsum()
-    if len(pdf):
-        state.update((int(totals.iloc[-1]),))
-    yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "key": key[0], "total": totals.astype("int64")})
 
+def _with_carried(rows: DataFrame, carried: DataFrame) -> DataFrame:
+    return rows.withColumn("fresh", F.lit(True)).unionByName(carried.withColumn("fresh", F.lit(False)), allowMissingColumns=True)
 
-def running_sum_stream(stream: DataFrame) -> DataFrame:
-    """Running sums per key of a stream of ``seq, key, value``; null values are skipped."""
-    rows = stream.filter(F.col("value").isNotNull()).select("seq", "key", "value")
-    return rows.groupBy("key").applyInPandasWithState(_running_sum, SUM_OUT, SUM_STATE, "append",
-                                                      GroupStateTimeout.NoTimeout)
 
+def running_sums() -> CarriedJob:
+    """Running sums of ``seq, key, value``; a key carries its sum as one row. Null values are skipped."""
+    return CarriedJob(
+        "key", "key long, seq long, value long",
+        lambda rows, carried: _with_carried(rows.filter(F.col("value").isNotNull()), carried),
+        lambda both: keyed.running_sum(both, ["key"], "seq", "value").filter("fresh").select("seq", "key", "total"),
+        lambda both: both.groupBy("key").agg(F.max("seq").alias("seq"), F.sum("value").alias("value")),
+    )
 
-def _block_avg(n: int):
-    def process(key, pdfs, state):
-        pdf = _concat(pdfs).sort_values("seq")
-        block, partial = (state.get[0], list(state.get[1])) if state.exists else (0, [])
-        values = partial + [int(v) for v in pdf["value"]]
-        full = len(values) // n
-        out = [(key[0], block + i, sum(values[i * n:(i + 1) * n]) / n) for i in range(full)]
-        state.update((block + full, values[full * n:]))
-        yield pd.DataFrame(out, columns=["key", "block", "avg"]).astype({"key": "int64", "block": "int64", "avg": "float64"})
 
-    return process
+def _blocks(n: int, results: Callable[[DataFrame], DataFrame], skip_nulls: bool) -> CarriedJob:
+    """Blocks of ``n`` rows per key; a key carries the number of its open block and that block's rows."""
 
+    def combine(rows: DataFrame, carried: DataFrame) -> DataFrame:
+        held = carried.select("key", F.explode("items").alias("i")).select("i.seq", "key", "i.value")
+        rows = rows.filter(F.col("value").isNotNull()) if skip_nulls else rows
+        numbered = keyed.blocks(rows.unionByName(held), ["key"], "seq", n, out="further")
+        first = carried.select("key", F.col("block").alias("first"))
+        block = F.col("further") + F.coalesce("first", F.lit(0))
+        return numbered.join(first, "key", "left").groupBy("key", block.alias("block")).agg(
+            F.array_sort(F.collect_list(F.struct("seq", "value"))).alias("items"))
 
-def count_window_avg_stream(stream: DataFrame, n: int = 3) -> DataFrame:
-    """Means of each full block of ``n`` non-null values per key; partial blocks wait in state."""
-    rows = stream.filter(F.col("value").isNotNull()).select("seq", "key", "value")
-    return rows.groupBy("key").applyInPandasWithState(_block_avg(n), AVG_OUT, AVG_STATE, "append",
-                                                      GroupStateTimeout.NoTimeout)
+    def carry(groups: DataFrame) -> DataFrame:
+        last = groups.groupBy("key").agg(F.max_by("items", "block").alias("items"), F.max("block").alias("block"))
+        full = F.size("items") == n
+        return last.select("key", F.when(full, F.col("block") + 1).otherwise(F.col("block")).alias("block"),
+                           F.when(full, F.slice("items", 1, 0)).otherwise(F.col("items")).alias("items"))
 
+    return CarriedJob("key", "key long, block long, items array<struct<seq:long,value:long>>", combine,
+                      lambda groups: results(groups.filter(F.size("items") == n)), carry)
 
-def _batches(n: int):
-    def process(key, pdfs, state):
-        pdf = _concat(pdfs).sort_values("seq")
-        if state.exists:
-            nxt, held_seq, held_value = state.get[0], list(state.get[1]), list(state.get[2])
-        else:
-            nxt, held_seq, held_value = 0, [], []
-        seqs = held_seq + [int(s) for s in pdf["seq"]]
-        values = held_value + [None if pd.isna(v) else int(v) for v in pdf["value"]]
-        full = len(seqs) // n
-        out = [(key[0], nxt + g, [{"seq": seqs[j], "value": values[j]} for j in range(g * n, (g + 1) * n)])
-               for g in range(full)]
-        state.update((nxt + full, seqs[full * n:], values[full * n:]))
-        yield pd.DataFrame(out, columns=["key", "batch_no", "items"])
 
-    return process
+def block_averages(n: int = 3) -> CarriedJob:
+    """Means of each full block of ``n`` non-null values per key."""
+    total = F.aggregate("items", F.lit(0).cast("long"), lambda s, i: s + i["value"])
+    return _blocks(n, lambda full: full.select("key", "block", (total / n).alias("avg")), skip_nulls=True)
 
 
-def batch_release_stream(stream: DataFrame, n: int = 2) -> DataFrame:
+def batch_releases(n: int = 2) -> CarriedJob:
     """Each key's rows (null values included) released in groups of exactly ``n``."""
-    rows = stream.select("seq", "key", "value")
-    return rows.groupBy("key").applyInPandasWithState(_batches(n), BATCH_OUT, BATCH_STATE, "append",
-                                                      GroupStateTimeout.NoTimeout)
+    return _blocks(n, lambda full: full.select("key", F.col("block").alias("batch_no"), "items"), skip_nulls=False)
+
+
+def prior_lows(threshold: float = sensors.THRESHOLD) -> CarriedJob:
+    """High readings with the country's latest earlier low; a country carries its last low reading."""
+    latest = F.max(F.struct("record_id", "temperature")).alias("s")
+    return CarriedJob(
+        "country", "country string, record_id long, temperature double",
+        lambda rows, carried: rows.select("country", "record_id", "temperature").unionByName(carried),
+        lambda both: sensors.prior_low(both, ["country"], "record_id", threshold).select("record_id", "country", "temperature", "last_low"),
+        lambda both: both.filter(~sensors.is_high("temperature", threshold)).groupBy("country").agg(latest).select("country", "s.*"),
+    )
