@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE = "\t\n\x0b\x0c\r "
-SYMBOLS = "#*$%&|<>"
+WHITE_PATTERN, SYMBOL_PATTERN = r"[\t-\r ]", "[#*$%&|<>]"
 LEAST_WORDS, MOST_REPEATED_PERCENT, WINDOW_WORDS = 10, 20, 5
 
 
@@ -29,7 +29,7 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def pieces_of(text: Column) -> Column:
     """The text cut at every character of ASCII white space; pieces between neighbouring ones are empty."""
-    return F.split(F.translate(text, WHITE[:-1], " " * 5), " ")
+    return F.split(text, WHITE_PATTERN)
 
 
 def word_hashes(pieces: Column) -> Column:
@@ -48,7 +48,7 @@ def repeated_words(windows: Column) -> Column:
         """From windows sorted by (hash, place): those equal to a neighbour, by place, each adding what the last left out."""
         at = F.sequence(F.lit(0), F.size(found) - 1)
         same = F.filter(at, lambda i: (found[i].h == F.get(found, i - 1).h) | (found[i].h == F.get(found, i + 1).h))
-        places = F.array_sort(F.transform(same, lambda i: found[i].i))
+        places = F.sort_array(F.transform(same, lambda i: found[i].i))
         state = F.struct(F.lit(-WINDOW_WORDS).alias("last"), F.lit(0).alias("n"))
         return F.aggregate(
             places, state,
@@ -57,7 +57,7 @@ def repeated_words(windows: Column) -> Column:
         )
 
     # Sorting is needed only where some window repeats.
-    pairs = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    pairs = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     some = F.size(F.array_distinct(windows)) < F.size(windows)
     return F.when(some, bind(pairs, covered)).otherwise(0)
 
@@ -118,7 +118,7 @@ def score_quality(docs: DataFrame, weights: list[float], least_ratio: float = -0
     rows = docs.select("doc_id", text.alias("text"))
     rows = rows.select(
         "doc_id", bind(pieces_of(F.col("text")), from_pieces).alias("found"), F.length("text").alias("length"),
-        (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        (F.size(F.split("text", SYMBOL_PATTERN)) - 1).cast("long").alias("n_symbols"),
         bind(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
     )
     n_words, n_repeated, ratio = (F.col(f"found.words.{c}") for c in ("n_words", "n_repeat_words", "ratio"))
