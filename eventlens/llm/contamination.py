@@ -1,9 +1,8 @@
 """Benchmark decontamination: passages of training texts that copy test items, edited or not.
 
-Every item is cut into runs of four words, and of each few neighbouring runs the one that the fewest
-texts hold becomes a seed; so any copied stretch of seven words holds a seed. Passages join items on
-seeds, and a Smith-Waterman alignment of their words scores each pair. Insertions, deletions and
-replaced words only lower the score.
+Every item is cut into runs of four words, and each of them is a seed: a passage that shares any run with an
+item is held against it, however many other texts copy the item whole. A Smith-Waterman alignment of their
+words scores each pair. Insertions, deletions and replaced words only lower the score.
 
 Defined results for odd input: null and empty texts match nothing; items without an id or with fewer than four
 words are not searched; repeated rows give one result; an empty table on either side gives an empty result.
@@ -16,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.shingles import rolling, word_hashes
@@ -24,7 +23,6 @@ from eventlens.session import saved
 
 WORD = re.compile(r"\w+")
 RUN = 4
-NEIGHBOURS = 4
 # The filter that texts are first held against has this many bits, whatever the number of items.
 FILTER_BITS = 24
 
@@ -92,17 +90,6 @@ def passages(docs: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
     return rows.mapInArrow(apply, "doc_id long, start long, words string, runs array<long>")
 
 
-def rarest_runs(runs: DataFrame, found: DataFrame) -> DataFrame:
-    """(item_id, run): of each few neighbouring runs of an item the one that the fewest passages hold.
-
-    Runs that no text holds cannot join anything and are left out first.
-    """
-    held = found.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count("*").alias("texts"))
-    near = Window.partitionBy("item_id").orderBy("place").rangeBetween(0, NEIGHBOURS - 1)
-    seed = F.min(F.struct("texts", "run")).over(near)["run"]
-    return runs.join(held, "run").select("item_id", seed.alias("run")).distinct()
-
-
 def align(item: np.ndarray, text: np.ndarray) -> float:
     """Smith-Waterman score of two word sequences: 2 for a match, -1 for a mismatch or gap, over the best possible."""
     places, row, best = np.arange(len(text)), np.zeros(len(text) + 1), 0.0
@@ -114,14 +101,21 @@ def align(item: np.ndarray, text: np.ndarray) -> float:
     return best / (2 * len(item))
 
 
-def score_pairs(pairs: DataFrame) -> DataFrame:
-    """(doc_id, item_id, score) of each ``pairs(doc_id, item_id, words, text)``."""
+def score_pairs(pairs: DataFrame, least_score: float) -> DataFrame:
+    """(doc_id, item_id, score) of those ``pairs(doc_id, item_id, words, text)`` that reach ``least_score``."""
+
+    def score(passage: str, item: str) -> float:
+        # No alignment scores more than the share of the item's words that the passage holds anywhere.
+        words, held = words_of(item), set(passage.split(" "))
+        if sum(w in held for w in words) / len(words) < least_score:
+            return -1.0
+        return align(word_hashes(words), word_hashes(passage.split(" ")))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [align(word_hashes(words_of(item)), word_hashes(passage.split(" ")))
-                      for passage, item in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores, pa.float64())], names=["doc_id", "item_id", "score"])
+            scores = np.array([score(*pair) for pair in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())], float)
+            scored = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores)], names=["doc_id", "item_id", "score"])
+            yield scored.filter(pa.array(scores >= least_score))
 
     return pairs.select("doc_id", "item_id", "words", "text").mapInArrow(apply, "doc_id long, item_id long, score double")
 
@@ -132,11 +126,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, least_score: float = 0
     runs = saved(item_runs(items))
     reach = (runs.agg(F.max("place")).first()[0] or 0) + RUN
     found = saved(passages(docs.select("doc_id", "text"), run_filter(runs), reach))
-    seeds = rarest_runs(runs, found)
+    seeds = runs.select("item_id", "run").distinct()
     pairs = found.select("doc_id", "start", F.explode("runs").alias("run")).join(seeds, "run").select("doc_id", "start", "item_id").distinct()
     pairs = pairs.join(found.select("doc_id", "start", "words"), ["doc_id", "start"]).join(
         items.select(F.col("item_id").cast("long"), "text"), "item_id")
-    return score_pairs(pairs).where(F.col("score") >= least_score).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
+    return score_pairs(pairs, least_score).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
 def without_contamination(docs: DataFrame, found: DataFrame) -> DataFrame:

@@ -151,6 +151,14 @@ def test_contamination_finds_edited_copies_only(spark, odd, empty):
     assert contamination.find_contamination(empty, items).count() == contamination.find_contamination(docs, items.where("false")).count() == 0
 
 
+def test_contamination_finds_edited_copies_beside_whole_ones(spark):
+    item = prose(5100, 37)
+    rows = [(i, f"{prose(i, 100)} {item} {prose(i + 50, 100)}", "en", "s") for i in range(5)]
+    rows += [(10 + n, f"{prose(10 + n, 100)} {edited(item, n)} {prose(60 + n, 100)}", "en", "s") for n in (5, 6, 7)]
+    found = contamination.find_contamination(documents(spark, rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {0, 1, 2, 3, 4, 15, 16, 17}
+
+
 def test_alignment_equals_full_table():
     pick = random.Random(5)
     for _ in range(30):
