@@ -83,6 +83,17 @@ def test_similarity_join_equals_brute_force(spark, odd, empty, monkeypatch):
     assert len(ids) == len(set(ids)) and {0, 1, 100, 101, 102, 103} <= set(ids) and not {105, 106} & set(ids)
 
 
+def test_similarity_join_keeps_its_recall_when_all_buckets_are_split(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BUCKET", 1)
+    pick, texts = random.Random(11), {}
+    for i in range(0, 3000, 2):
+        words = [str(pick.randrange(10**9)) for _ in range(94)]
+        # Two changed words leave 80 of 100 shingles in common.
+        texts |= {i: " ".join(words), i + 1: " ".join([*words[:30], "x", *words[31:60], "y", *words[61:]])}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert shingle_join.join_similar(docs).where("n_links = 1").count() >= 0.99 * len(texts)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
