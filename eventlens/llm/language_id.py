@@ -4,17 +4,24 @@ The network is trained on windows of labelled texts and applied to every window
 so a long document is judged by all of its content. Defined results for odd input: a null text, and
 a text without any letter, is ``und`` with score 0; repeated rows get equal answers; an empty table
 gives an empty result; without a labelled text everything is ``und``.
+
+To drop texts in no learned language, the network also learns an output for foreign text, made from the labelled
+windows by other alphabets, swapped letters and encoded data. How sure it must be is set on labelled texts held back
+from training, by length, as a few letters tell less than a page.
 """
 
 from __future__ import annotations
 
+import base64
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +32,13 @@ WINDOW_BYTES = 128
 # Windows scored at once bound a task's memory whatever the length of a text.
 BLOCK = 16384
 LETTER = re.compile(r"[^\W\d_]")
+# Texts from each of these sizes in bytes on have a least score of their own; shorter ones cannot be judged.
+SIZES = (8, 16, 32, 64, 128)
+# The limit is this part of the score that all but one in a thousand held-back windows reach: clean texts differ more
+# than the windows do, and foreign text scores far lower.
+MARGIN = 0.5
+# First letters of alphabets that foreign text is made in, besides the Latin one.
+ALPHABETS = (0x3B1, 0x430, 0x5D0, 0x627, 0x915, 0xE01, 0x10D0, 0x3042, 0x4E00, 0xAC00)
 
 
 @dataclass
@@ -33,33 +47,90 @@ class LanguageModel:
 
     languages: list[str]
     net: ByteConvNet | None
+    least_scores: tuple[float, ...] = (0.0,) * len(SIZES)
+
+    def keeps(self, texts: pa.Array) -> np.ndarray:
+        """Whether each text is in a learned language, as far as its length lets the network tell."""
+        known, share = self.shares(texts)
+        sizes = np.array([len((t or "").encode()) for t in texts.to_pylist()], int)
+        least = np.array([0.0, *self.least_scores])[np.searchsorted(SIZES, sizes, side="right")]
+        return known & (share[:, : len(self.languages)].sum(axis=1) >= least)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score of every text. The score is the mean probability over its windows."""
+        known, share = self.shares(texts)
+        if not known.any():
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        share = share[:, : len(self.languages)]
+        names = [self.languages[b] if k else UNKNOWN for b, k in zip(share.argmax(axis=1), known)]
+        return names, np.where(known, share.max(axis=1), 0.0)
+
+    def shares(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Which texts can be judged, and each text's mean probability of every output over its windows."""
         texts = texts.cast(pa.large_string())
         known = np.array([bool(t and LETTER.search(t)) for t in texts.to_pylist()], bool)
         if self.net is None or not known.any():
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return np.zeros(len(texts), bool), np.zeros((len(texts), len(self.languages)))
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2], np.uint8)
         starts, ends = offsets[:-1], np.where(known, offsets[1:], offsets[:-1])
         at, owner = byte_windows(data, starts, ends, WINDOW_BYTES)
-        total = np.zeros((len(texts), len(self.languages)))
+        total = np.zeros((len(texts), len(self.net.offset)))
         for i in range(0, len(at), BLOCK):
             part = owner[i : i + BLOCK]
             windows = gather_windows(data, at[i : i + BLOCK], ends[part], WINDOW_BYTES)
             chances = softmax(self.net.logits(windows))
-            for k in range(len(self.languages)):
+            for k in range(total.shape[1]):
                 total[:, k] += np.bincount(part, chances[:, k], len(texts))
-        share = total / np.maximum(total.sum(axis=1, keepdims=True), 1e-12)
-        best = share.argmax(axis=1)
-        names = [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
-        return names, np.where(known, share.max(axis=1), 0.0)
+        return known, total / np.maximum(total.sum(axis=1, keepdims=True), 1e-12)
+
+
+def as_windows(cuts: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(c[:WINDOW_BYTES].ljust(WINDOW_BYTES, b"\0") for c in cuts), np.uint8).reshape(-1, WINDOW_BYTES)
+
+
+def foreign_text(text: str, pick: random.Random) -> str:
+    """Text of the same layout in no learned language: swapped or random letters, another alphabet, or encoded data."""
+    kind = pick.randrange(5)
+    if kind == 0:
+        return base64.b64encode(pick.randbytes(WINDOW_BYTES)).decode() if pick.random() < 0.5 else pick.randbytes(WINDOW_BYTES).hex()
+    letters = sorted(set(LETTER.findall(text.lower())) | set(string.ascii_lowercase))
+    if kind == 1:
+        first = pick.choice(ALPHABETS)
+        swapped = {c: chr(first + pick.randrange(24)) for c in letters}
+    else:
+        swapped = dict(zip(letters, pick.sample(letters, len(letters))))
+    if kind == 2:
+        return LETTER.sub(lambda m: pick.choice(string.ascii_lowercase), text)
+    return "".join(s.upper() if c.isupper() else s for c in text for s in [swapped.get(c.lower(), c)])
+
+
+def train_with_foreign(languages: list[str], sample: list[Row], seed: int) -> LanguageModel:
+    """Train on ``sample(lang, cut, held)`` and made foreign text; the held rows set the least scores."""
+    pick = random.Random(seed)
+    cuts, labels = [], []
+    for r in sample:
+        if not r.held:
+            for text, label in ((r.cut, languages.index(r.lang)), (foreign_text(r.cut, pick), len(languages))):
+                size = WINDOW_BYTES if pick.random() < 0.5 else pick.randrange(SIZES[0], WINDOW_BYTES)
+                cuts.append(text.encode()[:size])
+                labels.append(label)
+    if not cuts:
+        return LanguageModel([], None)
+    net = ByteConvNet(len(languages) + 1, filters=16, seed=seed).fit(as_windows(cuts), np.array(labels), epochs=6, seed=seed)
+    model, held = LanguageModel(languages, net), [r.cut.encode() for r in sample if r.held]
+    least = []
+    for size in SIZES:
+        whole = [c[:size] for c in held if len(c) >= size]
+        scores = softmax(net.logits(as_windows(whole)))[:, :-1].sum(axis=1) if whole else np.zeros(1)
+        least.append(MARGIN * float(np.quantile(scores, 0.001, method="lower")))
+    model.least_scores = tuple(least)
+    return model
 
 
 def train_language_model(labelled: DataFrame, per_language: int = 400, windows_per_text: int = 8,
-                         seed: int = 7) -> LanguageModel:
-    """Train on ``labelled(text, lang)``.
+                         seed: int = 7, foreign: bool = False) -> LanguageModel:
+    """Train on ``labelled(text, lang)``; with ``foreign``, also to tell text in none of the languages.
 
     About ``per_language`` texts of each language are sampled, and ``windows_per_text`` windows are
     drawn from anywhere in each; this bounds what reaches the driver. The sample depends on
@@ -76,10 +147,12 @@ def train_language_model(labelled: DataFrame, per_language: int = 400, windows_p
     size = F.greatest(F.length("text") - WINDOW_BYTES, F.lit(0)) + 1
     cuts = [F.substring("text", (1 + F.pmod(F.xxhash64("text", F.lit(seed + 1 + i)), size)).cast("int"), F.lit(WINDOW_BYTES))
             for i in range(windows_per_text)]
-    sample = rows.where(draw < rate).select("lang", F.explode(F.array_distinct(F.array(*cuts))).alias("cut")).collect()
+    sample = rows.where(draw < rate).select(
+        "lang", F.explode(F.array_distinct(F.array(*cuts))).alias("cut"), (F.pmod(F.xxhash64("text", F.lit(seed - 1)), F.lit(4)) == 0).alias("held")).collect()
     sample.sort()
-    raw = [r.cut.encode()[:WINDOW_BYTES].ljust(WINDOW_BYTES, b"\0") for r in sample]
-    windows = np.frombuffer(b"".join(raw), np.uint8).reshape(-1, WINDOW_BYTES)
+    if foreign:
+        return train_with_foreign(languages, sample, seed)
+    windows = as_windows([r.cut.encode() for r in sample])
     labels = np.array([languages.index(r.lang) for r in sample])
     net = ByteConvNet(len(languages), filters=8, seed=seed)
     return LanguageModel(languages, net.fit(windows, labels, epochs=6, seed=seed))
@@ -100,8 +173,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str] |
     return docs.select(*keep, "text").mapInArrow(apply, schema)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.0) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, whose text has a language with at least ``least_score``.
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text the model keeps.
 
     A model that had no labelled text to learn from judges nothing, and all rows stay.
     """
@@ -111,7 +184,6 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = model.predict(batch.column(place))
-            yield batch.filter(pa.array([n != UNKNOWN and s >= least_score for n, s in zip(names, scores)], pa.bool_()))
+            yield batch.filter(pa.array(model.keeps(batch.column(place)), pa.bool_()))
 
     return docs.mapInArrow(apply, docs.schema)

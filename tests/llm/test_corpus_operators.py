@@ -209,6 +209,19 @@ def test_languages_of_held_out_texts(spark, odd, empty):
     assert language_id.identify_languages(empty, language_id.train_language_model(empty)).count() == 0
 
 
+def test_texts_in_no_learned_language_go(spark):
+    model = language_id.train_language_model(documents(spark, [(i, prose(i, 60, lang), lang, "s") for i in range(200) for lang in ("en", "de")]), foreign=True)
+    clean = [(i, prose(5000 + i, words, lang), lang, "s") for i, (words, lang) in enumerate(itertools.product((1, 2, 5, 20, 300), ("en", "de") * 10))]
+    # Made up for the test: text in other languages, encoded data and random letters.
+    pick = random.Random(4)
+    strange = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw, są obdarzeni rozumem i sumieniem.",
+               "Все люди рождаются свободными и равными в своем достоинстве и правах.", "人人生而自由，在尊严和权利上一律平等。他们赋有理性和良心。",
+               pick.randbytes(400).hex(), " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(50))]
+    docs = documents(spark, clean + [(1000 + i, t, "en", "s") for i, t in enumerate(strange)])
+    kept = {r.doc_id for r in language_id.keep_identified(docs, model).collect()}
+    assert not {i for i in kept if i >= 1000} and len(kept) >= 0.99 * len(clean)
+
+
 def test_resharding_balances_bytes_and_numbers_rows(spark, odd, empty):
     hot = [(1000 + i, "same text" * 30, "en", "s") for i in range(300)]
     docs = documents(spark, [(i, prose(i, 1 + i % 90), "en", "s") for i in range(900)] + hot).union(odd.where("doc_id <> 103"))
