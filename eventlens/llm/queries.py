@@ -9,11 +9,14 @@ from eventlens.llm.contamination import find_contamination
 from eventlens.llm.html_text import extract_main_text, train_block_tree
 from eventlens.llm.language_id import identify_languages, train_language_model
 from eventlens.llm.mixing import mix_sources, text_words
+from eventlens.llm.near_duplicates import find_near_duplicates
+from eventlens.llm.periodic_runs import collapse_runs
 from eventlens.llm.quality_ratio import ratio_weights, score_quality
 from eventlens.llm.resharding import plan_resharding, reshard, text_size, write_shards
 from eventlens.llm.secret_scan import labelled_findings, scan_secrets, train_secret_model
 from eventlens.llm.shingle_join import join_similar
 from eventlens.llm.warc import as_records, read_archives, write_archives
+from eventlens.llm.whitening import usable, whiten
 from eventlens.session import run_folder
 from eventlens.sources.tables import read_table
 
@@ -105,3 +108,42 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     mix = mix_sources(docs.select("doc_id", "source", text_words(F.col("text")).alias("size")))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component of near duplicates; the first document of each is kept."""
+    found = find_near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings projected on their eight main components with unit variance, one row per vector and component.
+
+    Entries are taken as whole 1024ths, so that sums over all vectors are exact.
+    """
+    table = read_table(spark, data_dir, "embeddings").where(usable(F.col("embedding")))
+    values = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")).cast("long") + 100000)
+    fit = whiten(table.select("vec_id", values.alias("values")))
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fit is None:
+        return spark.createDataFrame([], schema)
+    # Decimals hold what may pass the range of a long on the way.
+    part = F.zip_with("values", F.lit(fit.sums), lambda x, s: (F.lit(fit.count) * x - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(part, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)")).try_cast("long")
+    rows = fit.rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.count).cast("long").alias("n"), "deviation", "whitened",
+        F.lit(fit.explained)[F.col("place")].alias("explained"), F.lit(fit.identity_error).alias("identity_error"))
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every text: how many, the longest, and digests of all runs and of the text without the repeats."""
+    found = collapse_runs(docs)
+    # The longest run comes first; of equally long ones the earliest, then the one with the shortest period.
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r.length).alias("shortness"), r.start.alias("start"), r.period.alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    rows = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), F.sha2(listed, 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    length, period = -F.col("longest.shortness"), F.col("longest.period")
+    return rows.select("doc_id", "n_runs", F.col("longest.start").alias("start"), length.alias("length"), period.alias("period"),
+                       F.floor(1000 * length / period).cast("long").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")

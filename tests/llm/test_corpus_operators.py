@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.llm import contamination, html_text, language_id, mixing, quality_ratio, resharding, secret_scan, shingle_join, warc
+from eventlens.llm import contamination, html_text, language_id, linking, mixing, quality_ratio, resharding, secret_scan, shingle_join, warc
 from eventlens.llm.components import connected_components
 from eventlens.llm.shingles import shingle_set
 from eventlens.llm.token_rollup import TokenRollup, count_changes
@@ -62,25 +62,54 @@ def pairs_by_brute_force(texts):
             if sets[a] and sets[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
 
 
+def groups_by_brute_force(texts, pairs):
+    group = {i: i for i in texts}
+    for _ in texts:
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b])
+    return group
+
+
 def test_similarity_join_equals_brute_force(spark, odd, empty, monkeypatch):
-    monkeypatch.setattr(shingle_join, "BUCKET", 8)  # so that splitting and blocks are used
+    # Small limits, so that buckets are split and groups dealt into blocks.
+    monkeypatch.setattr(shingle_join, "BUCKET", 8)
+    monkeypatch.setattr(linking, "BLOCK_ROWS", 10)
     texts = {i: prose(i) for i in range(40)}
     texts |= {100 + i: edited(prose(0), 110 - i) for i in range(30)} | {200 + i: prose(1) for i in range(12)}
     texts |= {300 + i: prose(777, 60) + " " + prose(300 + i, 60) for i in range(25)} | {400: None, 401: "", 402: "a b", 403: "A  b"}
     docs = documents(spark, [(i, t, "en", "s") for i, t in texts.items()])
     pairs = pairs_by_brute_force(texts)
     links = Counter(itertools.chain(*pairs))
-    group = {i: i for i in texts}
-    for _ in texts:
-        for a, b in pairs:
-            group[a] = group[b] = min(group[a], group[b])
-    found = {r.doc_id: (r.class_id, r.n_links) for r in shingle_join.join_similar(docs).collect()}
-    assert found == {i: (group[i], links[i]) for i in texts}
+    found = {r.doc_id: r for r in shingle_join.join_similar(docs).collect()}
+    assert {i: r.class_id for i, r in found.items()} == groups_by_brute_force(texts, pairs)
+    for i, row in found.items():
+        assert (row.n_links > 0) == (links[i] > 0) == (row.linked_to is not None) and row.n_links <= links[i]
+        assert row.linked_to is None or tuple(sorted((i, row.linked_to))) in pairs and row.similarity >= 0.8
     assert shingle_join.join_similar(empty).count() == 0
-    kept = shingle_join.one_of_each(odd, shingle_join.join_similar(odd))
+
+
+def test_one_text_of_each_class_stays(spark, odd, empty):
+    kept = shingle_join.one_of_each(odd)
     assert kept.columns == odd.columns
     ids = sorted(r.doc_id for r in kept.collect())
     assert len(ids) == len(set(ids)) and {0, 1, 100, 101, 102, 103} <= set(ids) and not {105, 106} & set(ids)
+    rows = [(1, prose(1), "en", "s"), (1, prose(2), "en", "s"), (None, prose(3), "en", "s"), (None, prose(3), "en", "s"), (None, edited(prose(1), 90), "en", "s"),
+            (7, prose(3), "en", "s"), (8, None, "en", "s"), (9, None, "en", "s")]
+    left = [(r.doc_id, r.text) for r in shingle_join.one_of_each(documents(spark, rows)).collect()]
+    assert sorted(left, key=str) == sorted([(1, prose(1)), (1, prose(2)), (7, prose(3)), (8, None), (9, None)], key=str)
+    assert shingle_join.one_of_each(empty).count() == 0
+
+
+def test_links_of_a_large_group_grow_with_its_rows(spark):
+    counts = []
+    for n in (200, 400):
+        rows = [(1, i, 8 * 40, np.unique(np.append(np.arange(39), 1000 + i)).astype(np.uint64).tobytes()) for i in range(n)]
+        table = spark.createDataFrame(rows, "group_id long, id long, bytes long, item binary")
+        links = linking.link_groups(table.drop("item"), table.select("id", "item"), linking.set_similarity(0.8), block_rows=50).collect()
+        parts = {r.component for r in connected_components(spark.createDataFrame([(r.a, r.b) for r in links], "a long, b long")).collect()}
+        assert parts == {0}
+        counts.append(len(links))
+    assert counts[1] <= 2.2 * counts[0]
 
 
 def test_similarity_join_keeps_its_recall_when_all_buckets_are_split(spark, monkeypatch):
@@ -91,7 +120,7 @@ def test_similarity_join_keeps_its_recall_when_all_buckets_are_split(spark, monk
         # Two changed words leave 80 of 100 shingles in common.
         texts |= {i: " ".join(words), i + 1: " ".join([*words[:30], "x", *words[31:60], "y", *words[61:]])}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    assert shingle_join.join_similar(docs).where("n_links = 1").count() >= 0.99 * len(texts)
+    assert shingle_join.join_similar(docs).where("linked_to IS NOT NULL").count() >= 0.99 * len(texts)
 
 
 def test_components_of_chains_and_stars(spark):
