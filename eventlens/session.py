@@ -81,3 +81,14 @@ def saved(rows: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{root}/rdd")
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a table of their own in the shared folder and read them from there.
+
+    Unlike a checkpoint this also forgets what the optimizer derived from their plan, which would grow with every
+    turn of a loop.
+    """
+    path = run_folder(rows.sparkSession, "stored")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
