@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import split_tokens
+from eventlens.operators.prefix import running_aggregate
 
 _DAY_US = 86_400 * 1_000_000
 
@@ -83,6 +84,29 @@ def pick_version(facts: DataFrame, snapshots: DataFrame, time_col: str, out: str
     return joined.drop("_t_us", "_fday", "_vday", "valid_from_us", "valid_to_us")
 
 
+def latest_before(facts: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, value: Column, out: str,
+                  bucket_us: int = 60_000_000) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of ``versions`` with the same keys and a time ``at`` not after the fact's.
+
+    ``at`` counts microseconds. A ``value`` that starts with it gives the latest version. Rows of one key are
+    spread by time, so neither side is compared pair by pair and no task holds a frequent key whole.
+    """
+    keys = list(keys)
+    rows = facts.withColumn("_fact", F.lit(True)).unionByName(
+        versions.select(*keys, at, value.alias("_version"), F.lit(False).alias("_fact")), allowMissingColumns=True)
+    # Of equal times, versions come before facts.
+    found = running_aggregate(rows, keys, at, F.col("_version"), out, "max", width=bucket_us, then=["_fact"])
+    return found.filter("_fact").drop("_fact", "_version")
+
+
+def still_current(versions: DataFrame, keys: Sequence[str], at: str, since: int) -> DataFrame:
+    """The versions that hold for some time from ``since`` on: each key's latest before it, all of its time, and later ones."""
+    last = versions.filter(F.col(at) <= since).groupBy(*keys).agg(F.max(at).alias("_last"))
+    if not keys:
+        return versions.join(last, F.col("_last").isNull() | (F.col(at) >= F.col("_last"))).drop("_last")
+    return versions.join(last, list(keys), "left").filter(F.col("_last").isNull() | (F.col(at) >= F.col("_last"))).drop("_last")
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[tuple[str, str]], how: str = "left") -> DataFrame:
     """Join facts to a lookup on pairs ``(fact column, lookup column)``, exact equality.
 

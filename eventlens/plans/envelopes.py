@@ -17,6 +17,7 @@ from eventlens.session import path_exists, run_folder, saved, use_utc
 from eventlens.sinks import jdbc
 from eventlens.sinks.kv import FileKeyValueStore, push_list
 from eventlens.sinks.topic import FileTopic
+from eventlens.sources.partitioned_topic import MESSAGES, read_topic_stream
 from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.streaming.runner import run_available
 
@@ -394,6 +395,19 @@ def queue_replay_from_offset(spark: SparkSession, data_dir: str, start: str = "e
     return spark.read.schema("record_id bigint, published_at timestamp, value string").parquet(output)
 
 
+def partitioned_topic_read(spark: SparkSession, topic: str, start: str | datetime | dict[int, int] = "earliest",
+                           root: str | None = None) -> DataFrame:
+    """Messages of a partitioned topic from ``start`` on, each delivered once to ``<root>/messages``.
+
+    A later call with the same ``root`` goes on from the offset reached in each partition, and takes in partitions
+    that have appeared since. Returns everything delivered: ``partition, offset, record_id, published_at, value``.
+    """
+    use_utc(spark)
+    root = root or run_folder(spark, "partitioned_topic_read")
+    run_available(read_topic_stream(spark, topic, start), f"{root}/checkpoint", path=f"{root}/messages")
+    return spark.read.schema(MESSAGES).parquet(f"{root}/messages")
+
+
 def queue_to_list_store(spark: SparkSession, data_dir: str, key: str = "f", store=None, checkpoint: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Push each non-null message, in record id order, to the head of list ``key``.
