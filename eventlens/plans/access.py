@@ -13,6 +13,7 @@ from eventlens.session import run_folder, use_utc
 from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.streaming.final_windows import FinalWindowJob, run_final_windows
 from eventlens.streaming.late_updates import run_late_updates
+from eventlens.streaming.runner import run_available
 
 TABLE = "access_log_lines"
 
@@ -25,9 +26,17 @@ def access_log(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFra
     return ingest.good_rows(parsed_access_log(spark, data_dir, zone))
 
 
-def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw log lines, one row per line, text unchanged (empty lines and CRs stay)."""
-    return read_table(spark, data_dir, TABLE).select("arrival_id", "value")
+def text_scan(spark: SparkSession, data_dir: str, root: str | None = None, source: str | None = None,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw log lines read as a stream, one row per line, text unchanged (empty lines and CRs stay).
+
+    Lines go to ``<root>/lines``, each once; a later call with the same ``root`` reads only files that are new
+    since. Returns all lines delivered.
+    """
+    root = root or run_folder(spark, "text_scan")
+    stream = read_table_stream(spark, source or table_path(data_dir, TABLE), max_files_per_trigger).select("arrival_id", "value")
+    run_available(stream, f"{root}/checkpoint", path=f"{root}/lines")
+    return spark.read.schema("arrival_id bigint, value string").parquet(f"{root}/lines")
 
 
 def ingest_access_log(spark: SparkSession, data_dir: str, zone: str = "UTC", quarantine: str | None = None) -> DataFrame:

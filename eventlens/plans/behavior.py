@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.bitmap import DEFAULT_BITS
+from eventlens.functions.bitmap import DEFAULT_BITS, count_bits, merge_bits, set_bits
+from eventlens.functions.time import floor_to, utc_day
 from eventlens.operators import ingest, journeys, visitors
 from eventlens.plans.sqlparts import PAGE_VIEWS, USER_BEHAVIOR
-from eventlens.session import run_folder, use_utc
+from eventlens.session import run_folder, saved, use_utc
 from eventlens.sinks.kv import FileKeyValueStore, publish_hash
 from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.streaming.final_windows import FinalWindowJob, run_final_windows
@@ -106,6 +107,42 @@ def uv_bitmap_error_report(spark: SparkSession, data_dir: str, bits: int = DEFAU
     return both.withColumn("undercount", F.col("exact_uv") - F.col("bitmap_uv"))
 
 
+def store_hourly_bitmaps(views: DataFrame, path: str) -> None:
+    """Write the bitmap of every hour of ``views``, which have ``offset``, to a folder per UTC day under ``path``.
+
+    Days that the views touch are replaced, so they must hold those days whole.
+    """
+    hours = set_bits(views.withColumn("hour", floor_to(F.col("event_time"), 3600)), ["hour"], "offset")
+    # An hour's bitmap is at most as large as its bits, so one task can write it.
+    hours.withColumn("day", utc_day(F.col("hour"))).repartition("hour").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def uv_of_periods(spark: SparkSession, path: str) -> DataFrame:
+    """Unique visitors per hour, day and week from the stored hourly bitmaps: ``period, period_start, uv``.
+
+    Days are merged from hours and weeks, which start on Monday, from days.
+    """
+    hours = spark.read.schema("hour timestamp, word bigint, bits bigint, day date").parquet(path)
+    days = saved(merge_bits(hours, ["day"]))
+    weeks = merge_bits(days.withColumn("week", F.date_trunc("week", F.col("day").cast("timestamp"))), ["week"])
+    counts = [count_bits(bitmaps.withColumn("period_start", F.col(period).cast("timestamp")), ["period_start"], "uv").select(
+        F.lit(period).alias("period"), "period_start", "uv") for period, bitmaps in (("hour", hours), ("day", days), ("week", weeks))]
+    return counts[0].union(counts[1]).union(counts[2])
+
+
+def uv_period_rollup(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BITS, store: str | None = None) -> DataFrame:
+    """Bitmap unique visitors per hour, day and week.
+
+    The views are read once, into hourly bitmaps in the folder ``store`` (in a new run folder by default); longer periods
+    come from those, so a visitor seen in several hours counts once in a day and once in a week.
+    """
+    use_utc(spark)
+    store = store or f"{run_folder(spark, 'uv_period_rollup')}/hours"
+    store_hourly_bitmaps(bitmap_views(spark, data_dir, bits), store)
+    return uv_of_periods(spark, store)
+
+
 def count_window_uv(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Distinct users per full block of ``n`` consecutive page views of each category."""
     use_utc(spark)
@@ -223,6 +260,10 @@ _BITMAP_VIEWS = f"SELECT *, {_offset_sql()} AS bit_offset FROM ({PAGE_VIEWS})"
 
 HOURLY_UV_BITMAP_REPORT_SQL = f"SELECT {_HOUR_END} AS window_end, count(DISTINCT bit_offset) AS uv FROM ({_BITMAP_VIEWS}) GROUP BY 1"
 
+UV_PERIOD_ROLLUP_SQL = " UNION ALL ".join(
+    f"SELECT '{period}' AS period, date_trunc('{period}', event_time)::TIMESTAMP AS period_start, count(DISTINCT bit_offset) AS uv "
+    f"FROM ({_BITMAP_VIEWS}) GROUP BY 2" for period in ("hour", "day", "week"))
+
 UV_BITMAP_RUNNING_SQL = f"""
 SELECT arrival_id, window_end, sum(first_seen) OVER (PARTITION BY window_end ORDER BY arrival_id) AS uv FROM (
   SELECT arrival_id, {_HOUR_END} AS window_end,

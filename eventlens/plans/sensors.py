@@ -17,6 +17,7 @@ from eventlens.sinks.kv import FileKeyValueStore, publish_hash
 from eventlens.sinks.search import FileSearchIndex, index_documents
 from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.streaming import keyed
+from eventlens.streaming.final_windows import FinalWindowJob, with_watermark_from
 from eventlens.streaming.runner import run_available
 
 DT_TABLE = "sensor_dt_json"
@@ -276,25 +277,57 @@ def sensor_hourly_text_archive(spark: SparkSession, data_dir: str, root: str | N
 
 
 def sensor_hourly_count_upsert(spark: SparkSession, data_dir: str, delay: str = "1 second", url: str | None = None,
-                               table: str = "SENSOR_HOURLY") -> DataFrame:
-    """Readings per country and UTC hour, rows behind the arrival-order watermark dropped,
-    upserted into ``table`` keyed by hour and country; returns the table's rows."""
+                               table: str = "SENSOR_HOURLY", root: str | None = None, source: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Readings per country and UTC hour, counted as a stream and upserted into ``table`` after every micro-batch.
+
+    Rows behind the arrival-order watermark, which goes on from earlier batches, are dropped. A later call with
+    the same ``root`` resumes. Returns the table's rows.
+    """
     use_utc(spark)
-    url = _derby(spark, "sensor_hourly_count_upsert", url)
-    counts = hourly_counts(readings_epoch(spark, data_dir), delay)
-    jdbc.upsert(counts, url, table, ["window_end", "country"], column_types="country VARCHAR(16000)")
+    job = FinalWindowJob(root or run_folder(spark, "sensor_hourly_count_upsert"))
+    url = url or jdbc.derby_url(f"{job.root}/db")
+    stream = read_table_stream(spark, source or table_path(data_dir, EPOCH_TABLE), max_files_per_trigger)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = ingest.good_rows(ingest.parse_sensor_epoch(batch)).select("record_id", "event_time", "country").persist()
+        try:
+            prior = job.prior_mark(spark, batch_id)
+            counts = hourly_counts(with_watermark_from(prior, rows, "event_time", "record_id", delay))
+            add_counts(counts, url, table, job.root, batch_id)
+            job.keep_mark(rows, "event_time", prior, batch_id)
+        finally:
+            rows.unpersist()
+
+    run_available(stream, job.checkpoint, sink=each_batch)
     return jdbc.read(spark, url, table).select("window_start", "window_end", "country", "count")
 
 
-def hourly_counts(rows: DataFrame, delay: str = "1 second") -> DataFrame:
-    marked = lateness.with_row_watermark(rows.select("record_id", "event_time", "country"), "event_time", "record_id", delay)
+def hourly_counts(marked: DataFrame) -> DataFrame:
+    """Rows per hour and country that their ``watermark`` has not passed."""
     ends = lateness.counted_window_ends("event_time", "watermark", "1 hour", "1 hour")
-    counted = marked.filter(F.size(ends) > 0)
-    out = counted.groupBy(bucket_end(F.col("event_time"), 3600).alias("window_end"), "country").agg(
+    out = marked.filter(F.size(ends) > 0).groupBy(bucket_end(F.col("event_time"), 3600).alias("window_end"), "country").agg(
         F.count(F.lit(1)).alias("count"))
     return out.select((F.col("window_end") - F.expr("INTERVAL 1 HOUR")).alias("window_start"), "window_end", "country", "count")
 
 
+def add_counts(counts: DataFrame, url: str, table: str, stream: str, batch_id: int) -> None:
+    """Add a micro-batch's counts to those in ``table``, once however often the batch is replayed.
+
+    Each row keeps which batch of which stream changed it last and its count before. A stream that starts anew counts anew.
+    """
+    types = "country VARCHAR(16000), counted_by VARCHAR(4000)"
+    keys = ["window_end", "country"]
+    counts = counts.select("*", F.lit(0).cast("bigint").alias("count_before"), F.lit(batch_id).cast("bigint").alias("last_batch"),
+                           F.lit(stream).alias("counted_by"))
+    jdbc.append(counts.limit(0), url, table, column_types=types)
+    before = F.when(F.col("last_batch") < batch_id, F.col("count")).otherwise(F.col("count_before"))
+    stored = jdbc.read(counts.sparkSession, url, table).filter(F.col("counted_by") == stream).select(*keys, before.alias("before"))
+    base = F.coalesce("before", F.lit(0))
+    added = counts.join(stored, keys, "left").withColumns({"count": F.col("count") + base, "count_before": base})
+    jdbc.upsert(added.select(*counts.columns), url, table, keys, column_types=types)
+
+
 # Reference SQL (DuckDB).
 
 INGEST_SENSOR_DATETIME_SQL = SENSOR_DT

@@ -8,10 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventlens.plans import access, behavior, clicks, envelopes, keyed, sensors
+from eventlens.sinks import jdbc
 from tests.compare import assert_same_rows, duck_for
 
 # Job, its table and the column that input arrives by.
 STREAMS = [
+    (access.text_scan, "access_log_lines", "arrival_id"),
+    (sensors.sensor_hourly_count_upsert, "sensor_epoch_json", "record_id"),
     (access.hot_pages_stream, "access_log_lines", "arrival_id"),
     (access.hot_pages_late_updates, "rush_log_lines", "arrival_id"),
     (behavior.hourly_uv_stream, "behavior_lines", "arrival_id"),
@@ -68,3 +71,12 @@ def test_carried_state_is_rewritten_in_full_now_and_then(spark, small_dir, monke
         os.utime(path, (0, 1_000_000_000 + i))
     found = keyed.count_window_avg_stream(spark, small_dir, source=work, max_files_per_trigger=1)
     assert_same_rows(found, duck_for(small_dir), keyed.COUNT_WINDOW_AVG_STREAM_SQL)
+
+
+def test_replayed_batches_are_counted_once(spark):
+    hour = "TIMESTAMP '2024-03-04 01:00:00'"
+    counts = spark.sql(f"SELECT {hour} - INTERVAL 1 HOUR AS window_start, {hour} AS window_end, 'US' AS country, 5L AS count")
+    url = jdbc.derby_url(tempfile.mkdtemp(prefix="counts-") + "/db")
+    for stream, batch, total in [("a", 0, 5), ("a", 0, 5), ("a", 1, 10), ("a", 1, 10), ("a", 4, 15), ("b", 0, 5), ("b", 1, 10)]:
+        sensors.add_counts(counts, url, "COUNTS", stream, batch)
+        assert [r["count"] for r in jdbc.read(spark, url, "COUNTS").collect()] == [total]
