@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import utc_day
+from eventlens.operators.enrich import latest_before
 
 
 def sessions(rows: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -62,3 +63,18 @@ def daily_retention(rows: DataFrame) -> DataFrame:
     # Everybody of a cohort is there on its first day.
     size = F.max("users").over(Window.partitionBy("cohort_day"))
     return counts.withColumn("cohort_size", size).withColumn("share", F.col("users") / F.col("cohort_size"))
+
+
+def not_followed(rows: DataFrame, keys: list[str], first: str, then: str, hours: int = 24) -> DataFrame:
+    """``keys, event_time`` of each ``first`` behaviour that no ``then`` followed within ``hours``.
+
+    Those that the rows do not follow for that long are still open and left out.
+    """
+    wait = hours * 3_600_000_000
+    back = rows.select(*keys, "behavior", (-F.unix_micros("event_time")).alias("back_us"))
+    last = rows.agg(F.max(F.unix_micros("event_time")).alias("last"))
+    # On the reversed clock, the next follow-up is the latest one before.
+    begun = back.filter(F.col("behavior") == first).drop("behavior").distinct()
+    found = latest_before(begun, back.filter(F.col("behavior") == then), keys, "back_us", F.col("back_us"), "next_us", bucket_us=wait)
+    missed = found.filter(F.col("next_us").isNull() | (F.col("back_us") - F.col("next_us") > wait))
+    return missed.join(last, -F.col("back_us") <= F.col("last") - wait).select(*keys, F.timestamp_micros(-F.col("back_us")).alias("event_time"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import bucket_end
+
 # Text of the ranking report: a time line, one line per ranked URL, then a rule of 19 '='.
 REPORT_TIME_PREFIX = "时间："
 REPORT_URL_PREFIX = "URL:"
@@ -25,6 +27,21 @@ def top_n(counts: DataFrame, n: int = 5, group: str = "window_end", item: str =
     return ranked.filter(F.col("rank") <= n).select(group, "rank", item, score)
 
 
+def risers(rows: DataFrame, seconds: int, n: int = 5, time_col: str = "event_time", item: str = "url") -> DataFrame:
+    """The ``n`` items per window of ``seconds`` whose rows rose most since the window before: with ``views, previous_views``.
+
+    Each window's count also counts as the next one's previous count, so no window is joined with another.
+    """
+    counts = rows.groupBy(item, bucket_end(F.col(time_col), seconds).alias("window_end")).agg(F.count("*").alias("views"))
+    following = F.col("window_end") + F.make_dt_interval(secs=F.lit(seconds))
+    both = counts.withColumn("previous_views", F.lit(0)).unionByName(
+        counts.select(item, following.alias("window_end"), F.lit(0).alias("views"), F.col("views").alias("previous_views")))
+    both = both.groupBy(item, "window_end").agg(F.sum("views").alias("views"), F.sum("previous_views").alias("previous_views"))
+    order = Window.partitionBy("window_end").orderBy((F.col("views") - F.col("previous_views")).desc(), F.col(item).asc())
+    ranked = both.filter("views > previous_views").withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= n).select("window_end", "rank", item, "views", "previous_views")
+
+
 def text_report(top: DataFrame, group: str = "window_end") -> DataFrame:
     """One report per window: the time line, one ``URL:<url> 访问量：<views>`` line per rank, a rule.
 

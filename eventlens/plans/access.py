@@ -112,6 +112,12 @@ def page_pv_uv_late_routing(spark: SparkSession, data_dir: str, delay: str = "2
     return counted.groupBy("url", "window_end").agg(F.count(F.lit(1)).alias("pv"), F.countDistinct("user_id").alias("uv"))
 
 
+def trending_pages(spark: SparkSession, data_dir: str, seconds: int = 300, n: int = 5) -> DataFrame:
+    """The ``n`` pages whose views rose most from one five-minute window to the next."""
+    use_utc(spark)
+    return ranking.risers(ingest.good_rows(ingest.parse_access_log(read_table(spark, data_dir, "rush_log_lines"))), seconds, n)
+
+
 def visitor_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Each known visitor's page requests grouped into sessions, with length, landing page and exit page.
 
@@ -258,3 +264,12 @@ k AS (SELECT *, row_number() OVER (PARTITION BY e_us, arrival_id ORDER BY views
 t AS (SELECT *, bool_or(url = risen) OVER (PARTITION BY e_us, arrival_id) AS changed FROM k WHERE rank <= 5)
 SELECT make_timestamp(e_us) AS window_end, arrival_id, rank::INTEGER AS rank, url, views FROM t WHERE changed
 """
+
+TRENDING_PAGES_SQL = f"""
+WITH c AS (SELECT url, epoch_us(event_time) // 300000000 + 1 AS w, count(*) AS views
+           FROM ({ACCESS_LOG.replace("access_log_lines", "rush_log_lines")}) GROUP BY ALL),
+r AS (SELECT c.w, c.url, c.views, coalesce(p.views, 0) AS previous_views FROM c LEFT JOIN c p ON p.url = c.url AND p.w = c.w - 1)
+SELECT make_timestamp(w * 300000000) AS window_end, row_number() OVER (PARTITION BY w ORDER BY views - previous_views DESC, url) AS rank,
+       url, views, previous_views
+FROM r WHERE views > previous_views QUALIFY rank <= 5
+"""

@@ -63,6 +63,12 @@ def hourly_uv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.hourly_uv(page_views(spark, data_dir), F.col("user_id"))
 
 
+def abandoned_carts(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Products that a user put in the cart but did not buy within a day: ``user_id, product_id, added_at``."""
+    use_utc(spark)
+    return journeys.not_followed(behavior(spark, data_dir), ["user_id", "product_id"], "C", "B", hours).withColumnRenamed("event_time", "added_at")
+
+
 def hourly_uv_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of hourly unique visitors."""
     use_utc(spark)
@@ -313,3 +319,11 @@ SELECT cohort_day, (day - cohort_day)::INTEGER AS day_offset, count(*) AS users,
        count(*) / any_value(cohort_size) AS share
 FROM v JOIN c USING (user_id) JOIN s USING (cohort_day) GROUP BY cohort_day, day_offset
 """
+
+ABANDONED_CARTS_SQL = f"""
+WITH b AS ({USER_BEHAVIOR})
+SELECT DISTINCT user_id, product_id, event_time AS added_at FROM b c
+WHERE behavior = 'C' AND event_time <= (SELECT max(event_time) FROM b) - INTERVAL 24 HOUR
+  AND NOT EXISTS (SELECT 1 FROM b p WHERE p.behavior = 'B' AND p.user_id = c.user_id AND p.product_id = c.product_id
+                  AND p.event_time BETWEEN c.event_time AND c.event_time + INTERVAL 24 HOUR)
+"""

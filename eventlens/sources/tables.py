@@ -30,16 +30,3 @@ def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int
         # A single file is streamed through a glob that matches only it.
         path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path)
-
-
-def text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of text files as one ``value`` row per line, unchanged."""
-    return spark.read.text(path)
-
-
-def text_scan_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of text files as a stream of lines; each file is read once."""
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(path)
