@@ -6,6 +6,7 @@ All texts, keys and passwords here are made up for the tests.
 import hashlib
 import itertools
 import random
+import string
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.llm import contamination, html_text, language_id, linking, mixing, quality_ratio, resharding, secret_scan, shingle_join, warc
+from eventlens.llm import contamination, html_text, language_id, linking, mixing, quality_ratio, queries, resharding, secret_scan, shingle_join, warc
 from eventlens.llm.components import connected_components
 from eventlens.llm.shingles import shingle_set
 from eventlens.llm.token_rollup import TokenRollup, count_changes
@@ -154,17 +155,69 @@ def test_secret_patterns_and_network(spark, odd, empty):
     text = f"ü password = 'hunter2hunter2' token=short {key} deadbeefdeadbeef00 secret: secret=abcdefghijklmn"
     spans = [(secret_scan.KINDS[k], text[s:e]) for s, k, e in secret_scan.pattern_spans(text)]
     assert spans == [("assign", "password = 'hunter2hunter2"), ("access", key), ("hex", "deadbeefdeadbeef00"), ("assign", "secret: secret=abcdefghijklmn")]
-    pick = random.Random(3)
-    hexes = ["".join(pick.choice("0123456789abcdef") for _ in range(40)) for _ in range(120)]
-    rows = [(i, f"{prose(i, 8)} token = \"{h}\" mail{i}@host{i}.example.org {prose(i, 5)}", "en", "s") for i, h in enumerate(hexes)]
-    docs = documents(spark, rows)
-    model = secret_scan.train_secret_model(secret_scan.labelled_findings(docs))
-    assert model.net is not None
-    unseen = documents(spark, [(1, "see " + "".join(pick.choice("0123456789ABCDEF") for _ in range(3)) + " mail7@host3.example.org", "en", "s")])
-    assert secret_scan.scan_secrets(unseen, model).first().spans == []
-    none = secret_scan.train_secret_model(secret_scan.labelled_findings(empty))
-    assert secret_scan.scan_secrets(odd, none).count() == odd.count()
+    model = secret_scan.train_secret_model(secret_scan.labelled_findings(empty))
+    assert secret_scan.scan_secrets(odd, model).count() == odd.count()
     assert secret_scan.scan_secrets(empty, model).count() == 0
+    # Kinds of keys and harmless tokens that the network has not learned from.
+    pick = random.Random(3)
+    signs = string.ascii_letters + string.digits
+    keys = {i: "".join(pick.choices(signs, k=30)) for i in range(200)}
+    leads = ["Bearer ", "npm_", "postgres://admin:", "x" * 40 + "/" + "path/" * 20, "shpat_", "https://hooks.example.org/services/T/B/"]
+    rows = [(i, f"{prose(i, 8)} {leads[i % 6]}{key} {prose(i, 5)}", "en", "s") for i, key in keys.items()]
+    harmless = ["https://en.example.org/wiki/Stone_bridge_(river)", "donaudampfschifffahrtsgesellschaft", "first.last+list@mail.example.org", "978-3-16-148410-0",
+                "org.example.bridge.StoneBuilder", "2024-03-04T12:00:00+01:00", "INTERNATIONALISATION", "~/documents/report_final_2.pdf", "a=b&page=2&sort=name"]
+    rows += [(1000 + i, f"{prose(i, 8)} {token} {prose(i, 5)}", "en", "s") for i, token in enumerate(harmless)]
+    found = {r.doc_id: r for r in secret_scan.scan_secrets(documents(spark, rows), model).collect()}
+    text_of = {i: t for i, t, *_ in rows}
+    hits = [i for i, key in keys.items() if any(key in text_of[i][s.start : s.end] for s in found[i].spans)]
+    assert len(hits) >= 0.9 * len(keys) and not any(found[1000 + i].spans for i in range(len(harmless)))
+
+
+def secrets_by_brute_force(text):
+    """Pattern spans found without regular expressions, one start at a time."""
+    value, upper, lower = (set(c) for c in (string.ascii_letters + string.digits + "+/_.=-", string.ascii_uppercase + string.digits, "0123456789abcdef"))
+
+    def run(at, signs):
+        return next((i for i in range(at, len(text)) if text[i] not in signs), len(text))
+
+    spans = []
+    for kind, (lead, signs, least) in enumerate([(None, value, 12), ("AKIA", upper, 18), ("", lower, 16)]):
+        at = 0
+        while at < len(text):
+            end = None
+            if lead is not None:
+                end = run(at + len(lead), signs) if text.startswith(lead, at) else None
+                end = None if end == at + len(lead) else end
+                size = (end or at) - at
+            else:
+                for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+                    if text[at : at + len(name)].lower() == name and text[at : at + len(name)].isascii():
+                        i = at + len(name)
+                        i += text[i : i + 1] in ("'", '"')
+                        i = run(i, " ")
+                        if text[i : i + 1] in (":", "="):
+                            i = run(i + 1, " ")
+                            i += text[i : i + 1] in ("'", '"')
+                            end = run(i, value)
+                            size, end = end - i, end if end > i else None
+                            break
+            if end and size >= least:
+                spans.append((at, kind, end))
+            at = end or at + 1
+    return ",".join(f"{secret_scan.KINDS[k]}:{s}:{e}" for s, k, e in sorted(spans))
+
+
+def test_secret_columns_equal_brute_force(spark):
+    pick, texts = random.Random(8), {0: None, 1: ""}
+    parts = ["password", "Token", "api_key", "APIKEY", "secret", "AKIA", "'", '"', " ", ":", "=", "\n", "ü", "ſecret", "deadbeef", "0123456789", "ABCDEFGH12", "x.y/z+", "token="]
+    texts |= {i: "".join(pick.choices(parts, k=30)) for i in range(2, 400)}
+    folder = run_folder(spark, "test_secrets")
+    documents(spark, [(i, t, "en", "s") for i, t in texts.items()]).write.parquet(f"{folder}/documents.parquet")
+    for row in queries.document_secrets(spark, folder).collect():
+        listed = secrets_by_brute_force(texts[row.doc_id] or "")
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [row.n_assign, row.n_access, row.n_hex] == [listed.count(kind + ":") for kind in ("assign", "access", "hex")]
+        assert set(filter(None, listed.split(","))) <= set(row.spans.split(","))
 
 
 def test_main_text_of_unseen_layouts(spark):
