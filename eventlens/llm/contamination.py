@@ -133,6 +133,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, least_score: float = 0
     return score_pairs(pairs, least_score).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
-def without_contamination(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows of ``docs``, columns unchanged, whose doc_id is not in ``found``."""
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def without_contamination(docs: DataFrame, items: DataFrame, least_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, columns unchanged, whose text copies no test item.
+
+    Each row is judged by its own text, also where rows share a doc_id or have none.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = find_contamination(docs.select(key.alias("doc_id"), "text"), items, least_score)
+    return docs.withColumn("_key", key).join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)

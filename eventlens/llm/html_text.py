@@ -1,8 +1,8 @@
 """Main text of web pages from flat text blocks and a decision tree.
 
 A page is read as a flat list of text blocks. Each is described by its words and share of link text,
-those of the blocks before and after it, and whether its markup names it as article or as page
-furniture. A decision tree trained on a small labelled table keeps or drops it.
+those of the blocks before and after it, and what its markup says: whether it is a paragraph, lies in an article, or
+in something named as page furniture. A decision tree trained on a small labelled table keeps or drops it.
 
 Defined results for odd input: a null or empty page, and one without main text, gives an empty text; broken
 markup is read as far as it goes; repeated rows get equal answers; an empty table gives an empty result.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,9 +23,11 @@ from pyspark.sql import types as T
 
 from eventlens.llm.labelled_pages import LABELLED_PAGES
 
-TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)[^>]*+>""", re.S
-)
+COMMENT = r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>"
+# The last part matches a tag whose quotes leave it open to the end of the page.
+TAG = re.compile(COMMENT + r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)[^>"']*+>|(<)(?=/?[a-zA-Z])""", re.S)
+# From there on quotes mean nothing.
+PLAIN_TAG = re.compile(COMMENT + r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>()", re.S)
 # Elements whose content is never shown as text of the page.
 UNSEEN = frozenset("head script style noscript template title textarea select svg iframe object canvas audio video math".split())
 # Elements that run on inside a block of text.
@@ -33,12 +36,16 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 FURNITURE = frozenset("nav footer aside form dialog menu button fieldset".split())
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption td th".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-# Words in class, id and role that mark page furniture.
+# Whole names in class, id and role that mark page furniture, such as "sidebar" and "main-menu-2", but not "no-sidebar".
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|navigation|nav|navbar|menu|breadcrumbs?|sidebar|footer|comments?|"
-    r"disqus|respon[ds]e?s?|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|share|social|related|"
-    r"recommended|toolbar|search|widget|complementary|contentinfo)(?:[^a-z]|$)", re.I
+    r"(?:(?:main|site|page|post|article|top|left|right|bottom|primary|secondary|global|sub|user|reader|cookie|email|google|mobile|sticky)[-_]*)*"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|navigation|nav|navbar|menu|breadcrumbs?|sidebar|footer|comments?|disqus|respond|"
+    r"responses|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|toolbar|"
+    r"search|widget|complementary|contentinfo)"
+    r"(?:[-_]*(?:area|bar|block|body|box|buttons?|container|content|form|inner|items?|links?|list|notice|posts?|section|slot|text|thread|unit|"
+    r"widget|wrap|wrapper|\d+))*", re.I
 )
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
@@ -51,6 +58,7 @@ class Block:
     text: str
     words: int
     linked: int
+    paragraph: bool
     article: bool
     furniture: bool
 
@@ -62,12 +70,16 @@ def text_blocks(page: str) -> list[Block]:
     links: list[str] = []
     # Open elements that are not inline: name, inside an article, inside furniture.
     stack: list[tuple[str, bool, bool]] = [("", False, False)]
-    position, began, in_link = 0, 0, False
+    opened = Counter([""])
+    position, began, in_link, holder = 0, 0, False, ""
+    # Without another ">" there is no further tag.
+    tags, last = TAG, page.rfind(">") + 1
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append(Block(began, text, text.count(" ") + 1, len(html.unescape(" ".join(links)).split()), *stack[-1][1:]))
+            blocks.append(Block(began, text, text.count(" ") + 1, len(html.unescape(" ".join(links)).split()),
+                                holder in PARAGRAPHS, *stack[-1][1:]))
         pieces.clear()
         links.clear()
 
@@ -80,7 +92,10 @@ def text_blocks(page: str) -> list[Block]:
             if in_link:
                 links.append(text)
 
-    while match := TAG.search(page, position):
+    while match := tags.search(page, position, last):
+        if match[4]:
+            tags = PLAIN_TAG
+            continue
         add(page[position : match.start()])
         position = match.end()
         if not match[2]:
@@ -90,7 +105,7 @@ def text_blocks(page: str) -> list[Block]:
             if name != "svg":
                 close_block()
             if not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, position)
+                end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, position, last)
                 # An unclosed head ends where the body begins.
                 end = end or (re.compile(r"(?=<body)", re.I).search(page, position) if name == "head" else None)
                 position = end.end() if end else len(page)
@@ -100,14 +115,18 @@ def text_blocks(page: str) -> list[Block]:
             add(" ")
         elif name not in INLINE:
             close_block()
-            in_link = False
+            in_link, holder = False, "" if closing else name
             if closing:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-                del stack[depth or len(stack) :]
+                while opened[name]:
+                    closed = stack.pop()[0]
+                    opened[closed] -= 1
+                    if closed == name:
+                        break
             elif name not in ("p", "hr", "meta", "link", "li", "html", "body"):
                 _, article, furniture = stack[-1]
                 marked = name in FURNITURE or name == "header" and not article or bool(HIDDEN.search(attributes))
-                marked = marked or any(FURNITURE_NAMES.search(n) for n in NAMES.findall(attributes))
+                marked = marked or any(FURNITURE_NAMES.fullmatch(n) for value in NAMES.findall(attributes) for n in value.strip("\"'").split())
+                opened[name] += 1
                 stack.append((name, article or name in ("article", "main"), furniture or marked))
     add(page[position:])
     close_block()
@@ -115,10 +134,10 @@ def text_blocks(page: str) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
-    """Words and link density of each block, the one before and the one after, and the two marks of its markup."""
+    """Words and link density of each block, the one before and the one after, and the marks of its markup."""
     own = np.array([(b.words, min(1.0, b.linked / b.words)) for b in blocks], float).reshape(-1, 2)
     padded = np.vstack([[0, 0], own, [0, 0]])
-    marks = np.array([(b.article, b.furniture) for b in blocks], float).reshape(-1, 2)
+    marks = np.array([(b.paragraph, b.article, b.furniture) for b in blocks], float).reshape(-1, 3)
     return np.hstack([own, padded[:-2], padded[2:], marks])
 
 

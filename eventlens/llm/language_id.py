@@ -68,7 +68,7 @@ class LanguageModel:
     def shares(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Which texts can be judged, and each text's mean probability of every output over its windows."""
         texts = texts.cast(pa.large_string())
-        known = np.array([bool(t and LETTER.search(t)) for t in texts.to_pylist()], bool)
+        known = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], bool)
         if self.net is None or not known.any():
             return np.zeros(len(texts), bool), np.zeros((len(texts), len(self.languages)))
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]

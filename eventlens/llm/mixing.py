@@ -55,15 +55,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 7, salts: int = 16,
-                draws: int = 32) -> DataFrame:
+                draws: int = 32, keep: tuple[str, ...] = ()) -> DataFrame:
     """``docs(doc_id, source, size)`` with ``source_size``, ``target`` and the number of ``copies`` to take.
 
+    Columns named in ``keep`` stay, and tell rows with equal doc_id apart.
+
     A source is numbered in many small groups, by narrow ranges of size and ``salts`` parts of each, and
     groups then start where the last one ended; so one source may hold most of the rows.
     """
-    rows = docs.select("doc_id", "source", "size")
+    rows = docs.select("doc_id", "source", "size", *keep)
     band = F.floor(F.log2(F.col("size") + 1) * 16).cast("int")
-    rows = rows.withColumn("band", band).withColumn("salt", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(salts)))
+    rows = rows.withColumn("band", band).withColumn("salt", F.pmod(F.xxhash64("doc_id", F.lit(seed), *keep), F.lit(salts)))
     rows = saved(rows.withColumn("known", F.col("source").isNotNull()).withColumn("source", F.coalesce("source", F.lit(""))))
     keys = ["known", "source", "band", "salt"]
     groups = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("size").alias("size"))
@@ -72,7 +74,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int
     starts = groups.withColumn("start", F.coalesce(F.sum("n").over(earlier), F.lit(0))).select(*keys, "start")
     starts = starts.join(targets, ["known", "source"])
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("size", "doc_id"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("size", "doc_id", *[F.xxhash64(k) for k in keep]))
     rows = rows.withColumn("place", place).join(starts, keys).withColumn("each", each)
 
     def copies(draw: int | Column) -> Column:
@@ -86,7 +88,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int
     best = taken.select("known", "source", F.array_min(F.array(*misses))["draw"].alias("draw"))
     return rows.join(best, ["known", "source"]).select(
         "doc_id", F.when(F.col("known"), F.col("source")).alias("source"), "size", "source_size", "target",
-        F.when(F.col("source_size") > 0, copies(F.col("draw"))).otherwise(0).cast("long").alias("copies"),
+        F.when(F.col("source_size") > 0, copies(F.col("draw"))).otherwise(0).cast("long").alias("copies"), *keep,
     )
 
 
@@ -99,14 +101,7 @@ def source_targets_of_groups(groups: DataFrame, weights: tuple[int, ...]) -> Dat
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 7) -> DataFrame:
-    """The rows of ``docs``, columns unchanged, each as often as the mix takes it.
-
-    Rows are told apart by doc_id; rows that repeat one are taken as often as that id is.
-    """
-    sizes = docs.select("doc_id", "source", text_words(F.col("text")).alias("size"))
-    mix = mix_sources(sizes, weights, seed).where("copies > 0")
-    copies = mix.groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    key, times = "_mix_id", "_mix_copies"
-    taken = copies.select(F.col("doc_id").alias(key), F.col("copies").cast("int").alias(times))
-    joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken[key]))
-    return joined.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*[docs[c] for c in docs.columns])
+    """The rows of ``docs``, columns unchanged, each as often as the mix takes it."""
+    sizes = docs.select("doc_id", "source", text_words(F.col("text")).alias("size"), F.struct(*docs.columns).alias("row"))
+    taken = mix_sources(sizes, weights, seed, keep=("row",)).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

@@ -35,7 +35,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = F.col("payload").isNotNull()
 
     def page_of(column: str) -> Column:
-        return F.substring(column, len(PAGE_ID) + 1, 20).cast("long")
+        return F.substring(column, len(PAGE_ID) + 1, 20).try_cast("long")
 
     return read_archives(spark, path).select(
         page_of("record_id").alias("page_id"),
@@ -84,7 +84,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     found = identify_languages(docs, train_language_model(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     write_shards(rows, path, plan.changed)
     placed = spark.read.schema(rows.schema).parquet(path)
     if len(plan.changed) < 16:
-        placed = placed.union(rows.where(~F.col("shard").isin(plan.changed)))
+        placed = placed.unionByName(rows.where(~F.col("shard").isin(plan.changed)))
     return placed.select(
         "doc_id", text_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),

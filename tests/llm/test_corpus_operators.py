@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import random
 import string
+import time
 import zlib
 from collections import Counter
 
@@ -19,6 +20,7 @@ from eventlens.llm.components import connected_components
 from eventlens.llm.shingles import shingle_set
 from eventlens.llm.token_rollup import TokenRollup, count_changes
 from eventlens.session import run_folder
+from eventlens.sources.tables import read_table
 
 # Columns beyond those that operators read, named like ones that they make themselves.
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, shard string, slot string, size string, "
@@ -232,6 +234,28 @@ def test_main_text_of_unseen_layouts(spark):
     assert texts[2] == texts[3] == "" and texts[5].count("word") == 3000
 
 
+def test_main_text_without_marked_article():
+    tree = html_text.train_block_tree()
+    long = "The river rose again last night and several streets near the old mill had to be closed to all traffic until morning."
+    for name in ("layout no-sidebar", "content search-result", "has-share"):
+        page = f"<nav><a href=/>Home</a></nav><div class='{name}'><h2>Short title</h2><p>{long}</p><p>He said yes.</p><p>{long}</p></div><footer>X</footer>"
+        assert html_text.main_text(page, tree) == f"Short title\n{long}\nHe said yes.\n{long}"
+    # The same line of links stays between paragraphs and goes between links.
+    line, link = "<p><a href=/r>Read the report</a></p>", "<p><a href=/h>Home</a></p>"
+    assert html_text.main_text(f"<p>{long}</p>{line}<p>{long}</p>", tree).count("report") == 1
+    assert html_text.main_text(f"{link}{line}{link}", tree) == ""
+    inside = f"<article><p>A</p><div class='share'><a href=/s>Share</a></div><div>B</div><p><a href=/c>C</a></p><div class='main-menu'>{long}</div></article>"
+    assert html_text.main_text(inside, tree) == "A\nB\nC"
+
+
+def test_broken_markup_takes_no_longer():
+    tree = html_text.train_block_tree()
+    start = time.process_time()
+    for part in ("<a ", '<a ">" ', "<div></p>", "<a '", "</script ", "<title>", "<!--", "<", "<p class="):
+        html_text.main_text(part * (1_000_000 // len(part)), tree)
+    assert time.process_time() - start < 9
+
+
 def test_contamination_finds_edited_copies_only(spark, odd, empty):
     items = spark.createDataFrame([(i, prose(5000 + i, 40)) for i in range(20)] + [(50, None), (51, "too short"), (None, "a b c d e")], "item_id long, text string")
     item = prose(5003, 40).split(" ")
@@ -240,7 +264,11 @@ def test_contamination_finds_edited_copies_only(spark, odd, empty):
     docs = documents(spark, rows).union(odd)
     found = contamination.find_contamination(docs, items)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 3), (2, 3), (3, 3)}
-    assert contamination.without_contamination(docs, found).count() == docs.count() - sum(r.doc_id in (1, 2, 3) for r in docs.collect())
+    # A row of its own text stays, though another with its doc_id goes; a copy without doc_id goes too.
+    more = docs.union(documents(spark, [(1, prose(77), "en", "s"), (None, rows[0][1], "en", "s"), (None, prose(78), "en", "s")]))
+    copies = {text for i, text, *_ in rows if i in (1, 2, 3)}
+    left = contamination.without_contamination(more, items)
+    assert left.columns == docs.columns and sorted(map(str, left.collect())) == sorted(str(r) for r in more.collect() if r.text not in copies)
     assert contamination.find_contamination(empty, items).count() == contamination.find_contamination(docs, items.where("false")).count() == 0
 
 
@@ -338,6 +366,13 @@ def test_mix_meets_targets(spark, odd, empty):
     assert sorted(rows) == sorted(mixing.mix_sources(large.toDF("doc_id", "source", "size")).collect())
     assert mixing.mix_sources(docs).count() == odd.count() and mixing.mixed_documents(odd).columns == odd.columns
     assert mixing.mixed_documents(empty).count() == 0
+    # Half the rows have no doc_id; each is taken for itself.
+    nameless = documents(spark, [(i if i % 2 else None, prose(i, 20 + i % 60), "en", "ab"[i % 2]) for i in range(800)] + [(1, None, "en", "a")])
+    total = sum(len(r.text.split()) for r in nameless.where("text IS NOT NULL").collect())
+    mixed = Counter()
+    for r in mixing.mixed_documents(nameless).collect():
+        mixed[r.source] += len((r.text or "").split())
+    assert mixed["a"] == pytest.approx(total / 3, rel=0.02) and mixed["b"] == pytest.approx(2 * total / 3, rel=0.02)
 
 
 def test_token_totals_follow_changes_once(spark):
@@ -359,10 +394,49 @@ def test_token_totals_follow_changes_once(spark):
         count_changes(spark.createDataFrame([("moved", "a", "en", "x")], schema), ranks, "bytes").collect()
 
 
-def test_jobs_over_the_small_tables(spark, small_dir):
-    from eventlens.llm import queries
-    from eventlens.sources.tables import read_table
+def crc(value):
+    return zlib.crc32(str(value).encode())
+
+
+def test_jobs_on_rows_without_id_and_odd_texts(spark):
+    """Each job's own columns on a small folder of tables, against what Python makes of the same rows."""
+    texts = [None, "", "½ ² ① 12", "ß", *(prose(i, 30, lang) for i in range(40) for lang in ("en", "de"))]
+    rows = [(i if i != 9 else None, t, ("en", "de")[i % 2], "s") for i, t in enumerate(texts)]
+    folder = run_folder(spark, "test_jobs")
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    page = "<p>ä</p>" * 300
+    pages = [(1, "http://a", page), (None, "http://b", page), (7, None, page), (8, "u", None), (None, "u", "short")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    text_of = {i: t for i, t, *_ in rows}
+
+    found = {r.doc_id: r for r in queries.document_languages(spark, folder).collect()}
+    assert {i: r.held_out for i, r in found.items()} == {i: i is not None and crc(i) % 4 == 2 for i in text_of}
+    assert {i for i, r in found.items() if r.lang_pred == "und"} == {0, 1, 2}
+
+    stored = queries.archived_pages(spark, folder).collect()
+    assert sorted((str(r.page_id), r.record_type, r.refers_to, r.payload_bytes) for r in stored) == sorted(
+        [("1", "revisit", 7, len(page.encode())), ("None", "response", None, len(page.encode())), ("7", "response", None, len(page.encode())),
+         ("8", "response", None, 0), ("None", "response", None, 5)])
+
+    mix = queries.source_mix(spark, folder).collect()
+    assert {r.doc_id: r.size for r in mix} == {i: len((t or "").split()) for i, t in text_of.items()}
+    assert all(r.taken <= 3 * r.size and r.source_size == r.target == sum(len((t or "").split()) for t in texts) for r in mix)
 
+
+def test_shards_of_few_rows(spark):
+    # So few texts leave most shards as they were, so that their rows are not read back from rewritten files.
+    for n in (1, 5, 40):
+        folder = run_folder(spark, "test_shards")
+        documents(spark, [(i, "x" * i, "en", "s") for i in range(n)]).write.parquet(f"{folder}/documents.parquet")
+        slots = {}
+        for r in queries.sharded_documents(spark, folder).collect():
+            slots.setdefault(r.shard, []).append(r.slot)
+            assert (r["size"], r.text_crc32) == (r.doc_id + 1, crc("x" * r.doc_id))
+        assert sum(map(len, slots.values())) == n and set(slots) <= set(range(16))
+        assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
+def test_jobs_over_the_small_tables(spark, small_dir):
     texts = {r.doc_id: r.text for r in read_table(spark, small_dir, "documents").collect()}
     for row in queries.sharded_documents(spark, small_dir).collect():
         data = (texts.pop(row.doc_id) or "").encode()
