@@ -127,15 +127,15 @@ def parse_user_behavior(lines: DataFrame, id_col: str = "arrival_id") -> DataFra
 
 
 def _json(value: Column) -> Column:
-    """The text as a Variant if it is one JSON object and nothing else, else null.
+    """The text as a Variant if it is one JSON object and nothing else, else null; to be selected as a column.
 
     The parser stops after the first value, so the text is read as the only element of an array:
-    anything that follows the object then makes the array invalid or longer.
+    anything that follows the object then makes the array invalid or longer. The result is generated as a row of its own,
+    because Spark would repeat the parse in every filter on a field of a plain column.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    only = F.try_variant_get(wrapped, "$", "array<variant>")
-    is_object = F.try_variant_get(wrapped, "$[0]", "map<string,variant>").isNotNull()
-    return F.when((F.size(only) == 1) & is_object, F.get(only, 0))
+    text = F.btrim(value, F.lit(" \t\n\r"))
+    wrapped = F.when(text.startswith("{") & text.endswith("}"), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    return F.explode(F.transform(F.array(wrapped), lambda w: F.when(_get(w, "$[1]", "variant").isNull(), _get(w, "$[0]", "variant"))))
 
 
 def _number(v: Column, path: str) -> Column:
