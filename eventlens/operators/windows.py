@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import interval_seconds
+from eventlens.functions.time import floor_to, interval_seconds
 
 
 def _duration(text: str) -> str:
@@ -37,10 +37,15 @@ def window_count(df: DataFrame, keys: Sequence[str], time_col: str, size: str, s
 
 def window_pv_uv(df: DataFrame, keys: Sequence[str], user_col: str, time_col: str, size: str,
                  slide: str | None = None) -> DataFrame:
-    """Rows (``pv``) and distinct users (``uv``) per keys and window."""
-    w = F.window(time_col, _duration(size), _duration(slide or size))
-    return df.groupBy(*keys, w.alias("_w")).agg(
-        F.count(F.lit(1)).alias("pv"), F.countDistinct(user_col).alias("uv")
+    """Rows (``pv``) and distinct users (``uv``) per keys and window.
+
+    A user's rows within one slide are counted first, so that only their count is copied into the windows.
+    """
+    pane = floor_to(F.col(time_col), interval_seconds(slide or size)).alias("_pane")
+    panes = df.groupBy(*keys, user_col, pane).agg(F.count(F.lit(1)).alias("_n"))
+    w = F.window("_pane", _duration(size), _duration(slide or size))
+    return panes.groupBy(*keys, w.alias("_w")).agg(
+        F.sum("_n").alias("pv"), F.countDistinct(user_col).alias("uv")
     ).select(*keys, F.col("_w.end").alias("window_end"), "pv", "uv")
 
 

@@ -64,6 +64,12 @@ def hot_pages_report(spark: SparkSession, data_dir: str, size: str = "30 seconds
     return ranking.top_n(counts, n)
 
 
+def hot_pages_of_many(spark: SparkSession, data_dir: str, size: str = "30 seconds", slide: str = "5 seconds", n: int = 5) -> DataFrame:
+    """The hot pages report for logs with very many URLs: those that cannot reach the top are not followed through the windows."""
+    use_utc(spark)
+    return ranking.top_n_of_many(access_log(spark, data_dir), size, slide, n)
+
+
 def hot_pages_text_report(spark: SparkSession, data_dir: str, size: str = "30 seconds", slide: str = "5 seconds",
                           n: int = 5) -> DataFrame:
     """One text report per window listing its top URLs and their views."""
@@ -265,6 +271,8 @@ t AS (SELECT *, bool_or(url = risen) OVER (PARTITION BY e_us, arrival_id) AS cha
 SELECT make_timestamp(e_us) AS window_end, arrival_id, rank::INTEGER AS rank, url, views FROM t WHERE changed
 """
 
+HOT_PAGES_OF_MANY_SQL = HOT_PAGES_REPORT_SQL
+
 TRENDING_PAGES_SQL = f"""
 WITH c AS (SELECT url, epoch_us(event_time) // 300000000 + 1 AS w, count(*) AS views
            FROM ({ACCESS_LOG.replace("access_log_lines", "rush_log_lines")}) GROUP BY ALL),

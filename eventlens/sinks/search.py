@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import json
-import os
 import urllib.request
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,24 +17,18 @@ def bulk_lines(docs: DataFrame, index: str, id_col: str = "doc_id") -> DataFrame
 
 
 class FileSearchIndex:
-    """Bulk requests kept as JSON-lines files under ``root``, one line per document; reading
+    """Documents kept as JSON-lines files under ``root``, one line per document; reading
     back keeps one document per ID, as an index does when a retry overwrites."""
 
     def __init__(self, root: str):
         self.root = root
 
-    def bulk(self, index: str, lines: list[tuple[str, str]]) -> None:
-        if not lines:
-            return
-        folder = os.path.join(self.root, index)
-        os.makedirs(folder, exist_ok=True)
-        with open(os.path.join(folder, f"{uuid.uuid4().hex}.jsonl"), "w", encoding="utf-8") as fh:
-            for action, source in lines:
-                doc_id = json.loads(action)["index"]["_id"]
-                fh.write(json.dumps({"_id": doc_id, "_source": source}, ensure_ascii=False) + "\n")
+    def append(self, lines: DataFrame, index: str) -> None:
+        document = F.struct(F.get_json_object("action", "$.index._id").alias("_id"), F.col("source").alias("_source"))
+        lines.select(F.to_json(document)).write.mode("append").text(f"{self.root}/{index}")
 
     def read(self, spark: SparkSession, index: str, fields: list[str]) -> DataFrame:
-        rows = spark.read.schema("_id string, _source string").json(os.path.join(self.root, index))
+        rows = spark.read.schema("_id string, _source string").json(f"{self.root}/{index}")
         schema = ", ".join(f"{f} string" for f in fields)
         docs = rows.select(F.col("_id").cast("bigint").alias("doc_id"), F.from_json("_source", schema).alias("_s"))
         return docs.select("doc_id", *[F.col(f"_s.{f}").alias(f) for f in fields]).dropDuplicates(["doc_id"])
@@ -61,6 +52,9 @@ class HttpSearchIndex:
 def index_documents(docs: DataFrame, index: str, client, id_col: str = "doc_id", batch: int = 5000) -> None:
     """Send every document to ``client`` in bulk requests of ``batch`` documents per task."""
     lines = bulk_lines(docs, index, id_col)
+    if isinstance(client, FileSearchIndex):
+        client.append(lines, index)
+        return
 
     def send(rows):
         buf = []

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import split_tokens, strict_long, trim_controls
-from eventlens.operators import fraud, ingest
+from eventlens.operators import fraud, ingest, ranking, windows
 from eventlens.operators.prefix import running_aggregate, row_number_by
 from eventlens.operators.visitors import sliding_distinct, sliding_distinct_approx
 
@@ -110,3 +110,14 @@ def test_row_number_by_is_dense_per_key(spark):
     for r in sorted(got, key=lambda r: r.seq):
         per_key[r.k] = per_key.get(r.k, 0) + 1
         assert r.rn == per_key[r.k]
+
+
+def test_top_pages_of_many_follow_few_through_the_windows(spark):
+    """Made-up views: four busy pages, two of which are busy in turns, among thousands that are seen once."""
+    views = spark.range(40000).selectExpr("timestamp_seconds(1709510400 + id % 60) AS event_time", "concat('/', id) AS url")
+    busy = spark.range(6000).selectExpr("timestamp_seconds(1709510400 + id % 60) AS event_time",
+                                        "concat('busy', id % 3 + CASE WHEN id % 60 > 30 THEN 1 ELSE 0 END) AS url")
+    rows = views.union(busy)
+    expected = ranking.top_n(windows.window_count(rows, ["url"], "event_time", "30 seconds", "5 seconds"), 3)
+    found = ranking.top_n_of_many(rows, "30 seconds", "5 seconds", 3)
+    assert sorted(found.collect()) == sorted(expected.collect())
