@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import interval_seconds
 from eventlens.operators.lateness import counted_window_ends, with_row_watermark
+from eventlens.operators.prefix import row_number_by
 from eventlens.session import path_exists
 from eventlens.streaming.runner import run_available
 
@@ -25,16 +26,16 @@ COUNT_SCHEMA = "window_end timestamp, url string, views long, batch_id long, day
 def corrected_lists(n: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The new top ``n`` of one window after each correcting row that changes it.
 
-    Rows without ``arrival_id`` hold counts to start from: those of the first ``n`` URLs and of every URL that is corrected.
+    Rows without ``arrival_id`` hold the list to start from; the others say how many views their URL then has.
     """
 
     def apply(rows: pd.DataFrame) -> pd.DataFrame:
         start = rows[rows["arrival_id"].isna()]
         views = dict(zip(start["url"], start["views"].astype(int)))
-        top = sorted(views, key=lambda u: (-views[u], u))[:n]
+        top = sorted(views, key=lambda u: (-views[u], u))
         out = []
-        for arrival, url in rows[rows["arrival_id"].notna()].sort_values("arrival_id")[["arrival_id", "url"]].itertuples(index=False):
-            views[url] = views.get(url, 0) + 1
+        for arrival, url, count in rows[rows["arrival_id"].notna()].sort_values("arrival_id")[["arrival_id", "url", "views"]].itertuples(index=False):
+            views[url] = int(count)
             # Only this URL has risen, so the others keep their order.
             top = sorted({*top, url}, key=lambda u: (-views[u], u))[:n]
             if url in top:
@@ -45,14 +46,20 @@ def corrected_lists(n: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 
 def window_updates(on_time: DataFrame, correcting: DataFrame, n: int) -> DataFrame:
-    """Corrected lists from ``on_time(window_end, url, views)`` counts and single ``correcting(window_end, url, arrival_id)`` rows."""
-    touched = correcting.select("window_end", "url").distinct().withColumn("corrected", F.lit(True))
-    counts = on_time.join(correcting.select("window_end").distinct(), "window_end").join(touched, ["window_end", "url"], "left")
+    """Corrected lists from ``on_time(window_end, url, views)`` counts and single ``correcting(window_end, url, arrival_id)`` rows.
+
+    The last count of a window's list never falls. Late rows that leave their URL below it change nothing, so only
+    the others are taken one by one.
+    """
+    counts = on_time.join(correcting.select("window_end").distinct(), "window_end")
     place = F.row_number().over(Window.partitionBy("window_end").orderBy(F.desc("views"), "url"))
-    start = counts.withColumn("place", place).filter((F.col("place") <= n) | F.col("corrected"))
-    start = start.select("window_end", "url", F.lit(None).cast("long").alias("arrival_id"), "views")
-    rows = start.unionByName(correcting.select("window_end", "url", "arrival_id", F.lit(1).cast("long").alias("views")))
-    return rows.groupBy("window_end").applyInPandas(corrected_lists(n), UPDATE_SCHEMA)
+    start = counts.withColumn("place", place).filter(F.col("place") <= n).select(
+        "window_end", "url", F.lit(None).cast("long").alias("arrival_id"), "views")
+    last = start.groupBy("window_end").agg(F.when(F.count("*") == n, F.min("views")).alias("last"))
+    late = row_number_by(correcting.select("window_end", "url", "arrival_id"), ["window_end", "url"], "arrival_id", "late")
+    late = late.join(on_time, ["window_end", "url"], "left").withColumn("views", F.coalesce("views", F.lit(0)) + F.col("late"))
+    late = late.join(last, "window_end", "left").filter(F.col("views") >= F.coalesce("last", F.lit(0)))
+    return start.unionByName(late.select(*start.columns)).groupBy("window_end").applyInPandas(corrected_lists(n), UPDATE_SCHEMA)
 
 
 def run_late_updates(spark: SparkSession, stream: DataFrame, root: str, prepare: Callable[[DataFrame], DataFrame], *, delay: str,
