@@ -1,50 +1,83 @@
 """Benchmark decontamination: passages of training texts that copy test items, edited or not.
 
-Every item is cut into runs of four words, and each of them is a seed: a passage that shares any run with an
-item is held against it, however many other texts copy the item whole. A Smith-Waterman alignment of their
-words scores each pair. Insertions, deletions and replaced words only lower the score.
+Rare runs of an item's words are its seeds: a passage that shares any of them with an item is held against it,
+however many other texts copy the item whole. A run of four words is rare if few different items hold it. Where
+it is a common phrase, longer runs around it are tried, up to as many words as a match needs: a passage that
+holds such a run copies the item, so it is a seed however common it is. The pairs to compare therefore grow with
+the texts and the matches, not with texts times items. A Smith-Waterman alignment of their words scores each
+pair. Insertions, deletions and replaced words only lower the score.
 
 Defined results for odd input: null and empty texts match nothing; items without an id or with fewer than four
-words are not searched; repeated rows give one result; an empty table on either side gives an empty result.
+words are not searched; items of equal text match the same texts; repeated rows give one result; an empty table
+on either side gives an empty result.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.shingles import rolling, word_hashes
+from eventlens.llm.shingles import MIX, word_hashes
 from eventlens.session import saved
 
 WORD = re.compile(r"\w+")
 RUN = 4
+# A run that more different items hold is a common phrase.
+RARE_ITEMS = 50
 # The filter that texts are first held against has this many bits, whatever the number of items.
 FILTER_BITS = 24
+INVERSE = np.uint64(pow(int(MIX), -1, 1 << 64))
 
 
 def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def item_runs(items: DataFrame) -> DataFrame:
-    """(item_id, place, run) for every run of four words of every item."""
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` consecutive word hashes; long runs take no longer than short ones."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * np.cumprod(np.full(len(words), MIX)))])
+    runs = (sums[length:] - sums[:-length]) * np.cumprod(np.full(len(words) - length + 1, INVERSE))
+    return (runs ^ (runs >> np.uint64(32))).astype(np.int64)
+
+
+def run_lengths(n_words: int, least_score: float) -> list[int]:
+    """Lengths of runs to try for an item, each half as long again; the last one is enough for a match."""
+    enough, lengths = max(RUN, math.ceil(least_score * n_words)), [RUN]
+    while lengths[-1] < enough:
+        lengths.append(min(enough, lengths[-1] * 3 // 2))
+    return lengths
+
+
+def item_runs(items: DataFrame, least_score: float) -> DataFrame:
+    """(item, length, place, run, enough) for the runs of every text of ``items(item, text)``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = words_of(text)
-                if len(words) >= RUN:
-                    runs = rolling(word_hashes(words), RUN).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array([item] * len(runs), pa.int64()), pa.array(np.arange(len(runs))), pa.array(runs)],
-                                                     names=["item_id", "place", "run"])
+                words = word_hashes(words_of(text))
+                lengths = run_lengths(len(words), least_score) if len(words) >= RUN else []
+                for length in lengths:
+                    runs = run_hashes(words, length)
+                    n = len(runs)
+                    yield pa.RecordBatch.from_pydict({"item": np.full(n, item), "length": np.full(n, length), "place": np.arange(n), "run": runs,
+                                                      "enough": np.full(n, length == lengths[-1])})
 
-    rows = items.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text")
-    return rows.mapInArrow(apply, "item_id long, place long, run long")
+    return items.select("item", "text").mapInArrow(apply, "item long, length long, place long, run long, enough boolean")
+
+
+def rare_runs(runs: DataFrame) -> DataFrame:
+    """(item, length, run) for each item's seeds: its rare runs, and those long enough for a match, that hold no shorter one."""
+    holders = runs.groupBy("run").agg(F.countDistinct("item").alias("holders"))
+    end = F.col("place") + F.col("length")
+    inside = Window.partitionBy("item").orderBy(F.desc("place"), "length").rowsBetween(Window.unboundedPreceding, -1)
+    rare = runs.join(holders, "run").where(F.col("enough") | (F.col("holders") <= RARE_ITEMS)).withColumn("next_end", F.min(end).over(inside))
+    return rare.where(F.col("next_end").isNull() | (F.col("next_end") > end)).select("item", "length", "run").distinct()
 
 
 def run_filter(runs: DataFrame) -> np.ndarray:
@@ -59,8 +92,8 @@ def run_filter(runs: DataFrame) -> np.ndarray:
     return table
 
 
-def passages(docs: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
-    """(doc_id, start, words, runs): the stretches of each text within ``reach`` words of a run that passes the filter."""
+def passages(docs: DataFrame, table: np.ndarray, lengths: list[int], reach: int) -> DataFrame:
+    """(doc_id, start, words, runs): the stretches of each text within ``reach`` words of a run, of one of ``lengths``, that passes the filter."""
     mask = np.int64((1 << FILTER_BITS) - 1)
 
     def passing(runs: np.ndarray) -> np.ndarray:
@@ -74,14 +107,18 @@ def passages(docs: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = words_of(text)
-                if len(words) < RUN:
-                    continue
-                runs = rolling(word_hashes(words), RUN).astype(np.int64)
-                if len(hits := passing(runs)):
-                    for part in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1):
-                        start = max(0, int(part[0]) - reach)
-                        stretch = " ".join(words[start : int(part[-1]) + RUN + reach])
-                        rows.append((doc_id, start, stretch, np.unique(runs[part]).tolist()))
+                hashes, hits = word_hashes(words), []
+                for length in lengths:
+                    if length <= len(words):
+                        runs = run_hashes(hashes, length)
+                        places = passing(runs)
+                        hits.append(np.stack([places, places + length, runs[places]]))
+                hits = np.concatenate(hits, axis=1) if hits else np.zeros((3, 0), np.int64)
+                if hits.size:
+                    hits = hits[:, np.argsort(hits[0], kind="stable")]
+                    for starts, ends, runs in np.split(hits, np.flatnonzero(np.diff(hits[0]) > 2 * reach) + 1, axis=1):
+                        start = max(0, int(starts[0]) - reach)
+                        rows.append((doc_id, start, " ".join(words[start : int(ends.max()) + reach]), np.unique(runs).tolist()))
             columns = list(zip(*rows)) or [[]] * 4
             types = (pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "start", "words", "runs"])
@@ -102,7 +139,7 @@ def align(item: np.ndarray, text: np.ndarray) -> float:
 
 
 def score_pairs(pairs: DataFrame, least_score: float) -> DataFrame:
-    """(doc_id, item_id, score) of those ``pairs(doc_id, item_id, words, text)`` that reach ``least_score``."""
+    """(doc_id, item, score) of those ``pairs(doc_id, item, words, text)`` that reach ``least_score``."""
 
     def score(passage: str, item: str) -> float:
         # No alignment scores more than the share of the item's words that the passage holds anywhere.
@@ -114,23 +151,29 @@ def score_pairs(pairs: DataFrame, least_score: float) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = np.array([score(*pair) for pair in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())], float)
-            scored = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores)], names=["doc_id", "item_id", "score"])
+            scored = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores)], names=["doc_id", "item", "score"])
             yield scored.filter(pa.array(scores >= least_score))
 
-    return pairs.select("doc_id", "item_id", "words", "text").mapInArrow(apply, "doc_id long, item_id long, score double")
+    return pairs.select("doc_id", "item", "words", "text").mapInArrow(apply, "doc_id long, item long, score double")
+
+
+def pairs_to_align(docs: DataFrame, items: DataFrame, least_score: float) -> DataFrame:
+    """(doc_id, item, words, text): each passage beside every text of ``items(item, text)`` with which it shares a seed."""
+    runs = saved(item_runs(items, least_score))
+    reach = runs.agg(F.max(F.col("place") + F.col("length"))).first()[0] or 0
+    seeds = saved(rare_runs(runs))
+    lengths = sorted(row.length for row in seeds.select("length").distinct().collect())
+    found = saved(passages(docs.select("doc_id", "text"), run_filter(seeds), lengths, reach))
+    pairs = found.select("doc_id", "start", F.explode("runs").alias("run")).join(seeds, "run").select("doc_id", "start", "item").distinct()
+    return pairs.join(found.select("doc_id", "start", "words"), ["doc_id", "start"]).join(items, "item")
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, least_score: float = 0.5) -> DataFrame:
     """(doc_id, item_id, score) for every text that copies at least ``least_score`` of a test item."""
-    items = items.select("item_id", "text").distinct()
-    runs = saved(item_runs(items))
-    reach = (runs.agg(F.max("place")).first()[0] or 0) + RUN
-    found = saved(passages(docs.select("doc_id", "text"), run_filter(runs), reach))
-    seeds = runs.select("item_id", "run").distinct()
-    pairs = found.select("doc_id", "start", F.explode("runs").alias("run")).join(seeds, "run").select("doc_id", "start", "item_id").distinct()
-    pairs = pairs.join(found.select("doc_id", "start", "words"), ["doc_id", "start"]).join(
-        items.select(F.col("item_id").cast("long"), "text"), "item_id")
-    return score_pairs(pairs, least_score).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
+    items = items.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), F.xxhash64("text").alias("item"), "text")
+    pairs = pairs_to_align(docs, items.select("item", "text").distinct(), least_score)
+    found = score_pairs(pairs, least_score).groupBy("doc_id", "item").agg(F.max("score").alias("score"))
+    return found.join(items.select("item", "item_id").distinct(), "item").groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
 def without_contamination(docs: DataFrame, items: DataFrame, least_score: float = 0.5) -> DataFrame:

@@ -280,6 +280,50 @@ def test_contamination_finds_edited_copies_beside_whole_ones(spark):
     assert {r.doc_id for r in found.collect()} == {0, 1, 2, 3, 4, 15, 16, 17}
 
 
+def test_common_phrases_pair_no_texts_but_copies_are_found(spark):
+    phrase = prose(5200, 8)
+
+    def around(seed, words):
+        # Words that no other text holds, so that only the phrase is shared.
+        return f"{' '.join(f'a{seed}b{k}' for k in range(words))} {phrase} {' '.join(f'c{seed}d{k}' for k in range(words))}"
+
+    def tables(n):
+        items = [(i, around(i, 12)) for i in range(n)]
+        rows = [(i, around(5000 + i, 40), "en", "s") for i in range(n)]
+        rows += [(10_000 + i, f"{prose(i, 50)} {edited(items[i][1], 7)}", "en", "s") for i in range(0, n, 20)]
+        return documents(spark, rows), spark.createDataFrame(items, "item long, text string")
+
+    for n in (100, 200):
+        docs, items = tables(n)
+        assert contamination.pairs_to_align(docs, items, 0.5).count() == n // 20
+        found = contamination.find_contamination(docs, items.withColumnRenamed("item", "item_id"))
+        assert {(r.doc_id, r.item_id) for r in found.collect()} == {(10_000 + i, i) for i in range(0, n, 20)}
+
+
+def test_items_made_of_common_phrases_are_found(spark):
+    # All items hold the same long stretch, so each text that copies it copies half of every item.
+    stretch = prose(5300, 20)
+    items = spark.createDataFrame([(i, f"{stretch} {prose(6000 + i, 8)}") for i in range(60)], "item_id long, text string")
+    found = contamination.find_contamination(documents(spark, [(1, f"{prose(1, 30)} {stretch} {prose(2, 30)}", "en", "s")]), items)
+    assert found.count() == 60
+
+
+def test_contamination_equals_alignment_of_all_pairs(spark):
+    pick = random.Random(8)
+    items = [(i, prose(6000 + i, pick.randrange(12, 60))) for i in range(30)]
+    rows = []
+    for i in range(60):
+        words = items[i % 30][1].split(" ")
+        for _ in range(pick.randrange(len(words) // 4)):
+            words[pick.randrange(len(words))] = "other"
+        rows.append((i, f"{prose(i, 60)} {' '.join(words)} {prose(i + 70, 60)}", "en", "s"))
+    found = contamination.find_contamination(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    hashes = lambda text: contamination.word_hashes(contamination.words_of(text))
+    wanted = {(d, i) for d, text, *_ in rows for i, item in items if contamination.align(hashes(item), hashes(text)) >= 0.5}
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert got <= wanted and len(got) >= 0.98 * len(wanted)
+
+
 def test_alignment_equals_full_table():
     pick = random.Random(5)
     for _ in range(30):
