@@ -173,6 +173,13 @@ def parse_sensor_datetime(messages: DataFrame, zone: str = "UTC", id_col: str =
     return df.withColumn(ERROR, error).drop("_bad_json")
 
 
+def parse_site_signs(messages: DataFrame) -> DataFrame:
+    """``site, published_at`` of each message; the site is empty unless the message is a JSON object that names one as text."""
+    site = _get(F.col("_v"), "$.site", "variant")
+    text = F.when(F.schema_of_variant(site) == "STRING", _get(F.col("_v"), "$.site", "string"))
+    return messages.select("published_at", _json(F.col("value")).alias("_v")).select(F.coalesce(text, F.lit("")).alias("site"), "published_at")
+
+
 def parse_sensor_epoch(messages: DataFrame, local_offset: str = "+08:00", id_col: str = "record_id") -> DataFrame:
     """JSON readings with every value quoted: ``timestamp`` (epoch ms), ``countryCode``, ``temperature``.
 

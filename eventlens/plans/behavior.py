@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.bitmap import DEFAULT_BITS, count_bits, merge_bits, set_bits
 from eventlens.functions.time import floor_to, utc_day
-from eventlens.operators import ingest, journeys, visitors
+from eventlens.operators import ingest, journeys, together, visitors
 from eventlens.plans.sqlparts import PAGE_VIEWS, USER_BEHAVIOR
 from eventlens.session import run_folder, saved, use_utc
 from eventlens.sinks.kv import FileKeyValueStore, publish_hash
@@ -57,6 +57,13 @@ def visitor_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.daily_retention(page_views(spark, data_dir))
 
 
+def products_viewed_together(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """For each product the ``top`` others most often viewed in the same session, to recommend beside it."""
+    use_utc(spark)
+    found = together.often_together(page_views(spark, data_dir), ["user_id", "session_id"], "product_id", top)
+    return found.withColumnsRenamed({"partner": "other_product_id", "groups": "sessions"})
+
+
 def hourly_uv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct users with a page view per UTC hour."""
     use_utc(spark)
@@ -320,6 +327,13 @@ SELECT cohort_day, (day - cohort_day)::INTEGER AS day_offset, count(*) AS users,
 FROM v JOIN c USING (user_id) JOIN s USING (cohort_day) GROUP BY cohort_day, day_offset
 """
 
+PRODUCTS_VIEWED_TOGETHER_SQL = f"""
+WITH v AS (SELECT DISTINCT user_id, session_id, product_id FROM ({PAGE_VIEWS})),
+n AS (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS sessions
+      FROM v a JOIN v b ON a.user_id = b.user_id AND a.session_id = b.session_id AND a.product_id <> b.product_id GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY sessions DESC, other_product_id) AS rank FROM n QUALIFY rank <= 10
+"""
+
 ABANDONED_CARTS_SQL = f"""
 WITH b AS ({USER_BEHAVIOR})
 SELECT DISTINCT user_id, product_id, event_time AS added_at FROM b c

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import bucket_end
 from eventlens.operators import ingest, lateness, sensors, windows
-from eventlens.plans.sqlparts import SENSOR_DT, SENSOR_EPOCH
+from eventlens.plans.sqlparts import SENSOR_DT, SENSOR_EPOCH, SITE_SIGNS
 from eventlens.session import run_folder, use_utc
 from eventlens.sinks import jdbc
 from eventlens.sinks.kv import FileKeyValueStore, publish_hash
@@ -243,6 +243,21 @@ def sensor_threshold_stream(spark: SparkSession, data_dir: str, threshold: float
     return spark.read.schema(f"{keyed.LOW_OUT}, batch_id long").parquet(f"{root}/alerts").drop("batch_id")
 
 
+def sensor_site_outages(spark: SparkSession, data_dir: str, hours: int = 6, root: str | None = None, source: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sites that sent nothing for more than ``hours``, as a restartable stream over messages in order of publishing.
+
+    ``<root>/reports`` gets a row without an end while a site is silent and one with its end when it sends again.
+    Returns one row per outage with what is known of it so far.
+    """
+    use_utc(spark)
+    root = root or run_folder(spark, "sensor_site_outages")
+    stream = read_table_stream(spark, source or table_path(data_dir, EPOCH_TABLE), max_files_per_trigger)
+    keyed.run_carried(spark, stream, keyed.silences(hours), ingest.parse_site_signs, f"{root}/checkpoint", f"{root}/reports")
+    reports = spark.read.schema(f"{keyed.SILENCE_OUT}, batch_id long").parquet(f"{root}/reports")
+    return reports.groupBy("site", "silent_from").agg(F.max("silent_until").alias("silent_until"))
+
+
 HOUR_FOLDER = "yyyy-MM-dd--HH"
 
 
@@ -421,6 +436,12 @@ WHERE wm IS NULL OR epoch_us(wm) < epoch_us(date_trunc('hour', event_time) + INT
 GROUP BY 1, 2, 3
 """
 
+SENSOR_SITE_OUTAGES_SQL = f"""
+SELECT site, sent AS silent_from, next_sent AS silent_until
+FROM (SELECT site, sent, lead(sent) OVER (PARTITION BY site ORDER BY sent) AS next_sent FROM ({SITE_SIGNS}) WHERE site <> '')
+WHERE epoch_us(coalesce(next_sent, (SELECT max(sent) FROM ({SITE_SIGNS})))) - epoch_us(sent) > 6 * 3600000000
+"""
+
 SENSOR_ALERT_EPISODES_SQL = f"""
 SELECT country, min(record_id) AS first_record_id, arg_min(event_time, record_id) AS first_event_time,
        arg_min(temperature, record_id) AS first_temperature, max(record_id) AS last_record_id,

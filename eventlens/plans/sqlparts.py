@@ -71,6 +71,12 @@ SELECT record_id, event_time, event_time + INTERVAL 8 HOUR AS local_time, countr
 ) WHERE event_time IS NOT NULL AND country IS NOT NULL AND temperature IS NOT NULL
 """
 
+# When each message of a site was published; a message that names no site has none.
+SITE_SIGNS = f"""
+SELECT timezone('UTC', published_at) AS sent, CASE WHEN json_type(j, '$.site') = 'VARCHAR' THEN json_extract_string(j, '$.site') END AS site
+FROM (SELECT published_at, {_JSON} AS j FROM sensor_epoch_json)
+"""
+
 ENVELOPES = f"""
 SELECT record_id, timezone('UTC', published_at) AS published_at, json_extract_string(j, '$.dt') AS dt,
        json_extract_string(j, '$.countryCode') AS country_code, json_extract(j, '$.data') AS data

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators import keyed, sensors
@@ -21,6 +21,7 @@ from eventlens.streaming.runner import run_available
 SUM_OUT = "seq long, key long, total long"
 AVG_OUT = "key long, block long, avg double"
 BATCH_OUT = "key long, batch_no long, items array<struct<seq:long,value:long>>"
+SILENCE_OUT = "site string, silent_from timestamp, silent_until timestamp"
 LOW_OUT = "record_id long, country string, temperature double, last_low double"
 # Every so many micro-batches the state of all keys is written, so that older folders need not be read.
 FULL_STATE_EVERY = 20
@@ -28,13 +29,17 @@ FULL_STATE_EVERY = 20
 
 @dataclass
 class CarriedJob:
-    """How a micro-batch is joined with what its keys carry, and what comes out and is carried on."""
+    """How a micro-batch is joined with what its keys carry, and what comes out and is carried on.
+
+    Keys without a row in a micro-batch take part only if ``every_key`` is set; all of them are then carried on.
+    """
 
     key: str
     state: str
     combine: Callable[[DataFrame, DataFrame], DataFrame]
     results: Callable[[DataFrame], DataFrame]
     carry: Callable[[DataFrame], DataFrame]
+    every_key: bool = False
 
 
 def run_carried(spark: SparkSession, stream: DataFrame, job: CarriedJob, prepare: Callable[[DataFrame], DataFrame],
@@ -54,7 +59,8 @@ def run_carried(spark: SparkSession, stream: DataFrame, job: CarriedJob, prepare
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows, earlier = prepare(batch), state_before(batch_id)
-        combined = job.combine(rows, earlier.join(rows.select(job.key).distinct(), job.key, "left_semi")).persist()
+        held = earlier if job.every_key else earlier.join(rows.select(job.key).distinct(), job.key, "left_semi")
+        combined = job.combine(rows, held).persist()
         try:
             job.results(combined).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
             state = job.carry(combined).select(*columns)
@@ -123,3 +129,34 @@ def prior_lows(threshold: float = sensors.THRESHOLD) -> CarriedJob:
         lambda both: sensors.prior_low(both, ["country"], "record_id", threshold).select("record_id", "country", "temperature", "last_low"),
         lambda both: both.filter(~sensors.is_high("temperature", threshold)).groupBy("country").agg(latest).select("country", "s.*"),
     )
+
+
+def silences(hours: int = 6) -> CarriedJob:
+    """Stretches of more than ``hours`` without a sign of a site, from ``site, published_at``.
+
+    One that still lasts at the latest message is reported once without an end, and again with its end when the
+    site sends. An empty site stands for messages that are no sign but show how late it is. Signs that are closer
+    together than ``hours`` need no comparison, so each site is first reduced to a few rows in every task.
+    """
+    limit = hours * 3_600_000_000
+
+    def us(name: str) -> Column:
+        return F.unix_micros(name)
+
+    def combine(rows: DataFrame, carried: DataFrame) -> DataFrame:
+        slots = rows.filter(F.col("published_at").isNotNull()).groupBy("site", F.floor(us("published_at") / limit).alias("slot")).agg(
+            F.min("published_at").alias("first"), F.max("published_at").alias("last"))
+        return _with_carried(slots.drop("slot"), carried.withColumn("first", F.col("last")))
+
+    def results(both: DataFrame) -> DataFrame:
+        signs = both.filter("site <> ''")
+        before = F.lag("last").over(Window.partitionBy("site").orderBy("first", "last"))
+        ended = signs.select("site", before.alias("silent_from"), F.col("first").alias("silent_until"))
+        ended = ended.filter(us("silent_until") - us("silent_from") > limit)
+        clock = both.agg(F.max("last").alias("now"), F.max(F.when(~F.col("fresh"), F.col("last"))).alias("earlier"))
+        lasting = signs.groupBy("site").agg(F.max("last").alias("silent_from")).join(clock, us("now") - us("silent_from") > limit)
+        lasting = lasting.filter(F.col("earlier").isNull() | (us("earlier") - us("silent_from") <= limit))
+        return ended.unionByName(lasting.select("site", "silent_from", F.lit(None).cast("timestamp").alias("silent_until")))
+
+    return CarriedJob("site", "site string, last timestamp", combine, results,
+                      lambda both: both.groupBy("site").agg(F.max("last").alias("last")), every_key=True)

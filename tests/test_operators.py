@@ -5,12 +5,13 @@ Every line and reading below is made up for the test.
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import split_tokens, strict_long, trim_controls
-from eventlens.operators import fraud, ingest, ranking, windows
+from eventlens.operators import fraud, ingest, ranking, together, windows
 from eventlens.operators.prefix import running_aggregate, row_number_by
 from eventlens.operators.visitors import sliding_distinct, sliding_distinct_approx
 
@@ -121,3 +122,16 @@ def test_top_pages_of_many_follow_few_through_the_windows(spark):
     expected = ranking.top_n(windows.window_count(rows, ["url"], "event_time", "30 seconds", "5 seconds"), 3)
     found = ranking.top_n_of_many(rows, "30 seconds", "5 seconds", 3)
     assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_partners_of_large_groups_equal_brute_force(spark):
+    pick = random.Random(3)
+    groups = [pick.sample(range(40), pick.choice([1, 2, 3, 4, 25])) for _ in range(30)] + [list(range(30, 80))] * 2
+    rows = spark.createDataFrame([(g, i) for g, items in enumerate(groups) for i in items + items[:1]], "g int, i long")
+    counts = Counter((a, b) for items in groups for a in items for b in items if a != b)
+    wanted = set()
+    for a in range(80):
+        best = sorted((-n, b) for (x, b), n in counts.items() if x == a)[:10]
+        wanted |= {(a, rank, b, -n) for rank, (n, b) in enumerate(best, 1)}
+    for large in (1000, 4, 0):
+        assert {tuple(r) for r in together.often_together(rows, ["g"], "i", 10, large).collect()} == wanted

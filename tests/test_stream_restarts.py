@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows, duck_for
 STREAMS = [
     (access.text_scan, "access_log_lines", "arrival_id"),
     (sensors.sensor_hourly_count_upsert, "sensor_epoch_json", "record_id"),
+    (sensors.sensor_site_outages, "sensor_epoch_json", "record_id"),
     (access.hot_pages_stream, "access_log_lines", "arrival_id"),
     (access.hot_pages_late_updates, "rush_log_lines", "arrival_id"),
     (behavior.hourly_uv_stream, "behavior_lines", "arrival_id"),
