@@ -67,7 +67,7 @@ def site_lookup_scan(spark: SparkSession, data_dir: str, url: str | None = None,
 
     Reads the relational table over JDBC when ``url`` is given, else the table of that name.
     """
-    sites = jdbc.read(spark, url, table) if url else read_table(spark, data_dir, table)
+    sites = jdbc.read_in_ranges(spark, url, table, "data_scope_key") if url else read_table(spark, data_dir, table)
     return (sites.filter(F.col("data_scope_key").isNotNull()).groupBy("data_scope_key")
             .agg(F.max("site_display_name").alias("site_display_name")))
 
@@ -421,7 +421,8 @@ def queue_to_list_store(spark: SparkSession, data_dir: str, key: str = "f", stor
     source = read_table_stream(spark, table_path(data_dir, ENVELOPES_TABLE), max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        push_list(batch.filter(F.col("value").isNotNull()).select("value", F.col("record_id").alias("version")), store, key)
+        push_list(batch.filter(F.col("value").isNotNull()).select("value", F.col("record_id").alias("version")), store, key,
+                  batch_id=batch_id)
 
     run_available(source, checkpoint, sink=each_batch)
     return store.read_list(spark, key)

@@ -24,6 +24,10 @@ class FileKeyValueStore:
     def append(self, rows: DataFrame, kind: str, name: str) -> None:
         rows.write.mode("append").parquet(f"{self.root}/{kind}/{name}")
 
+    def put_batch(self, rows: DataFrame, key: str, batch_id: int) -> None:
+        """Push a micro-batch of a stream to a list; one that is replayed takes the place of its first try."""
+        rows.write.mode("overwrite").parquet(f"{self.root}/list/{key}/batch_id={batch_id}")
+
     def read_hash(self, spark: SparkSession, hash_name: str) -> DataFrame:
         """The hash as it stands: per field, the value of the write with the highest version."""
         rows = spark.read.schema("field string, value string, version bigint").parquet(f"{self.root}/hash/{hash_name}")
@@ -78,7 +82,7 @@ def publish_hash(df: DataFrame, store, hash_name: str) -> None:
     last.foreachPartition(lambda rows: store.hset(hash_name, ((r["field"], r["value"], r["version"]) for r in rows)))
 
 
-def push_list(df: DataFrame, store, key: str, order_col: str = "version") -> None:
+def push_list(df: DataFrame, store, key: str, order_col: str = "version", batch_id: int = 0) -> None:
     """``LPUSH key value`` for each row of ``value, version`` in version order.
 
     A Redis list is one key, so the pushes are ordered by version: rows are range-partitioned
@@ -86,7 +90,7 @@ def push_list(df: DataFrame, store, key: str, order_col: str = "version") -> Non
     """
     rows = df.select("value", F.col(order_col).alias("version"))
     if isinstance(store, FileKeyValueStore):
-        store.append(rows, "list", key)
+        store.put_batch(rows, key, batch_id)
         return
     ordered = rows.repartitionByRange("version").sortWithinPartitions("version")
     rdd = ordered.rdd
