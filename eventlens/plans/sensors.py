@@ -19,6 +19,7 @@ from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.streaming import keyed
 from eventlens.streaming.final_windows import FinalWindowJob, with_watermark_from
 from eventlens.streaming.runner import run_available
+from eventlens.streaming.timed_counts import run_tick_counts
 
 DT_TABLE = "sensor_dt_json"
 EPOCH_TABLE = "sensor_epoch_json"
@@ -243,6 +244,21 @@ def sensor_threshold_stream(spark: SparkSession, data_dir: str, threshold: float
     return spark.read.schema(f"{keyed.LOW_OUT}, batch_id long").parquet(f"{root}/alerts").drop("batch_id")
 
 
+def hourly_count_ticks(spark: SparkSession, data_dir: str, delay: str = "1 hour", root: str | None = None, source: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """A country's readings so far in the hour, reported by a restartable stream every 10 seconds of event time that bring readings.
+
+    Ticks that end within ``delay`` of the latest reading are still open and not reported yet. Equals
+    ``window_running_count(every="10 seconds")`` for the others.
+    """
+    use_utc(spark)
+    root = root or run_folder(spark, "hourly_count_ticks")
+    stream = read_table_stream(spark, source or table_path(data_dir, EPOCH_TABLE), max_files_per_trigger)
+    readings = ingest.good_rows(ingest.parse_sensor_epoch(stream)).select("country", "event_time")
+    run_tick_counts(readings, "country", f"{root}/checkpoint", f"{root}/counts", delay)
+    return spark.read.schema("key string, window_end timestamp, tick_end timestamp, count long").parquet(f"{root}/counts").withColumnRenamed("key", "country")
+
+
 def sensor_site_outages(spark: SparkSession, data_dir: str, hours: int = 6, root: str | None = None, source: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Sites that sent nothing for more than ``hours``, as a restartable stream over messages in order of publishing.

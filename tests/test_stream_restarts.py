@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.plans import access, behavior, clicks, envelopes, keyed, sensors
 from eventlens.sinks import jdbc
@@ -81,3 +82,16 @@ def test_replayed_batches_are_counted_once(spark):
     for stream, batch, total in [("a", 0, 5), ("a", 0, 5), ("a", 1, 10), ("a", 1, 10), ("a", 4, 15), ("b", 0, 5), ("b", 1, 10)]:
         sensors.add_counts(counts, url, "COUNTS", stream, batch)
         assert [r["count"] for r in jdbc.read(spark, url, "COUNTS").collect()] == [total]
+
+
+def test_ticks_of_a_resumed_stream_equal_the_batch_counts(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="ticks-")
+    os.makedirs(f"{work}/landing")
+    latest = sensors.readings_epoch(spark, small_dir).agg(F.max("event_time")).first()[0]
+    for i, part in enumerate(split_by(pq.read_table(os.path.join(small_dir, "sensor_epoch_json.parquet")), "record_id", 3)):
+        pq.write_table(part, f"{work}/landing/part-{i}.parquet")
+        found = sensors.hourly_count_ticks(spark, small_dir, "2 days", f"{work}/job", f"{work}/landing", 1)
+    columns = ["country", "window_end", "tick_end", "count"]
+    wanted = sensors.window_running_count(spark, small_dir, every="10 seconds").select(columns)
+    wanted = wanted.filter(F.col("tick_end") <= F.lit(latest) - F.expr("INTERVAL 2 DAYS"))
+    assert sorted(map(tuple, found.select(columns).collect())) == sorted(map(tuple, wanted.collect())) != []
