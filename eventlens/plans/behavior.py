@@ -13,6 +13,7 @@ from eventlens.session import run_folder, saved, use_utc
 from eventlens.sinks.kv import FileKeyValueStore, publish_hash
 from eventlens.sources.tables import read_table, read_table_stream, table_path
 from eventlens.streaming.final_windows import FinalWindowJob, run_final_windows
+from eventlens.streaming.sliding_visitors import run_sliding_distinct
 
 TABLE = "behavior_lines"
 PAGE_VIEW = "P"
@@ -246,6 +247,25 @@ def hourly_uv_stream(spark: SparkSession, data_dir: str, delay: str = "10 second
     return job.read_results(spark, "window_end timestamp, uv bigint")
 
 
+def daily_uv_sliding_stream(spark: SparkSession, data_dir: str, delay: str = "1 hour", root: str | None = None, source: str | None = None,
+                            max_files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
+    """Estimated distinct page-viewing users per one-day window sliding by a minute, as a restartable stream.
+
+    A window is appended once the watermark, ``delay`` behind the newest view, passes its end. Views that come after the
+    watermark has passed their minute count in no window. Returns the windows so far: ``window_end, uv``.
+    """
+    use_utc(spark)
+    job = FinalWindowJob(root or run_folder(spark, "daily_uv_sliding_stream"))
+    stream = read_table_stream(spark, source or table_path(data_dir, TABLE), max_files_per_trigger)
+
+    def views(batch: DataFrame) -> DataFrame:
+        good = ingest.good_rows(ingest.parse_user_behavior(batch))
+        return good.filter(F.col("behavior") == PAGE_VIEW).select("arrival_id", "event_time", "user_id")
+
+    return run_sliding_distinct(spark, stream, job, views, time_col="event_time", order_col="arrival_id", member="user_id", delay=delay,
+                                size="1 day", slide="60 seconds", end_of_input=end_of_input)
+
+
 # Reference SQL (DuckDB).
 
 INGEST_USER_BEHAVIOR_SQL = USER_BEHAVIOR

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import utc_day
 from eventlens.operators import fraud, ingest
 from eventlens.plans.sqlparts import AD_CLICKS
-from eventlens.session import path_exists, run_folder, use_utc
+from eventlens.session import run_folder, use_utc
 from eventlens.sources.tables import read_table, read_table_stream, table_path
+from eventlens.streaming.batch_table import BatchTable
 from eventlens.streaming.runner import run_available
 
 TABLE = "ad_click_lines"
@@ -21,7 +22,7 @@ BAD_LINE_SCHEMA = "arrival_id bigint, value string, error string"
 WARNING_SCHEMA = "user_id bigint, ad_id bigint, day date, event_time timestamp, arrival_id bigint, message string"
 RESTATEMENT_SCHEMA = ("file_id bigint, day date, clicks_before bigint, clicks_after bigint, passed_before bigint, "
                       "passed_after bigint")
-COUNT_SCHEMA = "user_id bigint, ad_id bigint, clicks bigint, batch_id bigint, day date"
+COUNT_SCHEMA = "user_id bigint, ad_id bigint, clicks bigint, day date"
 
 
 def parsed_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +155,11 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*names)
 
 
+def total_clicks(counts: DataFrame) -> DataFrame:
+    """Clicks per user, ad and day from the counts of several batches or files."""
+    return counts.groupBy("user_id", "ad_id", "day").agg(F.sum("clicks").alias("clicks"))
+
+
 def ad_click_fraud_stream(spark: SparkSession, data_dir: str, n: int = 100, root: str | None = None,
                           source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The daily click cap and blacklist as a restartable stream.
@@ -161,29 +167,25 @@ def ad_click_fraud_stream(spark: SparkSession, data_dir: str, n: int = 100, root
     Each micro-batch numbers its clicks per user, ad and UTC day in arrival order and adds the counts
     that earlier batches left for those days. Clicks 1 to ``n`` are written to ``<root>/passed``, the
     warning raised by click ``n + 1`` to ``<root>/warnings`` and the batch's own counts to ``<root>/counts``,
-    all per batch id, so that a replayed batch replaces its output. Counts are partitioned by day and only
+    all per batch, so that a replayed batch replaces its output. Counts are partitioned by day and only
     the days of a batch are read, so a click counts however late it comes. Returns the passing clicks.
     """
     use_utc(spark)
     root = _stream_folders(spark, "ad_click_fraud_stream", root)
     stream = read_table_stream(spark, source or table_path(data_dir, TABLE), max_files_per_trigger)
     keys = ["user_id", "ad_id", "day"]
+    counts = BatchTable(spark, f"{root}/counts", COUNT_SCHEMA, "day")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         numbered = fraud.number_clicks(ingest.good_rows(ingest.parse_ad_clicks(batch))).persist()
         try:
             days = [r["day"] for r in numbered.select("day").distinct().collect()]
-            total = numbered
-            if path_exists(spark, f"{root}/counts"):
-                earlier = spark.read.schema(COUNT_SCHEMA).parquet(f"{root}/counts").filter(
-                    F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-                earlier = earlier.groupBy(*keys).agg(F.sum("clicks").alias("earlier"))
-                number = F.col(fraud.CLICK_NO) + F.coalesce("earlier", F.lit(0))
-                total = numbered.join(earlier, keys, "left").withColumn(fraud.CLICK_NO, number)
+            earlier = total_clicks(counts.before(batch_id).filter(F.col("day").isin(days))).withColumnRenamed("clicks", "earlier")
+            number = F.col(fraud.CLICK_NO) + F.coalesce("earlier", F.lit(0))
+            total = numbered.join(earlier, keys, "left").withColumn(fraud.CLICK_NO, number)
             for name, rows in (("passed", fraud.passing(total, n).select(*CLICK_COLUMNS)), ("warnings", fraud.warnings(total, n))):
                 rows.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
-            counts = numbered.groupBy(*keys).agg(F.count("*").alias("clicks"))
-            counts.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{root}/counts/batch_id={batch_id}")
+            counts.add(numbered.groupBy(*keys).agg(F.count("*").alias("clicks")), batch_id, total_clicks)
         finally:
             numbered.unpersist()
 
@@ -202,23 +204,19 @@ def click_day_restatements(spark: SparkSession, data_dir: str, n: int = 100, roo
     use_utc(spark)
     root = _stream_folders(spark, "click_day_restatements", root)
     stream = read_table_stream(spark, source or table_path(data_dir, "ad_click_files"), max_files_per_trigger)
-    pair = ["day", "user_id", "ad_id"]
+    known = BatchTable(spark, f"{root}/counts", COUNT_SCHEMA, "day")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parse_ad_clicks(batch, keep_value=True).persist()
         ingest.set_aside(parsed, "arrival_id", f"{root}/quarantine/batch_id={batch_id}", "overwrite")
         files = batch.select("arrival_id", "file_id")
         rows = ingest.good_rows(parsed).join(files, "arrival_id").withColumn("day", utc_day(F.col("event_time")))
-        counts = rows.groupBy("file_id", *pair).agg(F.count("*").alias("clicks")).persist()
+        counts = rows.groupBy("file_id", "day", "user_id", "ad_id").agg(F.count("*").alias("clicks")).persist()
         try:
-            earlier = spark.createDataFrame([], COUNT_SCHEMA)
-            if path_exists(spark, f"{root}/counts"):
-                days = [r["day"] for r in counts.select("day").distinct().collect()]
-                earlier = spark.read.schema(COUNT_SCHEMA).parquet(f"{root}/counts").filter(
-                    F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+            days = [r["day"] for r in counts.select("day").distinct().collect()]
+            earlier = known.before(batch_id).filter(F.col("day").isin(days))
             fraud.restated_days(counts, earlier, n).write.mode("overwrite").parquet(f"{root}/restatements/batch_id={batch_id}")
-            counts.groupBy(*pair).agg(F.sum("clicks").alias("clicks")).repartition("day").write.mode("overwrite").partitionBy(
-                "day").parquet(f"{root}/counts/batch_id={batch_id}")
+            known.add(total_clicks(counts), batch_id, total_clicks)
         finally:
             counts.unpersist()
             parsed.unpersist()

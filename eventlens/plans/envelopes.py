@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import bucket_end, utc_day
 from eventlens.operators import enrich, ingest, redelivery
 from eventlens.plans.sqlparts import ELEMENTS, ENVELOPES, FLAT_ELEMENTS
-from eventlens.session import path_exists, run_folder, saved, use_utc
+from eventlens.session import run_folder, saved, use_utc
 from eventlens.sinks import jdbc
 from eventlens.sinks.kv import FileKeyValueStore, push_list
 from eventlens.sinks.topic import FileTopic
 from eventlens.sources.partitioned_topic import MESSAGES, read_topic_stream
 from eventlens.sources.tables import read_table, read_table_stream, table_path
+from eventlens.streaming.batch_table import BatchTable
 from eventlens.streaming.runner import run_available
 
 ENVELOPES_TABLE = "score_envelopes"
@@ -314,7 +315,7 @@ def area_backfill_corrections(spark: SparkSession, data_dir: str, topic=None) ->
     return found.drop("value")
 
 
-SEEN_SCHEMA = "value_hash binary, sent_us bigint, record_id bigint, batch_id bigint, day date"
+SEEN_SCHEMA = "value_hash binary, sent_us bigint, record_id bigint, day date"
 
 
 def score_topic_landing(spark: SparkSession, data_dir: str, root: str | None = None, source: str | None = None,
@@ -330,22 +331,20 @@ def score_topic_landing(spark: SparkSession, data_dir: str, root: str | None = N
     root = root or run_folder(spark, "score_topic_landing")
     stream = read_table_stream(spark, source or table_path(data_dir, ENVELOPES_TABLE), max_files_per_trigger)
     day = utc_day(F.col("published_at")).alias("day")
+    seen = BatchTable(spark, f"{root}/seen", SEEN_SCHEMA, "day")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("record_id", "published_at", day, "value").persist()
         try:
             own = rows.filter(F.col("value").isNotNull()).select(
                 F.unhex(F.sha2("value", 256)).alias("value_hash"), F.unix_micros("published_at").alias("sent_us"), "record_id", "day")
-            known = own
-            if path_exists(spark, f"{root}/seen"):
-                first, last = rows.agg(F.min("day"), F.max("day")).first()
-                around = F.col("day").between(F.date_sub(F.lit(first), 1), F.date_add(F.lit(last), 1))
-                earlier = spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/seen").filter(around & (F.col("batch_id") < batch_id))
-                known = own.unionByName(earlier.drop("batch_id"))
+            first, last = rows.agg(F.min("day"), F.max("day")).first()
+            around = F.col("day").between(F.date_sub(F.lit(first), 1), F.date_add(F.lit(last), 1))
+            known = own.unionByName(seen.before(batch_id).filter(around))
             again = redelivery.repeated_within(known, "value_hash", "sent_us", "record_id", minutes * 60_000_000)
             rows.join(again, "record_id", "left_anti").repartition("day").write.mode("overwrite").partitionBy("day").parquet(
                 f"{root}/messages/batch_id={batch_id}")
-            own.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{root}/seen/batch_id={batch_id}")
+            seen.add(own, batch_id)
         finally:
             rows.unpersist()
 

@@ -13,14 +13,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import interval_seconds
-from eventlens.operators.lateness import counted_window_ends, with_row_watermark
+from eventlens.operators.lateness import counted_window_ends
 from eventlens.operators.prefix import row_number_by
-from eventlens.session import path_exists
+from eventlens.streaming.batch_table import BatchTable
+from eventlens.streaming.final_windows import FinalWindowJob, with_watermark_from
 from eventlens.streaming.runner import run_available
 
 UPDATE_SCHEMA = "window_end timestamp, arrival_id long, rank int, url string, views long"
-COUNT_SCHEMA = "window_end timestamp, url string, views long, batch_id long, day date"
+COUNT_SCHEMA = "window_end timestamp, url string, views long, day date"
 
 
 def corrected_lists(n: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -62,22 +62,23 @@ def window_updates(on_time: DataFrame, correcting: DataFrame, n: int) -> DataFra
     return start.unionByName(late.select(*start.columns)).groupBy("window_end").applyInPandas(corrected_lists(n), UPDATE_SCHEMA)
 
 
+def total_views(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_end", "url", "day").agg(F.sum("views").alias("views"))
+
+
 def run_late_updates(spark: SparkSession, stream: DataFrame, root: str, prepare: Callable[[DataFrame], DataFrame], *, delay: str,
                      size: str, slide: str, lateness: str, n: int) -> DataFrame:
     """Run ``stream`` to the end of its available input and return all corrected lists so far.
 
     ``prepare`` gives ``arrival_id, event_time, url``. Under ``root``, ``updates`` holds the lists, ``late`` the rows too late
-    for all their windows, and ``counts`` and ``marks`` what later batches need, all per batch id and replaced on replay.
+    for all their windows, and ``counts`` and ``marks`` what later batches need, all per batch and replaced on replay.
     """
-    delay_us = interval_seconds(delay) * 1_000_000
-    day = F.to_date("window_end").alias("day")
+    job, day = FinalWindowJob(root), F.to_date("window_end")
+    counts = BatchTable(spark, f"{root}/counts", COUNT_SCHEMA, "day")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = with_row_watermark(prepare(batch), "event_time", "arrival_id", delay)
-        if path_exists(spark, f"{root}/marks"):
-            marks = spark.read.schema("newest long, batch_id long").parquet(f"{root}/marks").filter(F.col("batch_id") < batch_id)
-            if (newest := marks.agg(F.max("newest")).first()[0]) is not None:
-                rows = rows.withColumn("watermark", F.greatest("watermark", F.timestamp_micros(F.lit(newest - delay_us))))
+        prior = job.prior_mark(spark, batch_id)
+        rows = with_watermark_from(prior, prepare(batch), "event_time", "arrival_id", delay)
         rows = rows.withColumn("ends", counted_window_ends("event_time", "watermark", size, slide, lateness))
         rows = rows.withColumn("on_time", counted_window_ends("event_time", "watermark", size, slide)).persist()
         try:
@@ -85,19 +86,15 @@ def run_late_updates(spark: SparkSession, stream: DataFrame, root: str, prepare:
                 f"{root}/late/batch_id={batch_id}")
             on_time = rows.select("url", F.explode("on_time").alias("window_end")).groupBy("window_end", "url").agg(F.count("*").alias("views"))
             correcting = rows.select("arrival_id", "url", F.explode(F.array_except("ends", "on_time")).alias("window_end"))
-            before = on_time
-            if path_exists(spark, f"{root}/counts"):
-                first, last = correcting.agg(F.min(F.to_date("window_end")), F.max(F.to_date("window_end"))).first()
-                earlier = spark.read.schema(COUNT_SCHEMA).parquet(f"{root}/counts").filter(
-                    F.col("day").between(F.lit(first), F.lit(last)) & (F.col("batch_id") < batch_id))
-                before = on_time.unionByName(earlier.select("window_end", "url", "views"))
-                before = before.groupBy("window_end", "url").agg(F.sum("views").alias("views"))
+            first, last = correcting.agg(F.min(F.to_date("window_end")), F.max(F.to_date("window_end"))).first()
+            earlier = counts.before(batch_id).filter(F.col("day").between(F.lit(first), F.lit(last)))
+            before = total_views(on_time.withColumn("day", day).unionByName(earlier)).drop("day")
             window_updates(before, correcting, n).write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
-            counts = rows.select("url", F.explode("ends").alias("window_end")).groupBy("window_end", "url").agg(F.count("*").alias("views"))
-            counts.select("*", day).repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{root}/counts/batch_id={batch_id}")
-            rows.agg(F.max(F.unix_micros("event_time")).alias("newest")).write.mode("overwrite").parquet(f"{root}/marks/batch_id={batch_id}")
+            views = rows.select("url", F.explode("ends").alias("window_end")).groupBy("window_end", "url").agg(F.count("*").alias("views"))
+            counts.add(views.withColumn("day", day), batch_id, total_views)
+            job.keep_mark(rows, "event_time", prior, batch_id)
         finally:
             rows.unpersist()
 
-    run_available(stream, f"{root}/checkpoint", sink=each_batch)
+    run_available(stream, job.checkpoint, sink=each_batch)
     return spark.read.schema(UPDATE_SCHEMA).parquet(f"{root}/updates").select("window_end", "arrival_id", "rank", "url", "views")

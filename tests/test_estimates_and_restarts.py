@@ -39,6 +39,12 @@ def test_daily_uv_sliding_approx_within_error(spark, data_root, folder):
     _within_bounds(approx, exact)
 
 
+def test_daily_uv_sliding_stream_within_error(spark, small_dir):
+    exact = dict(spark_rows(behavior.daily_uv_sliding(spark, small_dir)))
+    # With so long a delay no view comes too late.
+    _within_bounds(dict(spark_rows(behavior.daily_uv_sliding_stream(spark, small_dir, delay="3650 days"))), exact)
+
+
 def test_daily_uv_sliding_approx_ignores_input_split(spark, small_dir):
     one = sorted(spark_rows(behavior.daily_uv_sliding_approx(spark, small_dir)))
     spark.conf.set("spark.sql.shuffle.partitions", "3")

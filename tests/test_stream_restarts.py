@@ -64,6 +64,23 @@ def test_stream_resumes(spark, small_dir, job, table, order):
     assert_same_rows(found, duck_for(small_dir), getattr(module, f"{job.__name__.upper()}_SQL"))
 
 
+MERGING = [s for s in STREAMS if s[0] in (access.hot_pages_stream, access.hot_pages_late_updates, behavior.hourly_uv_stream,
+                                          clicks.click_day_restatements, envelopes.score_topic_landing)]
+
+
+@pytest.mark.parametrize("job,table,order", [*MERGING, (clicks.ad_click_fraud_stream, "ad_click_lines", "arrival_id")],
+                         ids=lambda value: getattr(value, "__name__", ""))
+def test_merged_batches_change_no_result(spark, small_dir, monkeypatch, job, table, order):
+    monkeypatch.setattr("eventlens.streaming.batch_table.MERGED", 2)
+    work = tempfile.mkdtemp(prefix="merged-")
+    for i, part in enumerate(split_by(pq.read_table(os.path.join(small_dir, f"{table}.parquet")), order, 5)):
+        pq.write_table(part, f"{work}/part-{i}.parquet")
+        os.utime(f"{work}/part-{i}.parquet", (0, 1_000_000_000 + i))
+    found = job(spark, small_dir, source=work, max_files_per_trigger=1)
+    module = {m.__name__: m for m in (access, behavior, clicks, envelopes)}[job.__module__]
+    assert_same_rows(found, duck_for(small_dir), getattr(module, f"{job.__name__.upper()}_SQL"))
+
+
 def test_carried_state_is_rewritten_in_full_now_and_then(spark, small_dir, monkeypatch):
     monkeypatch.setattr("eventlens.streaming.keyed.FULL_STATE_EVERY", 2)
     work = tempfile.mkdtemp(prefix="carried-")
