@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import split_tokens, strict_long, trim_controls
-from eventlens.operators import fraud, ingest, ranking, together, windows
+from eventlens.operators import fraud, ingest, keyed, ranking, together, windows
 from eventlens.operators.prefix import running_aggregate, row_number_by
 from eventlens.operators.visitors import sliding_distinct, sliding_distinct_approx
 
@@ -135,3 +135,19 @@ def test_partners_of_large_groups_equal_brute_force(spark):
         wanted |= {(a, rank, b, -n) for rank, (n, b) in enumerate(best, 1)}
     for large in (1000, 4, 0):
         assert {tuple(r) for r in together.often_together(rows, ["g"], "i", 10, large).collect()} == wanted
+
+
+def test_histories_of_a_hot_key_are_whole_across_parts(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "PART_BYTES", 64)
+    rows = [(i * 3, i % 7 and 1, None if i % 11 == 5 else i * 37 % 2000 - 900) for i in range(300)]
+    table = spark.createDataFrame(rows, "seq long, key long, value long")
+    out = keyed.running_history(table, ["key"], "seq", "value", width=100)
+    so_far, expected = {}, {}
+    for seq, key, value in rows:
+        if value is not None:
+            so_far.setdefault(key, []).append(str(value))
+            expected[seq] = "Contains：" + " and ".join(so_far[key])
+    assert {r.seq: r.history for r in out.collect()} == expected
+    # Nothing sorts, shuffles or stores rows after the join that gives them their texts, which grow with every row.
+    plan = out._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [line.strip("+-: ").split()[0] for line in plan[:2]] == ["Project", "Join"]
