@@ -111,16 +111,21 @@ def spanning_links(waiting: np.ndarray, others: np.ndarray, near: Near, pivots:
     return links
 
 
+def block_counts(members: DataFrame, limit: int) -> DataFrame:
+    """(group_id, n, blocks): the rows of each group of two or more, and how many blocks they are dealt into."""
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")).where("n > 1")
+    blocks = F.greatest(F.ceil(F.col("n") / limit), F.ceil(F.col("bytes") / BLOCK_BYTES)).cast("int")
+    return saved(sizes.select("group_id", "n", blocks.alias("blocks")))
+
+
 def link_groups(members: DataFrame, items: DataFrame, measure: Callable[[pa.Table], Near], block_rows: int | None = None) -> DataFrame:
     """Links (a, b, similarity) that connect the similar rows of each group of ``members(group_id, id, bytes)``.
 
     ``items(id, item)`` is what rows are compared by, ``bytes`` the size of an item, and ``measure`` prepares a table
     of them. An id may be in several groups, once in each.
     """
-    limit = block_rows or BLOCK_ROWS
     keys = ["group_id", "block"]
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")).where("n > 1")
-    sizes = saved(sizes.select("group_id", "n", F.greatest(F.ceil(F.col("n") / limit), F.ceil(F.col("bytes") / BLOCK_BYTES)).cast("int").alias("blocks")))
+    sizes = block_counts(members, block_rows or BLOCK_ROWS)
     rows = members.drop("bytes").join(sizes, "group_id")
     home = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -159,6 +164,52 @@ def link_groups(members: DataFrame, items: DataFrame, measure: Callable[[pa.Tabl
     return first.union(by_group(marked.select(*keys, "id", "item", "outside", "home"), keys, outside_rows, LINKS))
 
 
+def count_links(members: DataFrame, items: DataFrame, measure: Callable[[pa.Table], Near]) -> DataFrame:
+    """(id, linked, similarity, other) of each row that has similar ones in its group, by comparing all pairs.
+
+    ``members(group_id, id, bytes, copies, name)`` has each id once. ``linked`` adds up the ``copies`` of all similar rows, and
+    ``other`` is the ``name`` of the most similar one, the greatest of equals. The pairs are counted where they are found, and
+    those of a large group are dealt by pairs of blocks, so that a task holds two blocks at most.
+    """
+    keys, unnamed = ["group_id", "low", "high"], np.iinfo(np.int64).min
+    home, block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    rows = members.drop("bytes").join(block_counts(members, BLOCK_ROWS), "group_id").withColumn("home", home).withColumn("block", block)
+    rows = rows.select("group_id", F.least("home", "block").alias("low"), F.greatest("home", "block").alias("high"), "home", "id",
+                       "copies", F.coalesce("name", F.lit(unnamed)).alias("name")).join(items, "id")
+
+    def all_pairs(table: pa.Table) -> pa.RecordBatch:
+        near, edges = measure(table), group_edges(table, keys)
+        ids, low, high, home, copies, name = (table.column(c).to_numpy() for c in ("id", "low", "high", "home", "copies", "name"))
+        linked, best, other = np.zeros(len(ids), np.int64), np.zeros(len(ids)), np.full(len(ids), unnamed)
+
+        def note(row: int | np.ndarray, likeness: float | np.ndarray, names: int | np.ndarray) -> None:
+            better = (likeness > best[row]) | ((likeness == best[row]) & (names > other[row]))
+            best[row], other[row] = np.where(better, likeness, best[row]), np.where(better, names, other[row])
+
+        for start, end in zip(edges[:-1], edges[1:]):
+            own = start + np.flatnonzero(home[start:end] == low[start])
+            across = start + np.flatnonzero(home[start:end] == high[start])
+            for i, row in enumerate(own):
+                # Each pair is compared once and counts for both of its rows.
+                others = across if low[start] != high[start] else own[i + 1 :]
+                if not len(others):
+                    continue
+                likeness = near(row, others)
+                hits = np.flatnonzero(likeness)
+                if len(hits):
+                    likeness, others = likeness[hits], others[hits]
+                    linked[row] += copies[others].sum()
+                    linked[others] += copies[row]
+                    note(row, likeness.max(), name[others[likeness == likeness.max()]].max())
+                    note(others, likeness, name[row])
+        found = linked > 0
+        return pa.RecordBatch.from_arrays([pa.array(c[found]) for c in (ids, linked, best, other)], names=["id", "linked", "similarity", "other"])
+
+    counts = by_group(rows.select(*keys, "home", "id", "copies", "name", "item"), keys, all_pairs, "id long, linked long, similarity double, other long")
+    counts = counts.groupBy("id").agg(F.sum("linked").alias("linked"), F.max(F.struct("similarity", "other")).alias("best"))
+    return counts.select("id", "linked", "best.similarity", F.nullif("best.other", F.lit(unnamed)).alias("other"))
+
+
 def as_links(table: pa.Table, links: list[tuple[int, int, float]]) -> pa.RecordBatch:
     ids = table.column("id").to_numpy()
     a, b, similarity = np.array(links, float).reshape(-1, 3).T
@@ -231,8 +282,8 @@ def describe_texts(docs: DataFrame, shingle: Callable[[str | None], np.ndarray],
     return Texts(rows, sets.drop("digest"))
 
 
-def verified_links(docs: DataFrame, texts: Texts, candidates: DataFrame, shingle: Callable[[str | None], np.ndarray], similarity: float) -> DataFrame:
-    """True links (a, b, similarity) between sets that ``candidates(a, b)`` connect, by comparing whole sets."""
+def verified_links(docs: DataFrame, texts: Texts, candidates: DataFrame, shingle: Callable[[str | None], np.ndarray], similarity: float) -> tuple[DataFrame, DataFrame]:
+    """True links (a, b, similarity) between sets that ``candidates(a, b)`` connect, by comparing whole sets, and those sets (id, item)."""
     groups = connected_components(candidates.select("a", "b"))
     members = saved(groups.select("id", F.col("component").alias("group_id")).join(
         texts.sets.select(F.col("set_id").alias("id"), "row_key", (8 * F.col("size")).alias("bytes")), "id"))
@@ -243,10 +294,10 @@ def verified_links(docs: DataFrame, texts: Texts, candidates: DataFrame, shingle
                                              names=["id", "item"])
 
     wanted = docs.select(row_key(docs).alias("row_key"), "text").join(members.select("id", "row_key"), "row_key")
-    items = wanted.select("id", "text").mapInArrow(apply, "id long, item binary").dropDuplicates(["id"])
+    items = saved(wanted.select("id", "text").mapInArrow(apply, "id long, item binary").dropDuplicates(["id"]))
     links = link_groups(members.select("group_id", "id", "bytes"), items, set_similarity(similarity))
     # Rows that several blocks share may be linked in each of them.
-    return saved(links.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("similarity").alias("similarity")))
+    return saved(links.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("similarity").alias("similarity"))), items
 
 
 def components_of(texts: Texts, links: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def find_near_duplicates(docs: DataFrame, words: int = 4, similarity: float = 0.
     members = texts.sets.select(F.explode("buckets").alias("group_id"), F.col("set_id").alias("id"), F.lit(HASHES).alias("bytes"))
     signatures = texts.sets.select(F.col("set_id").alias("id"), F.col("sketch").alias("item"))
     candidates = link_groups(members, signatures, sequential_similarity(similarity))
-    rows = saved(components_of(texts, verified_links(docs, texts, candidates, shingle, similarity)))
+    rows = saved(components_of(texts, verified_links(docs, texts, candidates, shingle, similarity)[0]))
     names = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return rows.join(names, "component", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -4,8 +4,8 @@ Texts with equal shingle sets are joined once. Each set gets a sketch of min-has
 random, so that a set is expected to hold 1 / similarity of them, and splits the sets by the tokens they hold; sets
 that share a token land in a bucket together. Large buckets are split again on further tokens. Inside a
 bucket, sketches are compared until all that look similar are connected, and inside each connected group the full
-sets are compared in the same way; this gives true links that connect every class of similar texts. Runs are
-repeated until similar pairs are missed no more often than the wanted recall allows.
+sets are compared in the same way; this gives true links that connect every class of similar texts. The links of
+each text are then counted over all pairs of its class. Runs are repeated until similar pairs are missed no more often than the wanted recall allows.
 
 Defined results for odd input: a text without words, or null, is linked to nothing; a text shorter
 than a shingle is one shingle; rows are told apart by doc_id and text, so rows that repeat both are copies of each
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.linking import Near, components_of, describe_texts, link_groups, row_key, verified_links
+from eventlens.llm.linking import Near, components_of, count_links, describe_texts, link_groups, row_key, set_similarity, verified_links
 from eventlens.llm.shingles import shingle_set
 from eventlens.session import saved
 
@@ -113,8 +113,8 @@ def similar_candidates(sets: DataFrame, similarity: float) -> DataFrame:
     return link_groups(members, sets.withColumnRenamed("sketch", "item"), sketch_similarity(similarity))
 
 
-def similar_texts(docs: DataFrame, words: int, similarity: float, recall: float, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Texts with their component, distinct sets, and the true links that connect components."""
+def similar_texts(docs: DataFrame, words: int, similarity: float, recall: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Texts with their component, and the shingles (id, item) of those that may have similar ones."""
     random = np.random.default_rng(seed)
     factors = random.integers(1, 2**63, TOKENS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
     starts = random.integers(1, 2**63, runs_for(recall)).astype(np.uint64)
@@ -128,30 +128,30 @@ def similar_texts(docs: DataFrame, words: int, similarity: float, recall: float,
 
     texts = describe_texts(docs, shingle, describe)
     candidates = similar_candidates(texts.sets.select(F.col("set_id").alias("id"), "sketch", F.col("buckets").alias("paths")), similarity)
-    links = verified_links(docs, texts, candidates, shingle, similarity)
-    return components_of(texts, links), texts.sets, links
+    links, items = verified_links(docs, texts, candidates, shingle, similarity)
+    return components_of(texts, links), items
 
 
 def join_similar(docs: DataFrame, words: int = 5, similarity: float = 0.8, recall: float = 0.998, seed: int = 7) -> DataFrame:
     """One row per row of ``docs``: (doc_id, class_id, n_links, linked_to, similarity).
 
-    ``class_id`` is the smallest doc_id among the texts that links connect. Texts that are connected already are
-    not compared with each other, so ``n_links`` counts the similar texts that are known: those with an equal set, and
-    those at the other end of verified links. ``linked_to`` is one of them, the most similar.
+    ``class_id`` is the smallest doc_id among the texts that links connect. ``n_links`` counts all similar texts: those with
+    an equal set, and those whose set is similar, for which all sets of a class are compared. ``linked_to`` is one of them,
+    the most similar.
     """
-    rows, sets, links = similar_texts(docs, words, similarity, recall, seed)
+    rows, items = similar_texts(docs, words, similarity, recall, seed)
     rows = saved(rows)
     names = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    holders = rows.groupBy("set_id").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).join(sets.select("set_id", "copies"), "set_id")
-    ends = links.union(links.select("b", "a", "similarity")).toDF("set_id", "other", "similarity")
-    ends = ends.join(holders.select(F.col("set_id").alias("other"), F.col("holder").alias("linked_to"), F.col("copies").alias("linked_copies")), "other").groupBy("set_id").agg(
-        F.sum("linked_copies").alias("linked"), F.max(F.struct("similarity", "linked_to")).alias("best"))
-    holders = holders.join(ends, "set_id", "left")
+    holders = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"), F.first("component").alias("component"), F.count("*").alias("copies"), F.first("size").alias("size"))
+    members = holders.select(F.col("component").alias("group_id"), F.col("set_id").alias("id"), (8 * F.col("size")).alias("bytes"), "copies", F.col("holder").alias("name"))
+    counts = count_links(members, items, set_similarity(similarity)).toDF("set_id", "linked", "best_similarity", "best_other")
+    holders = holders.drop("component", "size").join(counts, "set_id", "left")
     copy = F.when(F.col("copies") > 1, F.when(F.col("doc_id") > F.col("holder"), F.col("holder")).otherwise(F.col("last")))
     return rows.join(names, "component", "left").join(holders, "set_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("linked", F.lit(0))).cast("long").alias("n_links"),
-        F.coalesce(copy, "best.linked_to").alias("linked_to"), F.when(copy.isNotNull(), F.lit(1.0)).otherwise(F.col("best.similarity")).alias("similarity"))
+        F.coalesce(copy, "best_other").alias("linked_to"), F.when(copy.isNotNull(), F.lit(1.0)).otherwise(F.col("best_similarity")).alias("similarity"))
 
 
 def one_of_each(docs: DataFrame, words: int = 5, similarity: float = 0.8, recall: float = 0.998, seed: int = 7) -> DataFrame:

@@ -86,7 +86,7 @@ def test_similarity_join_equals_brute_force(spark, odd, empty, monkeypatch):
     found = {r.doc_id: r for r in shingle_join.join_similar(docs).collect()}
     assert {i: r.class_id for i, r in found.items()} == groups_by_brute_force(texts, pairs)
     for i, row in found.items():
-        assert (row.n_links > 0) == (links[i] > 0) == (row.linked_to is not None) and row.n_links <= links[i]
+        assert (row.n_links > 0) == (links[i] > 0) == (row.linked_to is not None) and row.n_links == links[i]
         assert row.linked_to is None or tuple(sorted((i, row.linked_to))) in pairs and row.similarity >= 0.8
     assert shingle_join.join_similar(empty).count() == 0
 
