@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import floor_to, interval_seconds
+from eventlens.functions.time import interval_seconds
 
 
 def _duration(text: str) -> str:
@@ -39,14 +39,20 @@ def window_pv_uv(df: DataFrame, keys: Sequence[str], user_col: str, time_col: st
                  slide: str | None = None) -> DataFrame:
     """Rows (``pv``) and distinct users (``uv``) per keys and window.
 
-    A user's rows within one slide are counted first, so that only their count is copied into the windows.
+    A user's rows within one slide are counted first. Of a user's slides in a window only the last one counts the user, so
+    it is enough to know how soon the user comes back, and no user is copied into the windows.
     """
-    pane = floor_to(F.col(time_col), interval_seconds(slide or size)).alias("_pane")
+    step = interval_seconds(slide or size) * 1_000_000
+    slides = interval_seconds(size) * 1_000_000 // step
+    pane = F.floor(F.unix_micros(time_col) / step).alias("_pane")
     panes = df.groupBy(*keys, user_col, pane).agg(F.count(F.lit(1)).alias("_n"))
-    w = F.window("_pane", _duration(size), _duration(slide or size))
-    return panes.groupBy(*keys, w.alias("_w")).agg(
-        F.sum("_n").alias("pv"), F.countDistinct(user_col).alias("uv")
-    ).select(*keys, F.col("_w.end").alias("window_end"), "pv", "uv")
+    after = F.lead("_pane").over(Window.partitionBy(*keys, user_col).orderBy("_pane")) - F.col("_pane")
+    counts = F.when(F.col(user_col).isNull(), 0).otherwise(F.least(F.coalesce(after, F.lit(slides)), F.lit(slides)))
+    panes = panes.withColumn("_counts", counts).groupBy(*keys, "_pane", "_counts").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_users"))
+    copied = panes.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(slides - 1))))
+    return copied.groupBy(*keys, (F.col("_pane") + F.col("_k")).alias("_last")).agg(
+        F.sum("_n").alias("pv"), F.sum(F.when(F.col("_k") < F.col("_counts"), F.col("_users")).otherwise(0)).alias("uv")
+    ).select(*keys, F.timestamp_micros((F.col("_last") + 1) * step).alias("window_end"), "pv", "uv")
 
 
 def window_pick(df: DataFrame, keys: Sequence[str], time_col: str, size: str, slide: str | None,

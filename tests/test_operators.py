@@ -151,3 +151,20 @@ def test_histories_of_a_hot_key_are_whole_across_parts(spark, monkeypatch):
     # Nothing sorts, shuffles or stores rows after the join that gives them their texts, which grow with every row.
     plan = out._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert [line.strip("+-: ").split()[0] for line in plan[:2]] == ["Project", "Join"]
+
+
+def test_visitors_that_come_back_count_once_in_each_sliding_window(spark):
+    pick = random.Random(3)
+    start = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    rows = [(pick.choice("ab"), pick.choice(["u", "v", "-", None]), start + dt.timedelta(milliseconds=pick.randrange(300_000))) for _ in range(120)]
+    out = windows.window_pv_uv(spark.createDataFrame(rows, "url string, user string, at timestamp"), ["url"], "user", "at", "60 seconds", "5 seconds")
+    expected = {}
+    for url, user, at in rows:
+        for k in range(12):
+            expected.setdefault((url, int(at.timestamp()) // 5 * 5 + 5 + 5 * k), []).append(user)
+    found = {(r.url, r.end): (r.pv, r.uv) for r in out.select("url", F.unix_seconds("window_end").alias("end"), "pv", "uv").collect()}
+    assert found == {key: (len(users), len(set(users) - {None})) for key, users in expected.items()}
+    # Users are counted before rows are copied into the windows.
+    plan = out._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    copies = [line for line in plan if "Expand" in line or "Generate" in line]
+    assert copies and not any("user#" in line for line in copies)
