@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import ingest, lateness
 from eventlens.plans.sqlparts import ACCESS_LOG, AD_CLICKS, ENVELOPES, SENSOR_DT, SENSOR_EPOCH, USER_BEHAVIOR
-from eventlens.session import run_folder, use_utc
+from eventlens.session import run_folder, stored, use_utc
 from eventlens.sources.tables import read_table
 
 # Each raw table with its id column and the parser of its ingestion job.
@@ -82,14 +82,15 @@ def input_quarantine(spark: SparkSession, data_dir: str, path: str | None = None
 def watermark_delay_tuning(spark: SparkSession, data_dir: str, delays: tuple[int, ...] = (1, 2, 10, 60, 900)) -> DataFrame:
     """Per event source and watermark delay in seconds: rows parsed, and rows that would arrive behind the watermark.
 
-    Each source is read once: how far a row lies behind the newest earlier one decides for all delays.
+    Each source is read and parsed once: how far a row lies behind the newest earlier one decides for all delays.
     """
     use_utc(spark)
     reports = []
     for name, id_col, parse in SOURCES:
         if name == "score_envelopes":
             continue  # its rows carry an arrival time only
-        rows = ingest.good_rows(parse(read_table(spark, data_dir, name), id_col=id_col)).select(id_col, "event_time")
+        # The watermark takes two passes over the rows, the second one without parsing.
+        rows = stored(ingest.good_rows(parse(read_table(spark, data_dir, name), id_col=id_col)).select(id_col, "event_time"))
         marked = lateness.with_row_watermark(rows, "event_time", id_col, "0 seconds")
         behind = F.unix_micros("watermark") - F.unix_micros("event_time")
         counts = marked.agg(F.count("*").alias("parsed"), *[F.count(F.when(behind > d * 1_000_000, 1)).alias(f"d{d}") for d in delays])
