@@ -7,9 +7,9 @@ on-time rows to the counts of earlier ones and then takes the correcting rows of
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,27 +20,33 @@ from eventlens.streaming.final_windows import FinalWindowJob, with_watermark_fro
 from eventlens.streaming.runner import run_available
 
 UPDATE_SCHEMA = "window_end timestamp, arrival_id long, rank int, url string, views long"
+LIST_COLUMNS = ["window_end", "arrival_id", "rank", "url", "views"]
+LIST_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int64()]
 COUNT_SCHEMA = "window_end timestamp, url string, views long, day date"
 
 
-def corrected_lists(n: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The new top ``n`` of one window after each correcting row that changes it.
+def corrected_lists(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The new top ``n`` of each window after each correcting row that changes it.
 
-    Rows without ``arrival_id`` hold the list to start from; the others say how many views their URL then has.
+    Takes ``window_end`` (epoch µs), ``url, arrival_id, views`` with the rows of a window side by side, sorted by ``arrival_id``.
+    Those without one come first and hold the list to start from; the others say how many views their URL then has.
     """
 
-    def apply(rows: pd.DataFrame) -> pd.DataFrame:
-        start = rows[rows["arrival_id"].isna()]
-        views = dict(zip(start["url"], start["views"].astype(int)))
-        top = sorted(views, key=lambda u: (-views[u], u))
-        out = []
-        for arrival, url, count in rows[rows["arrival_id"].notna()].sort_values("arrival_id")[["arrival_id", "url", "views"]].itertuples(index=False):
-            views[url] = int(count)
-            # Only this URL has risen, so the others keep their order.
-            top = sorted({*top, url}, key=lambda u: (-views[u], u))[:n]
-            if url in top:
-                out += [(rows["window_end"].iloc[0], int(arrival), i + 1, u, views[u]) for i, u in enumerate(top)]
-        return pd.DataFrame(out, columns=["window_end", "arrival_id", "rank", "url", "views"])
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        window, top = None, {}
+        for batch in batches:
+            out = []
+            for end, url, arrival, count in zip(*(column.to_pylist() for column in batch.columns)):
+                if end != window:
+                    window, top = end, {}
+                top[url] = count
+                if arrival is None:
+                    continue
+                top = dict(sorted(top.items(), key=lambda item: (-item[1], item[0]))[:n])
+                if url in top:
+                    out += [(end, arrival, i + 1, u, views) for i, (u, views) in enumerate(top.items())]
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), LIST_TYPES)], names=LIST_COLUMNS)
 
     return apply
 
@@ -59,7 +65,11 @@ def window_updates(on_time: DataFrame, correcting: DataFrame, n: int) -> DataFra
     late = row_number_by(correcting.select("window_end", "url", "arrival_id"), ["window_end", "url"], "arrival_id", "late")
     late = late.join(on_time, ["window_end", "url"], "left").withColumn("views", F.coalesce("views", F.lit(0)) + F.col("late"))
     late = late.join(last, "window_end", "left").filter(F.col("views") >= F.coalesce("last", F.lit(0)))
-    return start.unionByName(late.select(*start.columns)).groupBy("window_end").applyInPandas(corrected_lists(n), UPDATE_SCHEMA)
+    # A call per window would cost far more than its few rows, so a task goes through its sorted windows in one.
+    steps = start.unionByName(late.select(*start.columns)).withColumn("window_end", F.unix_micros("window_end"))
+    steps = steps.repartition("window_end").sortWithinPartitions("window_end", "arrival_id", "url", "views")
+    lists = steps.mapInArrow(corrected_lists(n), UPDATE_SCHEMA.replace("window_end timestamp", "window_end long"))
+    return lists.withColumn("window_end", F.timestamp_micros("window_end"))
 
 
 def total_views(counts: DataFrame) -> DataFrame:

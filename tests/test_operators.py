@@ -7,6 +7,7 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from eventlens.functions.text import split_tokens, strict_long, trim_controls
 from eventlens.operators import fraud, ingest, keyed, ranking, together, windows
 from eventlens.operators.prefix import running_aggregate, row_number_by
 from eventlens.operators.visitors import sliding_distinct, sliding_distinct_approx
+from eventlens.streaming.late_updates import corrected_lists
 
 
 def test_text_helpers(spark):
@@ -168,3 +170,22 @@ def test_visitors_that_come_back_count_once_in_each_sliding_window(spark):
     plan = out._jdf.queryExecution().optimizedPlan().toString().splitlines()
     copies = [line for line in plan if "Expand" in line or "Generate" in line]
     assert copies and not any("user#" in line for line in copies)
+
+
+def test_corrected_lists_of_many_windows_in_one_call():
+    pick, rows, expected = random.Random(2), [], []
+    for window in range(30):
+        views = {url: pick.randrange(1, 6) for url in pick.sample("abcdefgh", pick.randrange(4))}
+        rows += [(window, url, None, count) for url, count in views.items()]
+        for arrival in range(pick.randrange(12)):
+            url = pick.choice("abcdefgh")
+            views[url] = views.get(url, 0) + 1
+            rows.append((window, url, arrival, views[url]))
+            top = sorted(views, key=lambda u: (-views[u], u))[:3]
+            expected += [(window, arrival, i + 1, u, views[u]) for i, u in enumerate(top) if url in top]
+    # Batches end anywhere, also inside a window.
+    types = [pa.int64(), pa.string(), pa.int64(), pa.int64()]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i : i + 7]), types)], names=["window_end", "url", "arrival_id", "views"])
+               for i in range(0, len(rows), 7)]
+    found = [tuple(row.values()) for batch in corrected_lists(3)(iter(batches)) for row in batch.to_pylist()]
+    assert found == expected
