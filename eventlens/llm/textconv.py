@@ -7,6 +7,8 @@ largest response in the window (max pooling), and a dense layer with softmax giv
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 # Windows scored together; their filter responses then stay in the processor's cache.
@@ -35,7 +37,9 @@ class ByteConvNet:
                 total += table[k].take(windows[:, k : k + steps], axis=0)
             if where:
                 places.append(total.argmax(axis=1))
-            pooled.append(total.max(axis=1))
+                pooled.append(np.take_along_axis(total, places[-1][:, None], axis=1)[:, 0])
+            else:
+                pooled.append(total.max(axis=1))
         return np.concatenate(pooled, axis=1), places
 
     def logits(self, windows: np.ndarray) -> np.ndarray:
@@ -49,39 +53,51 @@ class ByteConvNet:
     def fit(self, windows: np.ndarray, labels: np.ndarray, epochs: int = 8, batch: int = 64,
             rate: float = 0.01, seed: int = 7) -> ByteConvNet:
         """Minimise cross-entropy with Adam, each class weighing the same in total."""
-        rng = np.random.default_rng(seed)
-        params = [*self.tables, self.bias, self.dense, self.offset]
-        first, second = ([np.zeros_like(p) for p in params] for _ in range(2))
+        rng, learn = np.random.default_rng(seed), self.learner(rate)
         counts = np.bincount(labels, minlength=len(self.offset))
         weight = (len(labels) / np.maximum(counts, 1) / max(1, (counts > 0).sum())).astype(np.float32)
-        filters, step = self.tables[0].shape[2], 0
         for _ in range(epochs):
             order = rng.permutation(len(labels))
             for i in range(0, len(order), batch):
-                x, y = windows[order[i : i + batch]], labels[order[i : i + batch]]
-                rows = np.arange(len(y))
-                pooled, places = self._pool(x, where=True)
-                hidden = np.maximum(pooled + self.bias, 0)
-                error = softmax(hidden @ self.dense + self.offset)
-                error[rows, y] -= 1
-                error *= weight[y][:, None] / len(y)
-                back = (error @ self.dense.T) * (hidden > 0)
-                grads = []
-                for n, (table, place) in enumerate(zip(self.tables, places)):
-                    grad, part = np.zeros_like(table), back[:, n * filters : (n + 1) * filters]
-                    for k in range(len(table)):
-                        # Max pooling passes the error to the bytes under the largest response only.
-                        np.add.at(grad[k], (x[rows[:, None], place + k], np.arange(filters)), part)
-                    grad[:, 0] = 0
-                    grads.append(grad)
-                grads += [back.sum(0), hidden.T @ error, error.sum(0)]
-                step += 1
-                for p, g, m, v in zip(params, grads, first, second):
-                    m += 0.1 * (g - m)
-                    v += 0.001 * (g * g - v)
-                    p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-7)
+                part = order[i : i + batch]
+                learn(windows[part], labels[part], weight)
         return self
 
+    def params(self) -> list[np.ndarray]:
+        return [*self.tables, self.bias, self.dense, self.offset]
+
+    def learner(self, rate: float) -> Callable[[np.ndarray, np.ndarray, np.ndarray], None]:
+        """A function that changes the weights by one step of Adam for given windows, labels and weights of the classes."""
+        params = self.params()
+        first, second = ([np.zeros_like(p) for p in params] for _ in range(2))
+        filters, step = self.tables[0].shape[2], 0
+
+        def learn(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> None:
+            nonlocal step
+            rows = np.arange(len(y))
+            pooled, places = self._pool(x, where=True)
+            hidden = np.maximum(pooled + self.bias, 0)
+            error = softmax(hidden @ self.dense + self.offset)
+            error[rows, y] -= 1
+            error *= weight[y][:, None] / len(y)
+            back = (error @ self.dense.T) * (hidden > 0)
+            grads = []
+            for n, (table, place) in enumerate(zip(self.tables, places)):
+                grad, part = np.zeros_like(table), back[:, n * filters : (n + 1) * filters]
+                for k in range(len(table)):
+                    # Max pooling passes the error to the bytes under the largest response only.
+                    np.add.at(grad[k], (x[rows[:, None], place + k], np.arange(filters)), part)
+                grad[:, 0] = 0
+                grads.append(grad)
+            grads += [back.sum(0), hidden.T @ error, error.sum(0)]
+            step += 1
+            for p, g, m, v in zip(params, grads, first, second):
+                m += 0.1 * (g - m)
+                v += 0.001 * (g * g - v)
+                p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-7)
+
+        return learn
+
 
 def softmax(logits: np.ndarray) -> np.ndarray:
     shifted = np.exp(logits - logits.max(axis=1, keepdims=True))

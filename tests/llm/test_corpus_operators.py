@@ -376,6 +376,28 @@ def test_texts_in_no_learned_language_go(spark):
     assert not {i for i in kept if i >= 1000} and len(kept) >= 0.99 * len(clean)
 
 
+def test_languages_are_learned_from_every_text(spark):
+    # Made up for the test: two languages in twenty subjects, each with words of its own, so that one text tells little of the others.
+    pick = random.Random(8)
+    words = {(lang, k): ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(3)] for lang in ("xx", "yy") for k in range(20)}
+    texts = [(i, " ".join(pick.choices(words[lang, i % 20], k=400)), lang, "s") for i in range(200) for lang in ("xx", "yy")]
+    docs = documents(spark, texts).coalesce(2)
+    for foreign in (False, True):
+        model = language_id.train_language_model(docs, per_language=2, windows_per_text=1, foreign=foreign)
+        found = language_id.identify_languages(docs, model, ["lang"]).collect()
+        assert sum(r.lang == r.lang_pred for r in found) >= 0.98 * len(found)
+
+
+def test_least_scores_come_from_all_held_texts(spark):
+    texts = [prose(i, 1 + i % 70, "en") for i in range(300)]
+    net = language_id.ByteConvNet(3, seed=3)
+    found = language_id.find_least_scores(documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)]), net)
+    windows = [t.encode()[i : i + 128] for t in texts for i in range(0, len(t.encode()), 128)]
+    for size, least in zip(language_id.SIZES, found):
+        scores = language_id.softmax(net.logits(language_id.as_windows([w[:size] for w in windows if len(w) >= size])))[:, :-1].sum(axis=1)
+        assert abs(least - language_id.MARGIN * np.quantile(scores, 0.001, method="lower")) <= 1e-4
+
+
 def test_resharding_balances_bytes_and_numbers_rows(spark, odd, empty):
     hot = [(1000 + i, "same text" * 30, "en", "s") for i in range(300)]
     docs = documents(spark, [(i, prose(i, 1 + i % 90), "en", "s") for i in range(900)] + hot).union(odd.where("doc_id <> 103"))
